@@ -147,3 +147,68 @@ def delete_rows(spark: SparkSession, base_dir: str, threshold: int = DEFAULT_THR
     users = table(spark, base_dir, "user_info")
     once = merge.delete_rows(users, listed, ["user_id"])
     return merge.delete_rows(once, listed, ["user_id"])
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def ad_message_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest the ad-click topic as a stream (explicit schema, redeliveries dropped, malformed
+    messages quarantined) and return the stored clicks. Re-running with the same ``out_dir``
+    resumes from its checkpoint and adds nothing twice."""
+    from shoplens.sources.messages import read_message_files
+    from shoplens.streaming.ad_stream import AdTables, start_ingest_stream
+
+    root = (out_dir or work_dir(spark, "ad_ingest")).rstrip("/")
+    messages = read_message_files(spark, base_dir, file_glob="ad_click_message.parquet")
+    _run(start_ingest_stream(spark, messages, root, f"{root}/_checkpoint"))
+    return AdTables(spark, root).clicks.read()
+
+
+def ad_realtime_report(
+    spark: SparkSession, base_dir: str, threshold: int = DEFAULT_THRESHOLD, out_dir: str | None = None
+) -> DataFrame:
+    """Run the whole real-time ad job over the topic and summarise its stored tables:
+    rows and clicks per table."""
+    from shoplens.sources.messages import read_message_files
+    from shoplens.streaming.ad_stream import AdTables, start_ad_stream
+
+    root = (out_dir or work_dir(spark, "ad_realtime")).rstrip("/")
+    messages = read_message_files(spark, base_dir, file_glob="ad_click_message.parquet")
+    _run(start_ad_stream(spark, messages, root, f"{root}/_checkpoint", threshold=threshold))
+    tables = AdTables(spark, root)
+    parts = []
+    for name, stored, measure in [
+        ("clicks", tables.clicks, None),
+        ("quarantine", tables.quarantine, None),
+        ("ad_user_click_count", tables.user_counts, "click_count"),
+        ("ad_blacklist", tables.blacklist, None),
+        ("accepted", tables.accepted, None),
+        ("ad_stat", tables.stats, "click_count"),
+        ("ad_province_top3", tables.top3, "click_count"),
+        ("ad_click_trend", tables.trend, "click_count"),
+    ]:
+        clicks = F.sum(measure) if measure else F.count(F.lit(1))
+        parts.append(
+            stored.read().agg(F.count(F.lit(1)).alias("row_count"), clicks.cast("bigint").alias("clicks")).select(
+                F.lit(name).alias("table_name"), "row_count", "clicks"
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def message_publish(
+    spark: SparkSession, base_dir: str, threshold: int = DEFAULT_THRESHOLD, out_dir: str | None = None
+) -> DataFrame:
+    """Publish accepted clicks as keyed text messages to a folder and read them back."""
+    from shoplens.sources.messages import publish_files
+
+    folder = out_dir or work_dir(spark, "ad_outgoing")
+    publish_files(ads.to_messages(_accepted(spark, base_dir, threshold)), folder)
+    return spark.read.parquet(folder)

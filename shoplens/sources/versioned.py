@@ -44,8 +44,8 @@ class VersionedTable:
     def committed(self) -> set[int]:
         return {b for b, _ in self._log()}
 
-    def _paths(self) -> list[str]:
-        log = self._log()
+    def _paths(self, before: int | None = None) -> list[str]:
+        log = [(b, p) for b, p in self._log() if before is None or b < before]
         if self.layout == "append":
             return [f"{self.path}/v={b}" for b in sorted({b for b, _ in log})]
         latest: dict[str, int] = {}
@@ -54,8 +54,9 @@ class VersionedTable:
                 latest[p] = b
         return [f"{self.path}/v={b}" + ("" if p == _WHOLE else f"/_part={p}") for p, b in sorted(latest.items())]
 
-    def read(self) -> DataFrame:
-        paths = self._paths()
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as committed; with ``before``, as it stood before that batch."""
+        paths = self._paths(before)
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -72,7 +73,7 @@ class VersionedTable:
         rows = rows.select(*[F.col(c) for c in self.spark.createDataFrame([], self.schema).columns])
         if self.layout == "partitions" and self.part_col is not None:
             staged = rows.withColumn("_part", F.col(self.part_col))
-            staged.write.mode("overwrite").partitionBy("_part").parquet(out)
+            staged.repartition("_part").write.mode("overwrite").partitionBy("_part").parquet(out)
             parts = [r[0] for r in staged.select("_part").distinct().collect()]
         else:
             rows.write.mode("overwrite").parquet(out)
