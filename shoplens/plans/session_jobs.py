@@ -196,3 +196,76 @@ def area_top_products(
         task.task_id,
     )
     return append_task_report(spark, rows, "area_top3_product", task.task_id, report_dir)
+
+
+def task_report_bundle(
+    spark: SparkSession,
+    base_dir: str,
+    task_id: int = FLAGSHIP_TASK,
+    n_per_day: int = 100,
+    seed: int = 7,
+    report_dir: str | None = None,
+) -> DataFrame:
+    """Run one task end to end and publish its reports as one consistent set.
+
+    The cohort and its session details are computed once and written to the shared folder, which
+    cuts their lineage so every report reads them instead of recomputing the roll-up. All report
+    tables are written under a fresh run folder; a row in the ``_published`` log, appended last,
+    makes the run visible, so readers never see a partial set. Returns the published tables with
+    their row counts, read back.
+    """
+    import uuid
+
+    from shoplens.sources.reports import report_root
+
+    task = read_task(spark, base_dir, task_id)
+    root = f"{report_root(spark, report_dir)}/bundles"
+    run = uuid.uuid4().hex
+    run_dir = f"{root}/task_id={task.task_id}/run={run}"
+
+    cohort_path = f"{run_dir}/_cohort"
+    _cohort(spark, base_dir, task).write.parquet(cohort_path)
+    cohort = spark.read.parquet(cohort_path)
+    detail_rows = reports.session_details(_task_actions(spark, base_dir, task), cohort).select(
+        F.lit(task.task_id).cast("bigint").alias("task_id"), *reports.DETAIL_COLUMNS
+    )
+    detail_rows.write.parquet(f"{run_dir}/session_detail")
+    details = spark.read.parquet(f"{run_dir}/session_detail")
+
+    counts = reports.category_counts(details)
+    top = reports.top_categories(counts, task.task_id)
+    top.write.parquet(f"{run_dir}/top10_category")
+    top = spark.read.parquet(f"{run_dir}/top10_category")
+    outputs = {
+        "session_aggr_stat": sessions.session_stats(cohort, task.task_id),
+        "session_random_extract": reports.sample_sessions(cohort, n_per_day, seed, task.task_id),
+        "top10_session": reports.top_sessions(details, top, task.task_id),
+        "page_split_convert_rate": reports.page_conversion(
+            spark, _task_actions(spark, base_dir, task), task.page_flow or (), task.task_id
+        ),
+        "area_top3_product": reports.area_top_products(
+            _task_actions(spark, base_dir, task),
+            table(spark, base_dir, "city_info"),
+            table(spark, base_dir, "product_info"),
+            task.task_id,
+        ),
+    }
+    for name, df in outputs.items():
+        df.write.parquet(f"{run_dir}/{name}")
+    published = spark.createDataFrame([(task.task_id, run)], "task_id bigint, run string").withColumn(
+        "published_at", F.current_timestamp()
+    )
+    published.coalesce(1).write.mode("append").parquet(f"{root}/_published")
+
+    names = ["session_aggr_stat", "session_random_extract", "session_detail", "top10_category", "top10_session",
+             "page_split_convert_rate", "area_top3_product"]
+    parts = [
+        spark.read.parquet(f"{run_dir}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(task.task_id).cast("bigint").alias("task_id"), F.lit(name).alias("table_name"), "row_count"
+        )
+        for name in names
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
