@@ -75,17 +75,19 @@ def category_counts(details: DataFrame) -> DataFrame:
     )
 
 
-CATEGORY_ORDER = [
-    F.col("click_count").desc(),
-    F.col("order_count").desc(),
-    F.col("pay_count").desc(),
-    F.col("category_id").asc(),
-]
+def category_order() -> list:
+    """Clicks, orders, pays descending, then category id."""
+    return [
+        F.col("click_count").desc(),
+        F.col("order_count").desc(),
+        F.col("pay_count").desc(),
+        F.col("category_id").asc(),
+    ]
 
 
 def rank_categories(counts: DataFrame, n: int | None = None) -> DataFrame:
     """Add a 1-based ``rank`` by clicks, orders, pays (descending), then id; keep ``n`` when given."""
-    ranked = counts.withColumn("rank", F.row_number().over(Window.orderBy(*CATEGORY_ORDER)))
+    ranked = counts.withColumn("rank", F.row_number().over(Window.orderBy(*category_order())))
     if n is not None:
         ranked = ranked.where(F.col("rank") <= n)
     return ranked
@@ -93,7 +95,7 @@ def rank_categories(counts: DataFrame, n: int | None = None) -> DataFrame:
 
 def top_categories(counts: DataFrame, task_id: int, n: int = 10) -> DataFrame:
     """The ``n`` most popular categories with task id and rank."""
-    top = counts.orderBy(*CATEGORY_ORDER).limit(n)
+    top = counts.orderBy(*category_order()).limit(n)
     return rank_categories(top).select(
         F.lit(task_id).cast("bigint").alias("task_id"),
         F.col("rank").cast("int"),
