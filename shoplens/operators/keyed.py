@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+# Decimal type for exact sums of logged values.
+EXACT = "decimal(38,12)"
+
+
 def _prefixed(changes: DataFrame, prefix: str, ops: Sequence[str]) -> DataFrame:
     return changes.where(F.col("key").startswith(prefix) & F.col("op").isin(list(ops)))
 
@@ -92,7 +96,8 @@ def running_counters(changes: DataFrame) -> DataFrame:
     """Balance of each counter after every signed increment, starting from 0."""
     rows = changes.where(F.col("op") == "incr")
     w = Window.partitionBy("key").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.select("seq", "key", F.col("value").alias("delta"), F.sum("value").over(w).alias("balance"))
+    balance = F.sum(F.col("value").cast(EXACT)).over(w).cast("double")
+    return rows.select("seq", "key", F.col("value").alias("delta"), balance.alias("balance"))
 
 
 def recent_items(changes: DataFrame, start: int = 0, stop: int = 9) -> DataFrame:
@@ -134,6 +139,8 @@ def next_key_pairs(members: DataFrame) -> DataFrame:
 def compare_groups(members: DataFrame, pairs: DataFrame) -> DataFrame:
     """For each (left_key, right_key) pair, every member of either set with in_left / in_right.
 
+    Members compare exactly, a null member included (it equals a null member of the other set).
+
     Intersection: both true; union: all rows of the pair; difference: in_left only.
     """
     m = members.select("key", "member")
@@ -143,13 +150,19 @@ def compare_groups(members: DataFrame, pairs: DataFrame) -> DataFrame:
     right = pairs.join(m.withColumnRenamed("key", "right_key"), "right_key").select(
         "left_key", "right_key", "member", F.lit(True).alias("in_right")
     )
-    both = left.join(right, ["left_key", "right_key", "member"], "full")
+    l, r = left.alias("l"), right.alias("r")
+    cond = (
+        (F.col("l.left_key") == F.col("r.left_key"))
+        & (F.col("l.right_key") == F.col("r.right_key"))
+        & F.col("l.member").eqNullSafe(F.col("r.member"))
+    )
+    both = l.join(r, cond, "full")
     return both.select(
-        "left_key",
-        "right_key",
-        "member",
-        F.coalesce("in_left", F.lit(False)).alias("in_left"),
-        F.coalesce("in_right", F.lit(False)).alias("in_right"),
+        F.coalesce("l.left_key", "r.left_key").alias("left_key"),
+        F.coalesce("l.right_key", "r.right_key").alias("right_key"),
+        F.when(F.col("l.left_key").isNotNull(), F.col("l.member")).otherwise(F.col("r.member")).alias("member"),
+        F.coalesce("l.in_left", F.lit(False)).alias("in_left"),
+        F.coalesce("r.in_right", F.lit(False)).alias("in_right"),
     )
 
 
@@ -186,24 +199,27 @@ def sorted_set_scores(changes: DataFrame) -> DataFrame:
         (F.col("op") == "zincr") & (F.col("_last_add").isNull() | (F.col("seq") > F.col("_last_add"))),
         F.col("value"),
     )
-    return with_add.groupBy("key", "member").agg(F.sum(counted).alias("score"))
+    # Summed as exact decimals, so the score (and therefore the rank order) does not depend on
+    # the order in which partial sums meet.
+    exact = F.sum(counted.cast(EXACT)).cast("double")
+    return with_add.groupBy("key", "member").agg(exact.alias("score"))
 
 
 def leaderboard(scores: DataFrame) -> DataFrame:
-    """0-based rank by score then member within each key, and the key's member count."""
+    """0-based rank by score then member (a null member last) within each key, and the key's member count."""
     by_key = Window.partitionBy("key")
     return scores.select(
         "key",
         "member",
         "score",
-        (F.row_number().over(by_key.orderBy("score", "member")) - 1).cast("bigint").alias("rank"),
+        (F.row_number().over(by_key.orderBy("score", F.col("member").asc_nulls_last())) - 1).cast("bigint").alias("rank"),
         F.count(F.lit(1)).over(by_key).alias("member_count"),
     )
 
 
 def leaderboard_top(scores: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` highest scores of each key (ties by member), position 0-based."""
-    w = Window.partitionBy("key").orderBy(F.col("score").desc(), F.col("member"))
+    w = Window.partitionBy("key").orderBy(F.col("score").desc(), F.col("member").asc_nulls_last())
     ranked = scores.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
     return ranked.select("key", (F.col("_rn") - 1).cast("bigint").alias("position"), "member", "score")
 

@@ -10,5 +10,6 @@ pairs AS (SELECT key AS left_key, lead(key) OVER (ORDER BY key) AS right_key FRO
 l AS (SELECT p.left_key, p.right_key, m.member FROM pairs p JOIN members m ON m.key = p.left_key WHERE p.right_key IS NOT NULL),
 r AS (SELECT p.left_key, p.right_key, m.member FROM pairs p JOIN members m ON m.key = p.right_key WHERE p.right_key IS NOT NULL)
 SELECT coalesce(l.left_key, r.left_key) AS left_key, coalesce(l.right_key, r.right_key) AS right_key,
-  coalesce(l.member, r.member) AS member, l.member IS NOT NULL AS in_left, r.member IS NOT NULL AS in_right
-FROM l FULL OUTER JOIN r ON l.left_key = r.left_key AND l.right_key = r.right_key AND l.member = r.member
+  CASE WHEN l.left_key IS NOT NULL THEN l.member ELSE r.member END AS member,
+  l.left_key IS NOT NULL AS in_left, r.left_key IS NOT NULL AS in_right
+FROM l FULL OUTER JOIN r ON l.left_key = r.left_key AND l.right_key = r.right_key AND l.member IS NOT DISTINCT FROM r.member
