@@ -18,7 +18,7 @@ def upsert_replace(target: DataFrame, delta: DataFrame, keys: Sequence[str]) ->
     Merging the same delta twice gives the same table.
     """
     keys = list(keys)
-    kept = target.join(delta.select(*keys), keys, "left_anti")
+    kept = target.join(delta.select(*keys), keys, "left_anti").select(*target.columns)
     return kept.unionByName(delta.select(*target.columns))
 
 
@@ -33,7 +33,7 @@ def replace_groups(target: DataFrame, delta: DataFrame, group_keys: Sequence[str
     """Replace all rows of every group present in ``delta``; other groups stay as stored."""
     group_keys = list(group_keys)
     touched = delta.select(*group_keys).distinct()
-    kept = target.join(touched, group_keys, "left_anti")
+    kept = target.join(touched, group_keys, "left_anti").select(*target.columns)
     return kept.unionByName(delta.select(*target.columns))
 
 
@@ -51,7 +51,7 @@ def delete_rows(target: DataFrame, keys_df: DataFrame | None = None, keys: Seque
         out = out.join(keys_df.select(*keys).distinct(), list(keys), "left_anti")
     if predicate is not None:
         out = out.where(~F.coalesce(predicate, F.lit(False)))
-    return out
+    return out.select(*target.columns)
 
 
 def add_to_set(
