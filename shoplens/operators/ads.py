@@ -74,8 +74,13 @@ def quarantine_of(parsed: DataFrame) -> DataFrame:
 
 
 def ingest_clicks(messages: DataFrame) -> DataFrame:
-    """Distinct well-formed clicks: a redelivered message (same partition and offset) counts once."""
-    return clicks_of(parse_messages(messages)).dropDuplicates(MESSAGE_ID)
+    """Distinct well-formed clicks: a redelivered message (same partition and offset) counts once.
+
+    Redelivered copies are identical rows, so a plain ``distinct`` removes them; it runs as a hash
+    aggregate with map-side de-duplication (``dropDuplicates`` on two keys would need a sort-based
+    aggregate to carry the text columns).
+    """
+    return clicks_of(parse_messages(messages)).distinct()
 
 
 def user_click_counts(clicks: DataFrame) -> DataFrame:

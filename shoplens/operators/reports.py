@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.params import product_status, split_ids
 from shoplens.functions.ratios import half_up_ratio
 from shoplens.functions.times import parse_action_time
+from shoplens.runtime import ensure_checkpoint_dir
 
 DETAIL_COLUMNS = [
     "action_id",
@@ -36,11 +37,12 @@ DETAIL_COLUMNS = [
 def session_details(actions: DataFrame, sessions: DataFrame) -> DataFrame:
     """Every distinct action of the given sessions (``actions`` already cut to the date range).
 
-    De-duplicating on (session_id, action_id) reuses the semi join's partitioning by session, so
-    no second shuffle is needed; redelivered copies always share their session.
+    Redelivered copies are identical rows of the same session, so a ``distinct`` after the semi
+    join removes them; when the join is sort-merged its partitioning by session already
+    satisfies the distinct, so no second shuffle is needed.
     """
     kept = actions.join(sessions.select("session_id"), "session_id", "left_semi")
-    return kept.dropDuplicates(["session_id", "action_id"])
+    return kept.distinct()
 
 
 def category_events(details: DataFrame) -> DataFrame:
@@ -210,10 +212,16 @@ def area_top_products(
     )
     w = Window.partitionBy("area").orderBy(F.col("click_count").desc(), F.col("product_id"))
     top = per_product.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
-    named = products.join(top.select("product_id").distinct(), "product_id", "left_semi").select(
+    # The top rows (at most n per area of the fixed city dimension) are materialised once in the
+    # checkpoint folder; their ids are broadcast to pick the named products while the product
+    # table is streamed once, and the few named rows are joined back.
+    ensure_checkpoint_dir(top.sparkSession)
+    top = top.checkpoint(eager=True)
+    named = products.join(F.broadcast(top.select("product_id")), "product_id", "left_semi").select(
         "product_id", "product_name", product_status(F.col("extend_info")).cast("string").alias("product_status")
     )
-    return top.join(named, "product_id", "left").select(
+    joined = top.join(named, "product_id", "left")
+    return joined.select(
         F.lit(task_id).cast("bigint").alias("task_id"),
         "area",
         "area_level",
