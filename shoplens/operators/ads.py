@@ -42,25 +42,32 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     province, city, user id and ad id, the first, fourth and fifth integers. Adds the click
     columns and ``well_formed``.
     """
-    parts = _fields(F.col("msg_value"))
-    millis = _integer(F.get(parts, 0))
-    user = _integer(F.get(parts, 3))
-    ad = _integer(F.get(parts, 4))
+    # The split is materialised as a column first so its regex runs once per message, not once per
+    # field that reads it.
+    split = messages.withColumn("_fields", _fields(F.col("msg_value")))
+    parts = F.col("_fields")
+    typed = split.withColumns(
+        {"_millis": _integer(F.get(parts, 0)), "_user": _integer(F.get(parts, 3)), "_ad": _integer(F.get(parts, 4))}
+    )
     well_formed = (
-        (F.size(parts) == 5) & millis.isNotNull() & user.isNotNull() & ad.isNotNull() & (F.col("msg_value") != "")
+        (F.size(parts) == 5)
+        & F.col("_millis").isNotNull()
+        & F.col("_user").isNotNull()
+        & F.col("_ad").isNotNull()
+        & (F.col("msg_value") != "")
     )
-    event_time = F.timestamp_millis(millis)
-    return messages.withColumns(
+    event_time = F.timestamp_millis(F.col("_millis"))
+    return typed.withColumns(
         {
             "well_formed": F.coalesce(well_formed, F.lit(False)),
             "event_time": event_time,
             "date": F.date_format(event_time, "yyyy-MM-dd"),
             "province": F.get(parts, 1),
             "city": F.get(parts, 2),
-            "user_id": user,
-            "ad_id": ad,
+            "user_id": F.col("_user"),
+            "ad_id": F.col("_ad"),
         }
-    )
+    ).drop("_fields", "_millis", "_user", "_ad")
 
 
 def clicks_of(parsed: DataFrame) -> DataFrame:

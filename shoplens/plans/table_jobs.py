@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import packed
@@ -23,9 +23,13 @@ def _actions(spark: SparkSession, base_dir: str) -> DataFrame:
     return table(spark, base_dir, "user_visit_action")
 
 
-def _unique_actions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The action log with redelivered copies removed (one row per action id)."""
-    return _actions(spark, base_dir).dropDuplicates(["action_id"])
+def _unique_actions(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
+    """The given columns of the action log, one row per action id.
+
+    Redelivered copies are identical, so a ``distinct`` over the action id and the needed columns
+    removes them while shuffling only those columns.
+    """
+    return _actions(spark, base_dir).select("action_id", *cols).distinct()
 
 
 def _users(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,16 +71,19 @@ def action_volume(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def earliest_actions(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
-    """The first ``n`` distinct actions by readable time, then action id."""
-    timed = _actions(spark, base_dir).withColumn("action_ts", parse_action_time("action_time")).where(
-        F.col("action_ts").isNotNull()
-    )
-    # Copies are identical, so a top-(n + copies) cut before de-duplicating would also work; the
-    # distinct by action id runs on the already-limited candidates of each partition.
-    order = [F.col("action_ts"), F.col("action_id")]
-    unique = timed.select("action_id", "session_id", "action_ts", "page_id").dropDuplicates(["action_id"])
-    return relational.first_rows(unique, order, n, position="position").select(
-        "position", "action_id", "session_id", "action_ts", "page_id"
+    """The first ``n`` distinct actions by readable time, then action id.
+
+    ``dense_rank`` gives copies of an action the same rank, so the ``<= n`` cut keeps every copy
+    of the first ``n`` actions; Spark applies it per map partition before the single-partition
+    final ranking, and only those few rows are de-duplicated.
+    """
+    timed = _actions(spark, base_dir).select(
+        "action_id", "session_id", parse_action_time("action_time").alias("action_ts"), "page_id"
+    ).where(F.col("action_ts").isNotNull())
+    order = Window.orderBy("action_ts", "action_id")
+    first = timed.withColumn("_rank", F.dense_rank().over(order)).where(F.col("_rank") <= n).drop("_rank").distinct()
+    return first.select(
+        F.row_number().over(order).cast("int").alias("position"), "action_id", "session_id", "action_ts", "page_id"
     )
 
 
@@ -102,7 +109,7 @@ def actions_by_page(spark: SparkSession, base_dir: str) -> DataFrame:
 def pay_items_total(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of paid product ids over the distinct actions; null when nothing was paid."""
     pieces = F.size(F.filter(F.split(F.col("pay_product_ids"), ","), lambda p: p != ""))
-    counted = _unique_actions(spark, base_dir).where(F.col("pay_product_ids").isNotNull()).select(pieces.alias("n"))
+    counted = _unique_actions(spark, base_dir, "pay_product_ids").where(F.col("pay_product_ids").isNotNull()).select(pieces.alias("n"))
     return counted.agg(F.sum(F.when(F.col("n") > 0, F.col("n"))).cast("bigint").alias("paid_items"))
 
 
@@ -116,7 +123,8 @@ def clicks_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def category_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every category of the whole log ranked by clicks, orders and payments."""
-    counts = reports.category_counts(_unique_actions(spark, base_dir))
+    details = _unique_actions(spark, base_dir, "click_category_id", "click_product_id", "order_category_ids", "pay_category_ids")
+    counts = reports.category_counts(details)
     ranked = reports.rank_categories(counts)
     return ranked.select("category_id", "click_count", "order_count", "pay_count", F.col("rank").cast("bigint"))
 
@@ -200,7 +208,7 @@ def normalize_actions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def add_recency(spark: SparkSession, base_dir: str, as_of: str = "2026-03-31 12:00:00") -> DataFrame:
     """Each distinct action compared with the instant ``as_of``."""
-    timed = _unique_actions(spark, base_dir).select("action_id", parse_action_time("action_time").alias("t"))
+    timed = _unique_actions(spark, base_dir, "action_time").select("action_id", parse_action_time("action_time").alias("t"))
     return _add_recency(timed, "t", as_of).drop("t")
 
 
