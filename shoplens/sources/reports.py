@@ -28,6 +28,6 @@ def append_task_report(
         .partitionBy("task_id")
         .parquet(path)
     )
-    stored = spark.read.parquet(path).where(F.col("task_id") == F.lit(task_id))
-    types = dict(df.dtypes)
-    return stored.select(*[F.col(c).cast(types[c]).alias(c) for c in columns])
+    # An explicit schema also reads a table that holds no rows yet.
+    stored = spark.read.schema(df.schema).parquet(path).where(F.col("task_id") == F.lit(task_id))
+    return stored.select(*columns)

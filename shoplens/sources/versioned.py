@@ -74,7 +74,10 @@ class VersionedTable:
         if self.layout == "partitions" and self.part_col is not None:
             staged = rows.withColumn("_part", F.col(self.part_col))
             staged.repartition("_part").write.mode("overwrite").partitionBy("_part").parquet(out)
-            parts = [r[0] for r in staged.select("_part").distinct().collect()]
+            # The touched partitions are read back from the folder just written (directory
+            # names only), not recomputed from the rows' lineage.
+            written = self.spark.read.schema(f"{self.schema}, _part string").parquet(out)
+            parts = [r[0] for r in written.select("_part").distinct().collect()]
         else:
             rows.write.mode("overwrite").parquet(out)
             parts = [_WHOLE]

@@ -105,6 +105,7 @@ def newly_listed(clicks: DataFrame, stored_counts: DataFrame, threshold: int) ->
 def process_batch(tables: AdTables, batch: DataFrame, batch_id: int, threshold: int) -> None:
     """Apply one micro-batch to every table (each table at most once per batch id)."""
     parsed = ads.parse_messages(batch).persist()
+    cached = [parsed]
     try:
         tables.quarantine.commit(batch_id, ads.quarantine_of(parsed))
         clicks = ads.clicks_of(parsed)
@@ -120,11 +121,13 @@ def process_batch(tables: AdTables, batch: DataFrame, batch_id: int, threshold:
         tables.blacklist.commit(batch_id, new_users)
         listed = listed_before.unionByName(new_users)
 
-        accepted = ads.accepted_clicks(clicks, listed)
+        accepted = ads.accepted_clicks(clicks, listed).persist()
+        cached.append(accepted)
         tables.accepted.commit(batch_id, accepted)
 
         stats_before = _touched(tables.stats, batch_id, accepted)
-        stats_now = merge.upsert_add(stats_before, ads.ad_stats(accepted), ads.STAT_KEY, "click_count")
+        stats_now = merge.upsert_add(stats_before, ads.ad_stats(accepted), ads.STAT_KEY, "click_count").persist()
+        cached.append(stats_now)
         tables.stats.commit(batch_id, stats_now)
 
         top_before = _touched(tables.top3, batch_id, accepted)
@@ -135,7 +138,8 @@ def process_batch(tables: AdTables, batch: DataFrame, batch_id: int, threshold:
         trend_before = _touched(tables.trend, batch_id, accepted)
         tables.trend.commit(batch_id, merge.upsert_add(trend_before, ads.click_trend(accepted), TREND_KEY, "click_count"))
     finally:
-        parsed.unpersist()
+        for df in cached:
+            df.unpersist()
 
 
 def start_ad_stream(
