@@ -55,3 +55,11 @@ def test_sort_with_lookup(spark):
     assert [(r.position, r.id, r.name) for r in rows] == [
         (1, 11, "a"), (2, 22, "b"), (3, 22, "b"), (4, 33, "c"), (5, 55, "d"), (6, 99, None)
     ]
+
+
+def test_catalog_tables(spark):
+    from shoplens.sources.catalog import catalog_table
+
+    t = catalog_table(spark, "tmp_pairs", rows=[(1, "a"), (2, "b")], schema="id long, name string")
+    assert t.count() == 2
+    assert spark.sql("SELECT name FROM tmp_pairs WHERE id = 2").first().name == "b"
