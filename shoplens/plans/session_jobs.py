@@ -269,3 +269,25 @@ def task_report_bundle(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def session_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchase funnel per log day: sessions with any action, and those that searched, clicked a
+    product, ordered and paid on that day.
+
+    One aggregate by (date, session) with map-side combining, then one small aggregate by date.
+    """
+    actions = table(spark, base_dir, "user_visit_action")
+    per_session = actions.groupBy("date", "session_id").agg(
+        F.max((F.col("search_keyword").isNotNull() & (F.col("search_keyword") != "")).cast("int")).alias("searched"),
+        F.max(F.col("click_product_id").isNotNull().cast("int")).alias("clicked"),
+        F.max(F.col("order_category_ids").isNotNull().cast("int")).alias("ordered"),
+        F.max(F.col("pay_category_ids").isNotNull().cast("int")).alias("paid"),
+    )
+    return per_session.groupBy("date").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("searched") == 1).alias("searched"),
+        F.count_if(F.col("clicked") == 1).alias("clicked"),
+        F.count_if(F.col("ordered") == 1).alias("ordered"),
+        F.count_if(F.col("paid") == 1).alias("paid"),
+    )
