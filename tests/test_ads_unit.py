@@ -31,6 +31,7 @@ def click(user, ad, t, province="P", city="C"):
 
 
 def test_parse_and_quarantine(spark):
+    # Made-up topic messages for the test, some deliberately malformed.
     rows = [
         (0, 1, click(7, 3, T0), 1),
         (0, 1, click(7, 3, T0), 1),  # redelivered copy
@@ -102,7 +103,8 @@ def test_stream_equals_batch_across_restarts(spark, tmp_path):
         user = 7 if i % 2 == 0 else 100 + i
         t = T0 + timedelta(minutes=i)
         rows.append((i % 2, i, click(user, 3 if i % 3 else 4, t, province=f"P{i % 3}"), i * 60))
-    rows.append((0, 0, rows[0][2], 0))  # a redelivery
+    # Made-up messages: a redelivery and a deliberately broken value.
+    rows.append((0, 0, rows[0][2], 0))
     rows.append((1, 99, "broken", 2400))
     source = tmp_path / "topic"
     os.makedirs(source)

@@ -8,6 +8,7 @@ from shoplens.functions import packed
 
 
 def test_get_and_set(spark):
+    # Made-up records for the test, with deliberately malformed pairs.
     df = spark.createDataFrame([("a=|b=1=2|c=3|a=5|c=4||",), ("x=1",)], "r string")
     row = df.select(
         packed.get_field(F.col("r"), "a").alias("a"),
