@@ -126,14 +126,28 @@ def group_members(changes: DataFrame) -> DataFrame:
     )
 
 
-def next_key_pairs(members: DataFrame) -> DataFrame:
-    """Pairs each set key with the next one in key order: a default comparison list."""
-    keys = members.select("key").distinct()
-    return (
-        keys.withColumn("right_key", F.lead("key").over(Window.orderBy("key")))
-        .where(F.col("right_key").isNotNull())
-        .select(F.col("key").alias("left_key"), "right_key")
-    )
+def next_key_pairs(members: DataFrame, partitions: int = 64) -> DataFrame:
+    """Pairs each set key with the next one in key order: a default comparison list.
+
+    The distinct keys are range-partitioned and sorted, so each task pairs the keys of its own
+    range; the last key of a range is paired with the first key of the next non-empty range,
+    found from one row per range. No task sees all keys.
+    """
+    keys = (
+        members.select("key")
+        .distinct()
+        .repartitionByRange(partitions, "key")
+        .withColumn("_range", F.spark_partition_id())
+    )
+    local = keys.withColumn("right_key", F.lead("key").over(Window.partitionBy("_range").orderBy("key")))
+    firsts = keys.groupBy("_range").agg(F.min("key").alias("_first"))
+    # One row per range (at most ``partitions`` rows): the first key of the following range.
+    following = firsts.select(
+        "_range", F.lead("_first").over(Window.orderBy("_range")).alias("_next_first")
+    )
+    joined = local.join(F.broadcast(following), "_range", "left")
+    right = F.coalesce(F.col("right_key"), F.col("_next_first"))
+    return joined.where(right.isNotNull()).select(F.col("key").alias("left_key"), right.alias("right_key"))
 
 
 def compare_groups(members: DataFrame, pairs: DataFrame) -> DataFrame:
