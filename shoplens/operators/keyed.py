@@ -24,6 +24,32 @@ def _prefixed(changes: DataFrame, prefix: str, ops: Sequence[str]) -> DataFrame:
     return changes.where(F.col("key").startswith(prefix) & F.col("op").isin(list(ops)))
 
 
+def running_totals(
+    df: DataFrame, key: str, order: Sequence[str], value: str | None, out: str, partitions: int = 64
+) -> DataFrame:
+    """Running sum of ``value`` (or running row count when None) per ``key`` in ``order``,
+    starting from 0; a null value adds nothing.
+
+    Rows are range-partitioned by (key, order) so one key's rows may span several tasks: each
+    task computes local running totals, and the totals of earlier ranges of the same key (one
+    row per range and key) are added as an offset. A hot key is therefore spread over many tasks
+    instead of being sorted in one.
+    """
+    measure = F.coalesce(F.col(value).cast(EXACT), F.lit(0).cast(EXACT)) if value is not None else F.lit(1).cast(EXACT)
+    ranged = df.repartitionByRange(partitions, key, *order).withColumn("_range", F.spark_partition_id())
+    local_w = (
+        Window.partitionBy("_range", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    local = ranged.withColumn("_local", F.sum(measure).over(local_w))
+    totals = ranged.groupBy("_range", key).agg(F.sum(measure).alias("_total"))
+    before = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_range", key, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    joined = local.join(offsets, ["_range", key])
+    result = F.col("_local") + F.col("_offset")
+    result = result.cast("double") if value is not None else result.cast("bigint")
+    return joined.withColumn(out, result).drop("_range", "_local", "_offset")
+
+
 def latest_state(changes: DataFrame) -> DataFrame:
     """Current value of every ``cache:`` key after its sets and deletes, with the value it replaced.
 
@@ -94,10 +120,8 @@ def live_records(changes: DataFrame, as_of: str) -> DataFrame:
 
 def running_counters(changes: DataFrame) -> DataFrame:
     """Balance of each counter after every signed increment, starting from 0."""
-    rows = changes.where(F.col("op") == "incr")
-    w = Window.partitionBy("key").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    balance = F.sum(F.col("value").cast(EXACT)).over(w).cast("double")
-    return rows.select("seq", "key", F.col("value").alias("delta"), balance.alias("balance"))
+    rows = changes.where(F.col("op") == "incr").select("seq", "key", F.col("value").alias("delta"))
+    return running_totals(rows, "key", ["seq"], "delta", "balance").select("seq", "key", "delta", "balance")
 
 
 def recent_items(changes: DataFrame, start: int = 0, stop: int = 9) -> DataFrame:
@@ -195,39 +219,53 @@ def merge_profiles(changes: DataFrame) -> DataFrame:
     )
 
 
+def _same_member(df: DataFrame, key: str, member: str):
+    """Join condition on key and member, where a null member matches a null member."""
+    return (df["key"] == F.col(key)) & df["member"].eqNullSafe(F.col(member))
+
+
 def sorted_set_scores(changes: DataFrame) -> DataFrame:
     """Score of every present (key, member) of the sorted sets.
 
     Only commands after the member's last zrem count. The score is the last remaining zadd plus
     the later zincr values, or the sum of the remaining zincr values when there is no zadd.
+    Equivalently: the member's last reset (zadd or zrem) fixes the base (the zadd's value, or 0
+    after a zrem) and the zincr values after it are added. Both steps are aggregates with
+    map-side combining, so a member with a very long history is never sorted in one task.
     """
     rows = changes.where(F.col("op").isin("zadd", "zincr", "zrem")).where(
         (F.col("op") == "zrem") | F.col("value").isNotNull()
     )
-    km = Window.partitionBy("key", "member")
-    alive = rows.withColumn("_last_rem", F.max(F.when(F.col("op") == "zrem", F.col("seq"))).over(km)).where(
-        F.col("_last_rem").isNull() | (F.col("seq") > F.col("_last_rem"))
+    is_reset = F.col("op").isin("zadd", "zrem")
+    resets = rows.groupBy("key", "member").agg(
+        F.max(F.when(is_reset, F.struct(F.col("seq"), F.col("op"), F.col("value")))).alias("_reset"),
     )
-    with_add = alive.withColumn("_last_add", F.max(F.when(F.col("op") == "zadd", F.col("seq"))).over(km))
-    counted = F.when((F.col("op") == "zadd") & (F.col("seq") == F.col("_last_add")), F.col("value")).when(
-        (F.col("op") == "zincr") & (F.col("_last_add").isNull() | (F.col("seq") > F.col("_last_add"))),
-        F.col("value"),
+    incr = rows.where(F.col("op") == "zincr").select("key", "member", "seq", F.col("value").cast(EXACT).alias("_v"))
+    reset_seq = resets.select(F.col("key").alias("_k"), F.col("member").alias("_m"), F.col("_reset.seq").alias("_reset_seq"))
+    after = incr.join(reset_seq, _same_member(incr, "_k", "_m")).drop("_k", "_m")
+    # Increments after the reset, summed as exact decimals so the score (and the rank order)
+    # does not depend on the order in which partial sums meet.
+    added = (
+        after.where(F.col("_reset_seq").isNull() | (F.col("seq") > F.col("_reset_seq")))
+        .groupBy("key", "member")
+        .agg(F.sum("_v").alias("_added"))
     )
-    # Summed as exact decimals, so the score (and therefore the rank order) does not depend on
-    # the order in which partial sums meet.
-    exact = F.sum(counted.cast(EXACT)).cast("double")
-    return with_add.groupBy("key", "member").agg(exact.alias("score"))
+    base = F.when(F.col("_reset.op") == "zadd", F.col("_reset.value").cast(EXACT)).otherwise(F.lit(0).cast(EXACT))
+    present = (F.col("_reset.op") == "zadd") | F.col("_added").isNotNull()
+    added = added.select(F.col("key").alias("_k"), F.col("member").alias("_m"), "_added")
+    scored = resets.join(added, _same_member(resets, "_k", "_m"), "left").drop("_k", "_m").where(present)
+    return scored.select("key", "member", (base + F.coalesce(F.col("_added"), F.lit(0).cast(EXACT))).cast("double").alias("score"))
 
 
 def leaderboard(scores: DataFrame) -> DataFrame:
-    """0-based rank by score then member (a null member last) within each key, and the key's member count."""
-    by_key = Window.partitionBy("key")
-    return scores.select(
-        "key",
-        "member",
-        "score",
-        (F.row_number().over(by_key.orderBy("score", F.col("member").asc_nulls_last())) - 1).cast("bigint").alias("rank"),
-        F.count(F.lit(1)).over(by_key).alias("member_count"),
+    """0-based rank by score then member (a null member last) within each key, and the key's
+    member count. Ranks are running counts over key ranges, so a key with very many members is
+    ranked by many tasks."""
+    ordered = scores.withColumn("_member_order", F.coalesce(F.col("member").isNull().cast("int"), F.lit(0)))
+    ranked = running_totals(ordered, "key", ["score", "_member_order", "member"], None, "_position")
+    counts = scores.groupBy("key").agg(F.count(F.lit(1)).alias("member_count"))
+    return ranked.join(counts, "key").select(
+        "key", "member", "score", (F.col("_position") - 1).cast("bigint").alias("rank"), "member_count"
     )
 
 
