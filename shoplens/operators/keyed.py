@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplens.runtime import ensure_checkpoint_dir
+
 
 # Decimal type for exact sums of logged values.
 EXACT = "decimal(38,12)"
@@ -36,7 +38,7 @@ def running_totals(
     instead of being sorted in one.
     """
     measure = F.coalesce(F.col(value).cast(EXACT), F.lit(0).cast(EXACT)) if value is not None else F.lit(1).cast(EXACT)
-    ranged = df.repartitionByRange(partitions, key, *order).withColumn("_range", F.spark_partition_id())
+    ranged = _materialised_ranges(df.repartitionByRange(partitions, key, *order))
     local_w = (
         Window.partitionBy("_range", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -150,6 +152,16 @@ def group_members(changes: DataFrame) -> DataFrame:
     )
 
 
+def _materialised_ranges(ranged: DataFrame) -> DataFrame:
+    """Tag each row with its range partition and write the result to the checkpoint folder.
+
+    Range bounds come from sampling, so two evaluations of the same plan could cut the ranges
+    differently; both uses of the range id must read one materialised copy.
+    """
+    ensure_checkpoint_dir(ranged.sparkSession)
+    return ranged.withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+
+
 def next_key_pairs(members: DataFrame, partitions: int = 64) -> DataFrame:
     """Pairs each set key with the next one in key order: a default comparison list.
 
@@ -157,12 +169,7 @@ def next_key_pairs(members: DataFrame, partitions: int = 64) -> DataFrame:
     range; the last key of a range is paired with the first key of the next non-empty range,
     found from one row per range. No task sees all keys.
     """
-    keys = (
-        members.select("key")
-        .distinct()
-        .repartitionByRange(partitions, "key")
-        .withColumn("_range", F.spark_partition_id())
-    )
+    keys = _materialised_ranges(members.select("key").distinct().repartitionByRange(partitions, "key"))
     local = keys.withColumn("right_key", F.lead("key").over(Window.partitionBy("_range").orderBy("key")))
     firsts = keys.groupBy("_range").agg(F.min("key").alias("_first"))
     # One row per range (at most ``partitions`` rows): the first key of the following range.
