@@ -127,29 +127,39 @@ def running_counters(changes: DataFrame) -> DataFrame:
 
 
 def recent_items(changes: DataFrame, start: int = 0, stop: int = 9) -> DataFrame:
-    """Newest-first slice [start, stop] of each list key; negative positions count from the end."""
-    rows = changes.where(F.col("op") == "push")
-    newest_first = Window.partitionBy("key").orderBy(F.col("seq").desc())
-    positioned = rows.select(
-        "key",
-        "member",
-        (F.row_number().over(newest_first) - 1).cast("bigint").alias("position"),
-        F.count(F.lit(1)).over(Window.partitionBy("key")).alias("list_length"),
-    )
+    """Newest-first slice [start, stop] of each list key; negative positions count from the end.
+
+    List lengths are a grouped count. When both positions count from the same end, only the
+    first ``|position| + 1`` items from that end are ranked, a literal cut that Spark applies
+    per map task before the shuffle, so a very long list is never sorted whole.
+    """
+    rows = changes.where(F.col("op") == "push").select("key", "member", "seq")
+    lengths = rows.groupBy("key").agg(F.count(F.lit(1)).alias("list_length"))
+    if start >= 0 and stop >= 0:
+        newest = Window.partitionBy("key").orderBy(F.col("seq").desc())
+        near = rows.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") <= stop + 1)
+        sliced = near.join(lengths, "key").withColumn("position", (F.col("_rn") - 1).cast("bigint"))
+    elif start < 0 and stop < 0:
+        oldest = Window.partitionBy("key").orderBy(F.col("seq").asc())
+        near = rows.withColumn("_rn", F.row_number().over(oldest)).where(F.col("_rn") <= -start)
+        sliced = near.join(lengths, "key").withColumn("position", (F.col("list_length") - F.col("_rn")).cast("bigint"))
+    else:
+        newest = Window.partitionBy("key").orderBy(F.col("seq").desc())
+        ranked = rows.withColumn("_rn", F.row_number().over(newest))
+        sliced = ranked.join(lengths, "key").withColumn("position", (F.col("_rn") - 1).cast("bigint"))
     length = F.col("list_length")
     lo = F.greatest(F.lit(start) if start >= 0 else length + F.lit(start), F.lit(0))
     hi = F.least(F.lit(stop) if stop >= 0 else length + F.lit(stop), length - 1)
-    return positioned.where(F.col("position").between(lo, hi)).select("key", "position", "member", "list_length")
+    return sliced.where(F.col("position").between(lo, hi)).select("key", "position", "member", "list_length")
 
 
 def group_members(changes: DataFrame) -> DataFrame:
     """Members currently in each set (latest add-or-rem is an add) and the set's size."""
     rows = changes.where(F.col("op").isin("add", "rem"))
     last = rows.groupBy("key", "member").agg(F.max_by("op", "seq").alias("_op"))
-    present = last.where(F.col("_op") == "add")
-    return present.select(
-        "key", "member", F.count(F.lit(1)).over(Window.partitionBy("key")).alias("set_size")
-    )
+    present = last.where(F.col("_op") == "add").select("key", "member")
+    sizes = present.groupBy("key").agg(F.count(F.lit(1)).alias("set_size"))
+    return present.join(sizes, "key").select("key", "member", "set_size")
 
 
 def _materialised_ranges(ranged: DataFrame) -> DataFrame:
@@ -217,13 +227,9 @@ def merge_profiles(changes: DataFrame) -> DataFrame:
     last = rows.groupBy("key", F.col("member").alias("field")).agg(
         F.max_by(F.struct("op", "value"), "seq").alias("_last")
     )
-    present = last.where(F.col("_last.op") == "hset")
-    return present.select(
-        "key",
-        "field",
-        F.col("_last.value").alias("value"),
-        F.count(F.lit(1)).over(Window.partitionBy("key")).alias("field_count"),
-    )
+    present = last.where(F.col("_last.op") == "hset").select("key", "field", F.col("_last.value").alias("value"))
+    counts = present.groupBy("key").agg(F.count(F.lit(1)).alias("field_count"))
+    return present.join(counts, "key").select("key", "field", "value", "field_count")
 
 
 def _same_member(df: DataFrame, key: str, member: str):

@@ -125,3 +125,18 @@ def test_leaderboard(spark):
     assert [(r.position, r.member) for r in top] == [(0, "key2"), (1, "key4")]
     rng = keyed.score_range_counts(scores, 1.0, 4.0).first()
     assert (rng.member_count, rng.in_range_count) == (6, 3)
+
+
+def test_recent_items_every_slice_matches_python(spark):
+    names = [f"m{i % 4}" for i in range(11)]
+    rows = [("recent:k", "push", n, None, i, None) for i, n in enumerate(names)]
+    rows += [("recent:j", "push", "only", None, 50, None)]
+    changes = log(spark, rows)
+    newest = list(reversed(names))
+    for start, stop in [(0, 3), (2, 20), (-3, -1), (-20, -9), (0, -1), (-4, 7), (3, 1)]:
+        n = len(newest)
+        lo = max(start if start >= 0 else n + start, 0)
+        hi = min(stop if stop >= 0 else n + stop, n - 1)
+        expected = [(p, newest[p]) for p in range(lo, hi + 1)]
+        got = [(r.position, r.member) for r in keyed.recent_items(changes, start, stop).where("key = 'recent:k'").orderBy("position").collect()]
+        assert got == expected, (start, stop)
