@@ -60,21 +60,17 @@ def latest_state(changes: DataFrame) -> DataFrame:
     """
     rows = _prefixed(changes, "cache:", ["set", "del"])
     newest_first = Window.partitionBy("key").orderBy(F.col("seq").desc())
-    ranked = rows.select(
-        "key",
-        "seq",
-        "op",
-        "value",
-        F.row_number().over(newest_first).alias("_rn"),
-        F.lead("op").over(newest_first).alias("_prev_op"),
-        F.lead("value").over(newest_first).alias("_prev_value"),
+    # Only the last two commands of a key matter; the literal cut runs per map task.
+    last_two = rows.withColumn("_rn", F.row_number().over(newest_first)).where(F.col("_rn") <= 2)
+    cmd = F.struct("op", "value", "seq")
+    pairs = last_two.groupBy("key").agg(
+        F.max(F.when(F.col("_rn") == 1, cmd)).alias("_last"), F.max(F.when(F.col("_rn") == 2, cmd)).alias("_prev")
     )
-    last = ranked.where((F.col("_rn") == 1) & (F.col("op") == "set"))
-    return last.select(
+    return pairs.where(F.col("_last.op") == "set").select(
         "key",
-        "value",
-        F.when(F.col("_prev_op") == "set", F.col("_prev_value")).alias("previous_value"),
-        F.col("seq").alias("last_seq"),
+        F.col("_last.value").alias("value"),
+        F.when(F.col("_prev.op") == "set", F.col("_prev.value")).alias("previous_value"),
+        F.col("_last.seq").alias("last_seq"),
     )
 
 
