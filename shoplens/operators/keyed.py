@@ -84,32 +84,31 @@ def live_records(changes: DataFrame, as_of: str) -> DataFrame:
     """
     ref = F.to_timestamp(F.lit(as_of))
     rows = _prefixed(changes, "cache:", ["set", "del", "expire", "persist"]).where(F.col("ts") <= ref)
-    by_key = Window.partitionBy("key")
-    ordered = by_key.orderBy("seq")
+    # The last set of each key is an aggregate (combined map-side, so a hot key is cheap); only
+    # the commands from it on are ordered per key.
+    last_set = rows.where(F.col("op") == "set").groupBy("key").agg(
+        F.max(F.struct("seq", "value")).alias("_set")
+    )
+    segment = rows.join(last_set, "key").where(F.col("seq") >= F.col("_set.seq"))
     assigned = F.when(F.col("op").isin("set", "expire"), F.col("expires_at"))
-    steps = rows.select(
+    ordered = Window.partitionBy("key").orderBy("seq")
+    steps = segment.select(
         "key",
         "seq",
         "ts",
         "op",
-        "value",
+        "_set",
         assigned.alias("_expiry"),
-        F.max(F.when(F.col("op") == "set", F.col("seq"))).over(by_key).alias("_last_set"),
         F.lag(assigned).over(ordered).alias("_prev_expiry"),
     )
-    after_set = F.col("seq") > F.col("_last_set")
+    after_set = F.col("seq") > F.col("_set.seq")
     kills = after_set & ((F.col("op") == "del") | (F.col("_prev_expiry") <= F.col("ts")))
     state = steps.groupBy("key").agg(
-        F.max("_last_set").alias("_last_set"),
-        F.max_by("value", F.when(F.col("op") == "set", F.col("seq"))).alias("value"),
+        F.first("_set.value").alias("value"),
         F.max(F.when(kills, 1)).alias("_killed"),
         F.max_by("_expiry", "seq").alias("_expiry"),
     )
-    alive = (
-        F.col("_last_set").isNotNull()
-        & F.col("_killed").isNull()
-        & (F.col("_expiry").isNull() | (F.col("_expiry") > ref))
-    )
+    alive = F.col("_killed").isNull() & (F.col("_expiry").isNull() | (F.col("_expiry") > ref))
     ttl = F.floor((F.unix_micros("_expiry") - F.unix_micros(ref)) / F.lit(1_000_000)).cast("bigint")
     return state.where(alive).select(
         "key", "value", F.when(F.col("_expiry").isNull(), F.lit(-1).cast("bigint")).otherwise(ttl).alias("ttl_seconds")
