@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.storage import stored
+
 WHITE_SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 #: Length in words of the windows in which repetition is looked for.
@@ -129,11 +131,14 @@ def default_rules(m: dict[str, Column]) -> list[Rule]:
 
 
 def order_rules(docs: DataFrame, rules: list[Rule], sample_rows: int = 1000) -> list[Rule]:
-    """The rules by rejected share per second, measured one by one on ``sample_rows`` rows of ``docs``.
+    """The rules by rejected share per second, measured one by one on about ``sample_rows`` random rows of ``docs``.
 
     Without rows the given order stays. The sample only steers the order, so its choice can't change a verdict.
     """
-    sample = docs.limit(sample_rows)
+    rows = docs.count()
+    if rows == 0:
+        return rules
+    sample = stored(docs.sample(min(1.0, sample_rows / rows), seed=0))
 
     def measure(rejects: Column) -> tuple[float, float]:
         query = sample.agg(F.avg(F.coalesce(rejects, F.lit(False)).cast("int")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import quality_classifier, quality_rules
+from shoplens.llm import near_duplicates, quality_classifier, quality_rules
 from shoplens.llm.storage import read_table
 
 
@@ -51,3 +51,8 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
         quality_classifier.quality_score(F.col("text"), model).alias("score"),
     )
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The class of exact and near copies that each document belongs to."""
+    return near_duplicates.duplicate_classes(read_table(spark, sf_dir, "documents"))
