@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import near_duplicates, quality_classifier, quality_rules
+from shoplens.llm import near_duplicates, packing, quality_classifier, quality_rules
 from shoplens.llm.storage import read_table
 
 
@@ -56,3 +56,13 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The class of exact and near copies that each document belongs to."""
     return near_duplicates.duplicate_classes(read_table(spark, sf_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 2048 tokens."""
+    docs = read_table(spark, sf_dir, "documents")
+    pieces = packing.token_pieces(docs, packing.rank_file())
+    checked = pieces.select(
+        "doc_id", "piece", "start", F.col("length").cast("long"), F.crc32("tokens").alias("ids_crc32")
+    )
+    return packing.pack(checked)
