@@ -161,7 +161,7 @@ def linked_texts(texts: list[str], similarity: float) -> np.ndarray:
 
 
 def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """Rows (doc_id, class_id, class_size): one for each document; a class is named by its smallest doc_id.
+    """Rows (doc_id, class_id): one for each document; a class is named by its smallest doc_id.
 
     Documents with the same words in the same order share a class, and so do documents whose multisets of five-word
     shingles have a weighted Jaccard similarity of at least ``similarity``, directly or through others. Texts of fewer
@@ -209,7 +209,4 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     same = texts.join(copied.where("copies > 1"), "content").select("doc_id", "first")
     classes = components(links.union(same))
     named = texts.select("doc_id").distinct().join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    named = stored(named.select("doc_id", F.coalesce("component", "doc_id").alias("class_id")))
-    return named.join(named.groupBy("class_id").agg(F.count("*").alias("class_size")), "class_id").select(
-        "doc_id", "class_id", "class_size"
-    )
+    return named.select("doc_id", F.coalesce("component", "doc_id").alias("class_id"))

@@ -144,9 +144,9 @@ def _number_by_length(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
     """Add the task's number and each row's rank among the task's rows of equal length."""
     seen: dict[int, int] = defaultdict(int)
     for rows in batches:
-        before = rows.length.map(lambda n: seen[n]).astype("int64")
-        rank = before + rows.groupby("length").cumcount()
-        for length, n in rows.length.value_counts().items():
+        lengths = rows.length.fillna(0).astype("int64")
+        rank = lengths.map(lambda n: seen[n]).astype("int64") + lengths.groupby(lengths).cumcount()
+        for length, n in lengths.value_counts().items():
             seen[length] += n
         yield rows.assign(task=TaskContext.get().partitionId(), rank=rank)
 
@@ -160,9 +160,9 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     pieces = pieces.drop("sequence_id", "offset", "task", "rank")
     fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
     schema = T.StructType([*pieces.schema, T.StructField("task", T.IntegerType()), T.StructField("rank", T.LongType())])
-    numbered = stored(pieces.where(fits).mapInPandas(_number_by_length, schema))
+    numbered = stored(pieces.mapInPandas(_number_by_length, schema))
 
-    by_task = numbered.groupBy("length", "task").agg(F.count("*").alias("n"))
+    by_task = numbered.where(fits).groupBy("length", "task").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     ranks = by_task.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     counts = {row.length: row.n for row in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
@@ -182,7 +182,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     schema = T.StructType([*pieces.schema, *(T.StructField(name, T.LongType()) for name in ("sequence_id", "offset"))])
     placed = numbered.join(ranks, ["length", "task"]).select(*numbered.columns, "before").mapInPandas(place, schema)
-    return placed.unionByName(pieces.where(~fits), allowMissingColumns=True)
+    return placed.unionByName(numbered.where(~fits).drop("task", "rank"), allowMissingColumns=True)
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ class _Sizes:
 
     def __init__(self, good: bytes, bad: bytes):
         self.compressors = []
-        for content in (good, bad):
+        for content in (good, bad) if good and bad else ():
             dictionary = zstandard.ZstdCompressionDict(content)
             dictionary.precompute_compress(level=LEVEL)
             self.compressors.append(
@@ -46,11 +46,13 @@ class _Sizes:
 
     def difference(self, text: str | None) -> float:
         """How much smaller the text gets with the good dictionary, between -1 and 1; 0 for empty and null texts."""
-        data = (text or "").encode("utf-8", "replace")
+        data = (text or "").encode("utf-8", "replace") if self.compressors else b""
+        if not data:
+            return 0.0
         good, bad = (
             sum(len(c.compress(data[i : i + BLOCK])) for i in range(0, len(data), BLOCK)) for c in self.compressors
         )
-        return (bad - good) / max(good, bad, 1)
+        return (bad - good) / max(good, bad)
 
 
 def _logistic_curve(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> tuple[float, float]:
@@ -100,13 +102,13 @@ def fit(
 ) -> QualityModel:
     """Learn from ``labels`` (doc_id and a 0/1 column) and the texts of ``docs`` (doc_id, text).
 
-    One half of the sample makes the dictionaries, the other fits the curve. Raises ``ValueError`` unless both classes
-    have at least two texts.
+    One half of the sample makes the dictionaries, the other fits the curve. Without two texts of each class nothing can be
+    told apart, and the model gives every text 0.5.
     """
     sample = labelled_sample(docs, labels, label, per_class, max_chars)
     by_class = [sample.text[sample.label == value].tolist() for value in (0, 1)]
     if min(map(len, by_class)) < 2:
-        raise ValueError("the classifier needs at least two labelled texts of each class")
+        return QualityModel(b"", b"", 0.0, 0.0)
     bad, good = (_dictionary(texts[::2], dictionary_bytes) for texts in by_class)
     sizes = _Sizes(good, bad)
     held = [(sizes.difference(text), value) for value, texts in enumerate(by_class) for text in texts[1::2]]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import near_duplicates, packing, quality_classifier, quality_rules
+from shoplens.llm import near_duplicates, packing, quality_classifier, quality_rules, repeated_passages
 from shoplens.llm.storage import read_table
 
 
@@ -66,3 +66,17 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "piece", "start", F.col("length").cast("long"), F.crc32("tokens").alias("ids_crc32")
     )
     return packing.pack(checked)
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document once every passage of 200 bytes or more that occurs again is removed."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    cut = repeated_passages.cut_documents(docs).withColumn("cut_sha256", F.sha2("kept", 256)).drop("kept")
+    whole = docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("sha256"))
+    return whole.join(cut, "doc_id", "left").select(
+        "doc_id",
+        "n_bytes",
+        F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"),
+        F.coalesce("cut_sha256", "sha256").alias("kept_sha256"),
+    )
