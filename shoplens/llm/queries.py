@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import near_duplicates, packing, quality_classifier, quality_rules, repeated_passages
+from shoplens.llm import (
+    near_duplicates,
+    packing,
+    permutation_index,
+    quality_classifier,
+    quality_rules,
+    repeated_passages,
+    web_archive,
+)
 from shoplens.llm.storage import read_table
 
 
@@ -80,3 +88,20 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"),
         F.coalesce("cut_sha256", "sha256").alias("kept_sha256"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding."""
+    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", "embedding")
+    index = permutation_index.build_index(vectors, copies=21)
+    if index is None:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    queries = vectors.where(F.col("vec_id") % 20 == 0).withColumnRenamed("vec_id", "query_id")
+    return permutation_index.search(index, queries, 20)
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write every web page to WARC archives, read the archives back and describe each record."""
+    archive = web_archive.write_archive(read_table(spark, sf_dir, "pages"))
+    records = web_archive.read_archive(spark, archive)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -234,12 +234,13 @@ def cut_documents(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     runs = docs.mapInArrow(_runs, "doc_id long, seed long, body long, start int, strings int")
-    common = runs.groupBy("seed").count().where("count > 1").select("seed")
+    # The sides of the joins are written first, so that Spark can split a seed with very many runs among tasks.
+    common = stored(runs.groupBy("seed").count().where("count > 1").select("seed"))
     shared = stored(runs.join(common, "seed"))
 
     place = F.struct("doc_id", "start")
-    bodies = shared.groupBy("seed", "body").agg(F.count("*").alias("copies"), F.min(place).alias("first"))
-    variants = bodies.groupBy("seed").agg(F.count("*").alias("variants"))
+    bodies = stored(shared.groupBy("seed", "body").agg(F.count("*").alias("copies"), F.min(place).alias("first")))
+    variants = stored(bodies.groupBy("seed").agg(F.count("*").alias("variants")))
     judged = stored(
         shared.join(bodies, ["seed", "body"])
         .join(variants, "seed")
