@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.components import components
 from shoplens.llm.quality_rules import words
-from shoplens.llm.storage import stored
+from shoplens.llm.storage import limit_batches, stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SHINGLE = 5
 BANDS, ROWS = 25, 5
 #: Characters of text that one block of a neighbourhood holds, on average at most.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 2_000_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -107,8 +107,8 @@ def bag_min_hash(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, n_tex
 def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Columns doc_id and bands (one hash for each band, none for texts without shingles) from doc_id and word hashes."""
     for whole in batches:
-        for at in range(0, whole.num_rows, 1000):
-            batch = whole.slice(at, 1000)
+        for at in range(0, whole.num_rows, 200):
+            batch = whole.slice(at, 200)
             lists = batch.column("words")
             starts = lists.offsets.to_numpy() - lists.offsets[0].as_py()
             text, shingle, count = shingle_bags(lists.flatten().to_numpy(), starts)
@@ -169,6 +169,7 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     take no part, and rows that repeat a doc_id are one document if their texts agree; otherwise the id's texts share a
     class. Columns other than doc_id and text are ignored.
     """
+    limit_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     hashed = docs.select("doc_id", "text", words(F.col("text")).alias("words")).select(
         "doc_id",

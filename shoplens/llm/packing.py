@@ -22,12 +22,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.llm.storage import stored
+from shoplens.llm.storage import limit_batches, stored
 
 #: How byte-level BPE splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -49,6 +48,8 @@ def token_pieces(docs: DataFrame, rank_file: str, capacity: int = 2048, end_toke
     that every executor can open. Strings that look like special tokens are ordinary text.
     """
 
+    limit_batches(docs.sparkSession)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(rank_file)
         for batch in batches:
@@ -140,17 +141,6 @@ def plan_packing(counts: dict[int, int], capacity: int) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["length", "first", "sequence", "offset", "per_sequence"], dtype="int64")
 
 
-def _number_by_length(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Add the task's number and each row's rank among the task's rows of equal length."""
-    seen: dict[int, int] = defaultdict(int)
-    for rows in batches:
-        lengths = rows.length.fillna(0).astype("int64")
-        rank = lengths.map(lambda n: seen[n]).astype("int64") + lengths.groupby(lengths).cumcount()
-        for length, n in lengths.value_counts().items():
-            seen[length] += n
-        yield rows.assign(task=TaskContext.get().partitionId(), rank=rank)
-
-
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, the place of each piece in the packed sequences, to rows with a ``length``.
 
@@ -159,9 +149,10 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """
     pieces = pieces.drop("sequence_id", "offset", "task", "rank")
     fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
-    schema = T.StructType([*pieces.schema, T.StructField("task", T.IntegerType()), T.StructField("rank", T.LongType())])
-    numbered = stored(pieces.mapInPandas(_number_by_length, schema))
+    numbered = stored(pieces.withColumns({"task": F.spark_partition_id(), "rank": F.monotonically_increasing_id()}))
 
+    # A piece's rank among all of its length: those of earlier tasks, and those before it in its own task.
+    own = Window.partitionBy("length", "task").orderBy("rank")
     by_task = numbered.where(fits).groupBy("length", "task").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     ranks = by_task.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
@@ -172,16 +163,17 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         for rows in batches:
             out = rows.assign(sequence_id=0, offset=0)
             for length, group in rows.groupby("length"):
-                steps, rank = plan[length], (group.before + group["rank"]).to_numpy()
+                steps, rank = plan[length], group["rank"].to_numpy()
                 step = steps.iloc[np.searchsorted(steps["first"].to_numpy(), rank, side="right") - 1]
                 within = rank - step["first"].to_numpy()
                 per = step.per_sequence.to_numpy()
                 out.loc[group.index, "sequence_id"] = step.sequence.to_numpy() + within // per
                 out.loc[group.index, "offset"] = step.offset.to_numpy() + within % per * length
-            yield out.drop(columns=["task", "rank", "before"])
+            yield out.drop(columns="rank")
 
     schema = T.StructType([*pieces.schema, *(T.StructField(name, T.LongType()) for name in ("sequence_id", "offset"))])
-    placed = numbered.join(ranks, ["length", "task"]).select(*numbered.columns, "before").mapInPandas(place, schema)
+    ranked = numbered.where(fits).withColumn("rank", F.row_number().over(own) - 1).join(ranks, ["length", "task"])
+    placed = ranked.select(*pieces.columns, (F.col("rank") + F.col("before")).alias("rank")).mapInPandas(place, schema)
     return placed.unionByName(numbered.where(~fits).drop("task", "rank"), allowMissingColumns=True)
 
 

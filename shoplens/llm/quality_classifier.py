@@ -17,6 +17,9 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.labelled import labelled_sample, logistic_curve
+from shoplens.llm.storage import limit_batches
+
 #: Bytes compressed at a time; small blocks keep the dictionary in play all through a long text.
 BLOCK = 1024
 LEVEL = 3
@@ -55,20 +58,6 @@ class _Sizes:
         return (bad - good) / max(good, bad)
 
 
-def _logistic_curve(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> tuple[float, float]:
-    """Slope and intercept of the logistic regression of ``y`` on ``x``, by Newton steps."""
-    design, weights = np.column_stack([x, np.ones(len(x))]), np.zeros(2)
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
-        gradient = design.T @ (y - p) - ridge * weights
-        hessian = (design * (p * (1 - p))[:, None]).T @ design + ridge * np.eye(2)
-        step = np.linalg.solve(hessian, gradient)
-        weights += step
-        if np.abs(step).max() < 1e-8:
-            break
-    return float(weights[0]), float(weights[1])
-
-
 def _dictionary(texts: list[str], size: int) -> bytes:
     blocks = [data[i : i + BLOCK] for data in (t.encode("utf-8", "replace") for t in texts) for i in range(0, len(data), BLOCK)]
     try:
@@ -77,21 +66,6 @@ def _dictionary(texts: list[str], size: int) -> bytes:
         return b"".join(blocks)[-size:]
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int, max_chars: int) -> pd.DataFrame:
-    """Up to ``per_class`` texts of each class 0 and 1, drawn by a hash of ``doc_id``, as columns text and label.
-
-    The ids are drawn first, so that only the texts of the sample travel. Texts over ``max_chars`` characters and rows
-    with a null id, label or text are passed over, which bounds the sample at ``2 * per_class * max_chars`` characters.
-    """
-    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("doc_id is not null")
-    drawn = [
-        known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for value in (0, 1)
-    ]
-    texts = docs.select("doc_id", "text").where(F.length("text") <= max_chars)
-    rows = texts.join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
-    return rows.select("doc_id", "text", "label").toPandas().sort_values(["doc_id", "text"], ignore_index=True)
-
-
 def fit(
     docs: DataFrame,
     labels: DataFrame,
@@ -105,6 +79,7 @@ def fit(
     One half of the sample makes the dictionaries, the other fits the curve. Without two texts of each class nothing can be
     told apart, and the model gives every text 0.5.
     """
+    limit_batches(docs.sparkSession)
     sample = labelled_sample(docs, labels, label, per_class, max_chars)
     by_class = [sample.text[sample.label == value].tolist() for value in (0, 1)]
     if min(map(len, by_class)) < 2:
@@ -114,7 +89,7 @@ def fit(
     held = [(sizes.difference(text), value) for value, texts in enumerate(by_class) for text in texts[1::2]]
     x, y = np.array(held, dtype=float).T
     # The sample has as many of either class as it can get, so the curve takes both to be equally likely.
-    slope, intercept = _logistic_curve(x, y)
+    slope, intercept = logistic_curve(x, y)
     return QualityModel(good, bad, slope, intercept)
 
 

@@ -12,6 +12,7 @@ from shoplens.llm import (
     quality_classifier,
     quality_rules,
     repeated_passages,
+    toxicity,
     web_archive,
 )
 from shoplens.llm.storage import read_table
@@ -105,3 +106,16 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     archive = web_archive.write_archive(read_table(spark, sf_dir, "pages"))
     records = web_archive.read_archive(spark, archive)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Probability that each document is toxic, learned from the labelled documents outside the held-out fold."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, sf_dir, "labels").where(_fold("doc_id", 5) != 0)
+    model = toxicity.fit(docs, labels)
+    scored = docs.select(
+        "doc_id",
+        (_fold("doc_id", 5) == 0).alias("held_out"),
+        toxicity.toxicity_score(F.col("text"), model).alias("score"),
+    )
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -26,14 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.llm.storage import stored
+from shoplens.llm.storage import limit_batches, stored
 
 LENGTH = 200
 SEED = 64
 #: Seeds with more different surroundings than this have their suffixes spread over many tasks.
 CROWDED = 2000
 #: Strings handled at once; bounds the memory for a very long text.
-SEGMENT = 4_000_000
+SEGMENT = 2_000_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -232,6 +232,7 @@ def cut_documents(docs: DataFrame) -> DataFrame:
     cross documents. ``doc_id`` tells the documents apart: rows with a null one are passed over, and of rows that repeat
     a doc_id all take part, but one is returned. Other columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     runs = docs.mapInArrow(_runs, "doc_id long, seed long, body long, start int, strings int")
     # The sides of the joins are written first, so that Spark can split a seed with very many runs among tasks.

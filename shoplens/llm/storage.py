@@ -31,3 +31,12 @@ def stored(df: DataFrame) -> DataFrame:
     path = shared_folder(df.sparkSession)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have this session hand Python functions at most 8 MB of rows at a time.
+
+    Spark's own limit of 64 MB suits narrow rows. A batch of texts exists several times over, in the JVM and in Python, and
+    each of an executor's tasks has its own.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
