@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (
+    language_model,
     near_duplicates,
     packing,
     permutation_index,
@@ -119,3 +120,9 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
         toxicity.toxicity_score(F.col("text"), model).alias("score"),
     )
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The log-probability of each document under a language model learned outside the held-out fold."""
+    docs = read_table(spark, sf_dir, "documents")
+    return language_model.score_documents(docs, _fold("doc_id", 7) == 2)

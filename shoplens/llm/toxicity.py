@@ -162,16 +162,16 @@ def _lexicon(toxic: list[set[str]], clean: list[set[str]], times: int = 5) -> di
     def odds(f: str) -> float:
         return math.log((len(holders[f]) + 0.5) / (len(toxic) + 1)) - math.log((in_clean[f] + 0.5) / (len(clean) + 1))
 
-    marked = {f: np.array(texts) for f, texts in holders.items() if len(texts) >= 2 and odds(f) > 2.5}
+    marked = {f: np.array(texts) for f, texts in holders.items() if len(texts) >= 3 and odds(f) > 2.5}
     need, picked = np.full(len(toxic), times), {}
     while marked:
         gain = {f: int((need[texts] > 0).sum()) for f, texts in marked.items()}
         best = max(gain, key=lambda f: (gain[f], odds(f), f))
-        if gain[best] < 2:
+        if gain[best] < 3:
             break
         need[marked.pop(best)] -= 1
         picked[best] = odds(best)
-        marked = {f: texts for f, texts in marked.items() if gain[f] >= 2}
+        marked = {f: texts for f, texts in marked.items() if gain[f] >= 3}
     return picked
 
 
