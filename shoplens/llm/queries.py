@@ -13,6 +13,7 @@ from shoplens.llm import (
     quality_classifier,
     quality_rules,
     repeated_passages,
+    subwords,
     toxicity,
     web_archive,
 )
@@ -126,3 +127,20 @@ def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The log-probability of each document under a language model learned outside the held-out fold."""
     docs = read_table(spark, sf_dir, "documents")
     return language_model.score_documents(docs, _fold("doc_id", 7) == 2)
+
+
+def sampled_subwords(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Two different random subword segmentations of every document, with the digest of the text they decode to."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    model_file = subwords.model_file()
+    samples = subwords.sampled_encodings(docs, model_file, k=2)
+    return samples.select(
+        "doc_id",
+        "sample",
+        (F.octet_length("ids") / 4).cast("long").alias("n_pieces"),
+        F.crc32("ids").alias("ids_crc32"),
+        F.sha2(subwords.decoded(F.col("ids"), model_file), 256).alias("decoded_sha256"),
+        "log_prob",
+        "noisy_log_prob",
+        "log_inclusion",
+    )
