@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import near_duplicates, packing, quality_classifier, quality_rules, repeated_passages
-from shoplens.llm.storage import read_table, stored
+from shoplens.llm.storage import read_table, small_side, stored
 
 
 def keep_sound_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Documents without a doc_id can't be compared and stay; rows that repeat a doc_id stay together.
     """
     copies = near_duplicates.duplicate_classes(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(small_side(copies), "doc_id", "left_anti").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.components import components
 from shoplens.llm.quality_rules import words
-from shoplens.llm.storage import limit_batches, stored
+from shoplens.llm.storage import limit_batches, small_side, stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SHINGLE = 5
@@ -202,7 +202,7 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         return pd.DataFrame({"a": group.doc_id, "b": group.doc_id.to_numpy()[root]})
 
     links = (
-        paired.join(docs, "doc_id")
+        docs.join(small_side(paired), "doc_id")
         .withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
         .groupBy("neighbourhood", "i", "j")
         .applyInPandas(link, "a long, b long")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -40,3 +41,12 @@ def limit_batches(spark: SparkSession) -> None:
     each of an executor's tasks has its own.
     """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
+def small_side(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """``df`` written and marked for a broadcast join if it has at most ``max_rows`` rows, and for a shuffle join if not.
+
+    For narrow tables of ids and numbers, which then stay below 100 MB.
+    """
+    df = stored(df)
+    return F.broadcast(df) if df.count() <= max_rows else df
