@@ -35,6 +35,12 @@ def _integer(piece: Column) -> Column:
     return F.when(piece.rlike(INTEGER), piece.try_cast("bigint"))
 
 
+def _epoch_millis(piece: Column) -> Column:
+    """An integer of milliseconds between the years 1 and 9999; others are no time that a click can have."""
+    millis = _integer(piece)
+    return F.when(millis.between(-62_135_596_800_000, 253_402_300_799_999), millis)
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Parse ``msg_value`` into typed fields and flag malformed messages.
 
@@ -47,7 +53,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     split = messages.withColumn("_fields", _fields(F.col("msg_value")))
     parts = F.col("_fields")
     typed = split.withColumns(
-        {"_millis": _integer(F.get(parts, 0)), "_user": _integer(F.get(parts, 3)), "_ad": _integer(F.get(parts, 4))}
+        {"_millis": _epoch_millis(F.get(parts, 0)), "_user": _integer(F.get(parts, 3)), "_ad": _integer(F.get(parts, 4))}
     )
     well_formed = (
         (F.size(parts) == 5)

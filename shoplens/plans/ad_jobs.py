@@ -1,7 +1,8 @@
-"""Ad-click jobs over the raw ad-click topic (``ad_click_message``), in batch form.
+"""Ad-click jobs over the raw ad-click topic (``ad_click_message``).
 
-Every job starts from the same ingest (parse, drop malformed, count each message once); the
-streaming job in ``shoplens.streaming.ad_stream`` applies the same operators batch by batch.
+The reports that the shop keeps current (counts, blacklist, accepted clicks, totals, top three and
+trend) run the stream of ``shoplens.streaming.ad_stream`` and return its stored tables. The others
+read the topic at once, from the same ingest: parse, drop malformed, count each message once.
 """
 
 from __future__ import annotations
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.times import add_time_keys as _add_time_keys
 from shoplens.operators import ads, merge
-from shoplens.runtime import table, work_dir
+from shoplens.runtime import table, use_utc, work_dir
+from shoplens.sources.messages import publish_files, read_message_files
 from shoplens.sources.versioned import VersionedTable
+from shoplens.streaming.ad_stream import NEEDS, AdTables, start_ad_stream
 
 DEFAULT_THRESHOLD = 100
 DEFAULT_CUTOFF = "2026-03-20 00:00:00"
@@ -28,39 +31,64 @@ def _accepted(spark: SparkSession, base_dir: str, threshold: int) -> DataFrame:
     return ads.accepted_clicks(clicks, ads.blacklist(clicks, threshold))
 
 
-def ad_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct well-formed clicks of the topic (batch form of the streaming ingest)."""
-    return _clicks(spark, base_dir)
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def _streamed(spark: SparkSession, base_dir: str, wanted: tuple[str, ...], threshold: int, out_dir: str | None) -> AdTables:
+    """Run the ad stream over the topic, keeping the wanted tables. With the same ``out_dir`` it resumes."""
+    use_utc(spark)
+    root = (out_dir or work_dir(spark, "ad_stream")).rstrip("/")
+    messages = read_message_files(spark, f"{base_dir.rstrip('/')}/ad_click_message.parquet")
+    _run(start_ad_stream(spark, messages, root, f"{root}/_checkpoint", threshold=threshold, wanted=wanted))
+    return AdTables(spark, root)
+
+
+def ad_message_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest the ad-click topic as a stream (explicit schema, redeliveries dropped, malformed
+    messages quarantined) and return the stored clicks. Re-running with the same ``out_dir``
+    resumes from its checkpoint and adds nothing twice."""
+    return _streamed(spark, base_dir, ("clicks",), DEFAULT_THRESHOLD, out_dir).clicks.read()
 
 
-def ad_user_click_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clicks per (date, user, ad)."""
-    return ads.user_click_counts(_clicks(spark, base_dir))
+def ad_user_click_count(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clicks per (date, user, ad), added up batch by batch in a stored table."""
+    return _streamed(spark, base_dir, ("user_counts",), DEFAULT_THRESHOLD, out_dir).user_counts.read()
 
 
-def ad_blacklist(spark: SparkSession, base_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+def ad_blacklist(
+    spark: SparkSession, base_dir: str, threshold: int = DEFAULT_THRESHOLD, out_dir: str | None = None
+) -> DataFrame:
     """Users reaching ``threshold`` clicks on one ad in one day, with the time they were listed."""
-    return ads.blacklist(_clicks(spark, base_dir), threshold)
+    return _streamed(spark, base_dir, ("blacklist",), threshold, out_dir).blacklist.read()
 
 
-def ad_accepted_clicks(spark: SparkSession, base_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+def ad_accepted_clicks(
+    spark: SparkSession, base_dir: str, threshold: int = DEFAULT_THRESHOLD, out_dir: str | None = None
+) -> DataFrame:
     """Clicks not made by a listed user after the listing time."""
-    return _accepted(spark, base_dir, threshold)
+    return _streamed(spark, base_dir, ("accepted",), threshold, out_dir).accepted.read()
 
 
-def ad_stat(spark: SparkSession, base_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+def ad_stat(spark: SparkSession, base_dir: str, threshold: int = DEFAULT_THRESHOLD, out_dir: str | None = None) -> DataFrame:
     """Accepted clicks per (date, province, city, ad)."""
-    return ads.ad_stats(_accepted(spark, base_dir, threshold))
+    return _streamed(spark, base_dir, ("stats",), threshold, out_dir).stats.read()
 
 
-def ad_province_top3(spark: SparkSession, base_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+def ad_province_top3(
+    spark: SparkSession, base_dir: str, threshold: int = DEFAULT_THRESHOLD, out_dir: str | None = None
+) -> DataFrame:
     """The three most-clicked ads per day and province."""
-    return ads.province_top(ads.ad_stats(_accepted(spark, base_dir, threshold)))
+    return _streamed(spark, base_dir, ("top3",), threshold, out_dir).top3.read()
 
 
-def ad_click_trend(spark: SparkSession, base_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+def ad_click_trend(
+    spark: SparkSession, base_dir: str, threshold: int = DEFAULT_THRESHOLD, out_dir: str | None = None
+) -> DataFrame:
     """Accepted clicks per ad and event minute."""
-    return ads.click_trend(_accepted(spark, base_dir, threshold))
+    return _streamed(spark, base_dir, ("trend",), threshold, out_dir).trend.read()
 
 
 def ad_reach_approx(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -142,30 +170,10 @@ def intersect_users(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def delete_rows(spark: SparkSession, base_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """The user table without blacklisted users (deleting twice changes nothing)."""
+    """The user table without blacklisted users."""
     listed = ads.blacklist(_clicks(spark, base_dir), threshold)
     users = table(spark, base_dir, "user_info")
-    once = merge.delete_rows(users, listed, ["user_id"])
-    return merge.delete_rows(once, listed, ["user_id"])
-
-
-def _run(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-def ad_message_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest the ad-click topic as a stream (explicit schema, redeliveries dropped, malformed
-    messages quarantined) and return the stored clicks. Re-running with the same ``out_dir``
-    resumes from its checkpoint and adds nothing twice."""
-    from shoplens.sources.messages import read_message_files
-    from shoplens.streaming.ad_stream import AdTables, start_ingest_stream
-
-    root = (out_dir or work_dir(spark, "ad_ingest")).rstrip("/")
-    messages = read_message_files(spark, base_dir, file_glob="ad_click_message.parquet")
-    _run(start_ingest_stream(spark, messages, root, f"{root}/_checkpoint"))
-    return AdTables(spark, root).clicks.read()
+    return merge.delete_rows(users, listed, ["user_id"])
 
 
 def ad_realtime_report(
@@ -173,13 +181,7 @@ def ad_realtime_report(
 ) -> DataFrame:
     """Run the whole real-time ad job over the topic and summarise its stored tables:
     rows and clicks per table."""
-    from shoplens.sources.messages import read_message_files
-    from shoplens.streaming.ad_stream import AdTables, start_ad_stream
-
-    root = (out_dir or work_dir(spark, "ad_realtime")).rstrip("/")
-    messages = read_message_files(spark, base_dir, file_glob="ad_click_message.parquet")
-    _run(start_ad_stream(spark, messages, root, f"{root}/_checkpoint", threshold=threshold))
-    tables = AdTables(spark, root)
+    tables = _streamed(spark, base_dir, tuple(NEEDS), threshold, out_dir)
     parts = []
     for name, stored, measure in [
         ("clicks", tables.clicks, None),
@@ -207,8 +209,6 @@ def message_publish(
     spark: SparkSession, base_dir: str, threshold: int = DEFAULT_THRESHOLD, out_dir: str | None = None
 ) -> DataFrame:
     """Publish accepted clicks as keyed text messages to a folder and read them back."""
-    from shoplens.sources.messages import publish_files
-
     folder = out_dir or work_dir(spark, "ad_outgoing")
     publish_files(ads.to_messages(_accepted(spark, base_dir, threshold)), folder)
     return spark.read.parquet(folder)

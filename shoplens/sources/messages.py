@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 from shoplens.sources.schemas import AD_CLICK_MESSAGE
 
 
-def read_message_files(spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the topic's Parquet files from ``folder`` with the declared message schema."""
+def read_message_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the topic's Parquet messages at ``path``, one file or a folder of files, with the declared schema."""
     reader = spark.readStream.schema(AD_CLICK_MESSAGE)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:

@@ -3,7 +3,7 @@
 A table is a folder of batch outputs plus a commit log (itself a small Parquet table):
 
 * ``<path>/v=<batch_id>/`` holds what batch ``batch_id`` wrote;
-* ``<path>/_log/`` holds one row per (batch_id, part) once that batch is committed.
+* ``<path>/_log/`` holds one row per (batch_id, part) once that batch is committed, and whether the part has rows.
 
 A batch writes its folder first (overwriting only its own folder, never one being read) and
 appends its log rows last, so readers see either none or all of it. A batch id already in the
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _WHOLE = "__all__"
+_LOG = "batch_id bigint, part string, filled boolean"
 
 
 class VersionedTable:
@@ -32,27 +33,29 @@ class VersionedTable:
         self.part_col = part_col
         self.layout = layout
 
-    def _log(self) -> list[tuple[int, str]]:
+    def _log(self) -> list[tuple[int, str, bool]]:
         try:
-            rows = self.spark.read.schema("batch_id bigint, part string").parquet(f"{self.path}/_log").collect()
+            rows = self.spark.read.schema(_LOG).parquet(f"{self.path}/_log").collect()
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
                 return []
             raise
-        return [(r.batch_id, r.part) for r in rows]
+        return [(r.batch_id, r.part, r.filled) for r in rows]
 
     def committed(self) -> set[int]:
-        return {b for b, _ in self._log()}
+        return {b for b, _, _ in self._log()}
 
     def _paths(self, before: int | None = None) -> list[str]:
-        log = [(b, p) for b, p in self._log() if before is None or b < before]
+        log = [entry for entry in self._log() if before is None or entry[0] < before]
         if self.layout == "append":
-            return [f"{self.path}/v={b}" for b in sorted({b for b, _ in log})]
-        latest: dict[str, int] = {}
-        for b, p in log:
-            if p is not None and b > latest.get(p, -1):
-                latest[p] = b
-        return [f"{self.path}/v={b}" + ("" if p == _WHOLE else f"/_part={p}") for p, b in sorted(latest.items())]
+            return [f"{self.path}/v={b}" for b in sorted({b for b, _, _ in log})]
+        latest: dict[str, tuple[int, bool]] = {}
+        for b, p, filled in log:
+            if p is not None and b > latest.get(p, (-1, True))[0]:
+                latest[p] = (b, filled)
+        return [
+            f"{self.path}/v={b}" + ("" if p == _WHOLE else f"/_part={p}") for p, (b, filled) in sorted(latest.items()) if filled
+        ]
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as committed; with ``before``, as it stood before that batch."""
@@ -61,19 +64,24 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def commit(self, batch_id: int, rows: DataFrame) -> bool:
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """What one committed batch wrote."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={batch_id}")
+
+    def commit(self, batch_id: int, rows: DataFrame, replaced: list[str] | None = None) -> bool:
         """Store ``rows`` as batch ``batch_id``; returns False when that batch was already committed.
 
         In the ``partitions`` layout ``rows`` must hold the complete new content of every partition
-        it touches.
+        it touches. Partitions named in ``replaced`` that get no rows are empty from then on.
         """
         if batch_id in self.committed():
             return False
         out = f"{self.path}/v={batch_id}"
         rows = rows.select(*[F.col(c) for c in self.spark.createDataFrame([], self.schema).columns])
         if self.layout == "partitions" and self.part_col is not None:
-            staged = rows.withColumn("_part", F.col(self.part_col))
-            staged.repartition("_part").write.mode("overwrite").partitionBy("_part").parquet(out)
+            # Rebalancing gives a large partition several tasks and files, and small ones a shared task.
+            staged = rows.withColumn("_part", F.col(self.part_col)).hint("rebalance", "_part")
+            staged.write.mode("overwrite").partitionBy("_part").parquet(out)
             # The touched partitions are read back from the folder just written (directory
             # names only), not recomputed from the rows' lineage.
             written = self.spark.read.schema(f"{self.schema}, _part string").parquet(out)
@@ -81,6 +89,8 @@ class VersionedTable:
         else:
             rows.write.mode("overwrite").parquet(out)
             parts = [_WHOLE]
-        log = self.spark.createDataFrame([(batch_id, p) for p in parts], "batch_id bigint, part string")
-        log.coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
+        entries = [(batch_id, p, True) for p in parts] + [(batch_id, p, False) for p in set(replaced or ()) - set(parts)]
+        self.spark.createDataFrame(entries or [(batch_id, None, False)], _LOG).coalesce(1).write.mode("append").parquet(
+            f"{self.path}/_log"
+        )
         return True

@@ -1,27 +1,27 @@
 """The real-time ad-click job on Structured Streaming.
 
-Source: the ad-click topic (Kafka, or its Parquet files offline) read with an explicit schema.
-Redelivered messages are dropped by a streaming de-duplication on (partition, offset) kept for
-``dedup_delay`` of publish time. Each micro-batch then runs, in ``foreachBatch``:
-
-1. parse; malformed messages go to the ``quarantine`` table, clicks to ``clicks``;
-2. per (date, user, ad) counts are added to ``ad_user_click_count``;
-3. users whose count reaches the threshold in this batch are listed in ``ad_blacklist`` at the
-   time of their threshold-th click (new users only, never overwritten);
-4. clicks of listed users after their listing time are dropped; the rest go to ``accepted``;
-5. ``ad_stat`` (per date, province, city, ad), ``ad_province_top3`` (touched day-province groups
-   replaced) and ``ad_click_trend`` (per ad and minute) are updated from the accepted clicks.
-
-Every table is a ``VersionedTable``: a batch reads the state as it stood before the batch and
-commits each table under its batch id, so a batch replayed after a failure or restart is applied
-exactly once. Late clicks count on their own event date and minute.
+Source: the ad-click topic (Kafka, or its Parquet files offline) read with an explicit schema. Each micro-batch runs these
+steps in ``foreachBatch``:
+
+1. messages stored before are dropped: redelivered copies are identical, so they are looked up by partition and offset
+   among the stored messages of the same publish times, however old those are;
+2. the rest are parsed; malformed ones go to ``quarantine``, clicks to ``clicks``;
+3. per (date, user, ad) counts are added to ``ad_user_click_count``;
+4. the listing time of every touched (date, user, ad) group is worked out anew from its stored clicks. New users enter
+   ``ad_blacklist``; a late click can move a listed user's time earlier, never later;
+5. for the dates of the batch, and those on which a newly listed or moved user clicked after the listing, ``accepted`` and
+   the reports made from it (``ad_stat``, ``ad_province_top3``, ``ad_click_trend``) are replaced.
+
+So every table is what the batch operators give for all messages so far, in whatever order they came. The tables are
+``VersionedTable``s: a batch reads the clicks up to itself and commits each table under its batch id, so a batch replayed
+after a failure or restart is applied exactly once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -62,11 +62,11 @@ class AdTables:
 
     @property
     def blacklist(self) -> VersionedTable:
-        return self._t("ad_blacklist", BLACKLIST, None, "append")
+        return self._t("ad_blacklist", BLACKLIST, None, "partitions")
 
     @property
     def accepted(self) -> VersionedTable:
-        return self._t("accepted", AD_CLICK, None, "append")
+        return self._t("accepted", AD_CLICK, "date", "partitions")
 
     @property
     def stats(self) -> VersionedTable:
@@ -81,65 +81,95 @@ class AdTables:
         return self._t("ad_click_trend", TREND, "date", "partitions")
 
 
-def dedup_messages(messages: DataFrame, dedup_delay: str = "1 hour") -> DataFrame:
-    """Drop redelivered copies (same partition and offset) seen within ``dedup_delay`` of publish time."""
-    return messages.withWatermark("published_at", dedup_delay).dropDuplicatesWithinWatermark(ads.MESSAGE_ID)
+def new_messages(tables: AdTables, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The batch's messages, each once, without those that an earlier batch stored."""
+    batch = batch.distinct()
+    first, last = batch.agg(F.min("published_at"), F.max("published_at")).first()
+    if first is None:
+        return batch
+    stored = [
+        t.read(before=batch_id).where(F.col("published_at").between(first, last)).select(*ads.MESSAGE_ID)
+        for t in (tables.clicks, tables.quarantine)
+    ]
+    return batch.join(stored[0].union(stored[1]), ads.MESSAGE_ID, "left_anti")
 
 
-def _touched(current: VersionedTable, batch_id: int, keys: DataFrame) -> DataFrame:
-    """The stored rows of the dates a batch touches, as they stood before the batch."""
-    return current.read(before=batch_id).join(keys.select("date").distinct(), "date", "left_semi")
-
-
-def newly_listed(clicks: DataFrame, stored_counts: DataFrame, threshold: int) -> DataFrame:
-    """Users whose (date, user, ad) count crosses ``threshold`` inside this batch, at the time of
-    the click that reaches it (clicks ordered by event time, partition, offset)."""
-    prior = stored_counts.select(*ads.USER_AD_KEY, F.col("click_count").alias("_prior"))
-    w = Window.partitionBy(*ads.USER_AD_KEY).orderBy("event_time", "kafka_partition", "kafka_offset")
-    ranked = clicks.join(prior, ads.USER_AD_KEY, "left").withColumn(
-        "_n", F.coalesce(F.col("_prior"), F.lit(0)) + F.row_number().over(w)
-    )
-    return ranked.where(F.col("_n") == threshold).groupBy("user_id").agg(F.min("event_time").alias("blacklisted_at"))
-
-
-def process_batch(tables: AdTables, batch: DataFrame, batch_id: int, threshold: int) -> None:
-    """Apply one micro-batch to every table (each table at most once per batch id)."""
-    parsed = ads.parse_messages(batch).persist()
-    cached = [parsed]
+def ingest(tables: AdTables, batch: DataFrame, batch_id: int) -> None:
+    """Store the batch's new clicks and malformed messages."""
+    parsed = ads.parse_messages(new_messages(tables, batch, batch_id)).persist()
     try:
+        # Clicks are committed last: once they are stored, the batch is complete.
         tables.quarantine.commit(batch_id, ads.quarantine_of(parsed))
-        clicks = ads.clicks_of(parsed)
-        tables.clicks.commit(batch_id, clicks)
-
-        counts_before = _touched(tables.user_counts, batch_id, clicks)
-        delta = ads.user_click_counts(clicks)
-        listed_now = newly_listed(clicks, counts_before, threshold)
-        tables.user_counts.commit(batch_id, merge.upsert_add(counts_before, delta, ads.USER_AD_KEY, "click_count"))
-
-        listed_before = tables.blacklist.read(before=batch_id)
-        new_users = listed_now.join(listed_before.select("user_id"), "user_id", "left_anti")
-        tables.blacklist.commit(batch_id, new_users)
-        listed = listed_before.unionByName(new_users)
-
-        accepted = ads.accepted_clicks(clicks, listed).persist()
-        cached.append(accepted)
-        tables.accepted.commit(batch_id, accepted)
-
-        stats_before = _touched(tables.stats, batch_id, accepted)
-        stats_now = merge.upsert_add(stats_before, ads.ad_stats(accepted), ads.STAT_KEY, "click_count").persist()
-        cached.append(stats_now)
-        tables.stats.commit(batch_id, stats_now)
-
-        top_before = _touched(tables.top3, batch_id, accepted)
-        touched_groups = accepted.select(*ads.PROVINCE_KEY).distinct()
-        top_delta = ads.province_top(stats_now.join(touched_groups, ads.PROVINCE_KEY, "left_semi"))
-        tables.top3.commit(batch_id, merge.replace_groups(top_before, top_delta, ads.PROVINCE_KEY))
-
-        trend_before = _touched(tables.trend, batch_id, accepted)
-        tables.trend.commit(batch_id, merge.upsert_add(trend_before, ads.click_trend(accepted), TREND_KEY, "click_count"))
+        tables.clicks.commit(batch_id, ads.clicks_of(parsed))
     finally:
-        for df in cached:
-            df.unpersist()
+        parsed.unpersist()
+
+
+def update_counts(tables: AdTables, batch_id: int) -> None:
+    """Add the batch's clicks per (date, user, ad) to the stored counts."""
+    if batch_id in tables.user_counts.committed():
+        return
+    delta = ads.user_click_counts(tables.clicks.read_batch(batch_id))
+    before = tables.user_counts.read(before=batch_id).join(delta.select("date").distinct(), "date", "left_semi")
+    tables.user_counts.commit(batch_id, merge.upsert_add(before, delta, ads.USER_AD_KEY, "click_count"))
+
+
+def update_blacklist(tables: AdTables, batch_id: int, threshold: int) -> None:
+    """List users whose groups reach the threshold, and move listing times earlier where late clicks ask for it."""
+    if batch_id in tables.blacklist.committed():
+        return
+    touched = tables.clicks.read_batch(batch_id).select(*ads.USER_AD_KEY).distinct()
+    groups = tables.clicks.read(before=batch_id + 1).join(touched, ads.USER_AD_KEY, "left_semi")
+    listed = tables.blacklist.read(before=batch_id).unionByName(ads.blacklist(groups, threshold))
+    tables.blacklist.commit(batch_id, listed.groupBy("user_id").agg(F.min("blacklisted_at").alias("blacklisted_at")))
+
+
+def update_accepted(tables: AdTables, batch_id: int) -> list[str]:
+    """Replace the accepted clicks of all dates that the batch affects; returns these dates."""
+    clicks, listed = tables.clicks.read(before=batch_id + 1), tables.blacklist.read(before=batch_id + 1)
+    changed = listed.join(tables.blacklist.read(before=batch_id), ["user_id", "blacklisted_at"], "left_anti")
+    dropped = clicks.join(changed, "user_id").where("event_time > blacklisted_at").select("date")
+    dates = [r.date for r in tables.clicks.read_batch(batch_id).select("date").union(dropped).distinct().collect()]
+    tables.accepted.commit(batch_id, ads.accepted_clicks(clicks.where(F.col("date").isin(dates)), listed), dates)
+    return dates
+
+
+def update_reports(tables: AdTables, batch_id: int, dates: list[str], reports: tuple[str, ...]) -> None:
+    """Replace the given reports for the given dates."""
+    accepted = tables.accepted.read(before=batch_id + 1).where(F.col("date").isin(dates))
+    if "stats" in reports:
+        tables.stats.commit(batch_id, ads.ad_stats(accepted), dates)
+    if "top3" in reports:
+        tables.top3.commit(batch_id, ads.province_top(ads.ad_stats(accepted)), dates)
+    if "trend" in reports:
+        tables.trend.commit(batch_id, ads.click_trend(accepted), dates)
+
+
+#: What each table is made from, besides the clicks.
+NEEDS = {
+    "clicks": (),
+    "user_counts": ("user_counts",),
+    "blacklist": ("blacklist",),
+    "accepted": ("blacklist", "accepted"),
+    "stats": ("blacklist", "accepted", "stats"),
+    "top3": ("blacklist", "accepted", "top3"),
+    "trend": ("blacklist", "accepted", "trend"),
+}
+
+
+def process_batch(
+    tables: AdTables, batch: DataFrame, batch_id: int, threshold: int, wanted: tuple[str, ...] = tuple(NEEDS)
+) -> None:
+    """Apply one micro-batch to the wanted tables and those they are made from, each at most once per batch id."""
+    steps = {step for name in wanted for step in NEEDS[name]}
+    if batch_id not in tables.clicks.committed():
+        ingest(tables, batch, batch_id)
+    if "user_counts" in steps:
+        update_counts(tables, batch_id)
+    if "blacklist" in steps:
+        update_blacklist(tables, batch_id, threshold)
+    if "accepted" in steps:
+        update_reports(tables, batch_id, update_accepted(tables, batch_id), tuple(steps))
 
 
 def start_ad_stream(
@@ -148,44 +178,21 @@ def start_ad_stream(
     out_dir: str,
     checkpoint_dir: str,
     threshold: int = 100,
-    dedup_delay: str = "1 hour",
     processing_time: str | None = None,
+    wanted: tuple[str, ...] = tuple(NEEDS),
 ) -> StreamingQuery:
     """Start the job on a streaming DataFrame of topic messages.
 
     With ``processing_time`` (e.g. ``"2 seconds"``) it runs continuously in micro-batches;
     without, it processes what is available and stops. Restarting with the same
-    ``checkpoint_dir`` resumes after the last committed batch.
+    ``checkpoint_dir`` resumes after the last committed batch. ``wanted`` names the tables to keep
+    (keys of ``NEEDS``), by default all.
     """
     tables = AdTables(spark, out_dir.rstrip("/"))
     writer = (
-        dedup_messages(messages, dedup_delay)
-        .writeStream.foreachBatch(lambda df, batch_id: process_batch(tables, df, batch_id, threshold))
+        messages.writeStream.foreachBatch(lambda df, batch_id: process_batch(tables, df, batch_id, threshold, wanted))
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
     )
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()
-
-
-def start_ingest_stream(
-    spark: SparkSession, messages: DataFrame, out_dir: str, checkpoint_dir: str, dedup_delay: str = "1 hour"
-) -> StreamingQuery:
-    """Only the ingest stage: parsed clicks to ``clicks``, malformed messages to ``quarantine``."""
-    tables = AdTables(spark, out_dir.rstrip("/"))
-
-    def ingest(df: DataFrame, batch_id: int) -> None:
-        parsed = ads.parse_messages(df).persist()
-        try:
-            tables.quarantine.commit(batch_id, ads.quarantine_of(parsed))
-            tables.clicks.commit(batch_id, ads.clicks_of(parsed))
-        finally:
-            parsed.unpersist()
-
-    return (
-        dedup_messages(messages, dedup_delay)
-        .writeStream.foreachBatch(ingest)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )

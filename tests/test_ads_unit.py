@@ -139,3 +139,43 @@ def test_stream_equals_batch_across_restarts(spark, tmp_path):
     same(tables.top3.read(), ads.province_top(ads.ad_stats(accepted)))
     same(tables.trend.read(), ads.click_trend(accepted))
     assert tables.quarantine.read().count() == 1
+
+
+def test_late_and_repeated_messages_across_batches(spark, tmp_path):
+    # Made-up messages: user 7 reaches the threshold, a lagging partition then brings earlier clicks.
+    rows = [(0, i, click(7, 3, T0 + timedelta(seconds=10 * i)), 10 * i) for i in range(6)]
+    rows += [(0, 50 + i, click(8, 3, T0 + timedelta(days=i)), 86400 * i) for i in range(3)]
+    rows += [(0, 60, click(7, 9, T0 + timedelta(days=1), city="Z"), 86400)]
+    late = [(1, i, click(7, 3, T0 + timedelta(seconds=3 * i)), 3 * i) for i in range(1, 4)]
+    overflow = [(1, 90, "999999999999999999 P C 7 3", 5)]
+    batches = [rows, late + rows[:2] + overflow, [rows[3], late[0], overflow[0]]]
+    source = str(tmp_path / "topic")
+    for batch in batches:
+        messages(spark, batch).repartition(2).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(AD_CLICK_MESSAGE).parquet(source)
+        query = start_ad_stream(spark, stream, str(tmp_path / "out"), str(tmp_path / "ckpt"), threshold=4)
+        query.awaitTermination()
+        assert query.exception() is None
+    tables = AdTables(spark, str(tmp_path / "out"))
+    clicks = ads.ingest_clicks(messages(spark, rows + late))
+    listed = ads.blacklist(clicks, 4)
+    assert [r.blacklisted_at for r in listed.collect()] == [T0 + timedelta(seconds=9)]
+    accepted = ads.accepted_clicks(clicks, listed)
+    for stored, expected in [
+        (tables.clicks, clicks),
+        (tables.user_counts, ads.user_click_counts(clicks)),
+        (tables.blacklist, listed),
+        (tables.accepted, accepted),
+        (tables.stats, ads.ad_stats(accepted)),
+        (tables.top3, ads.province_top(ads.ad_stats(accepted))),
+        (tables.trend, ads.click_trend(accepted)),
+    ]:
+        assert sorted(tuple(r) for r in stored.read().collect()) == sorted(tuple(r) for r in expected.collect())
+    assert [r.kafka_offset for r in tables.quarantine.read().collect()] == [90]
+
+
+def test_emptied_partition_and_split_partition(spark, tmp_path):
+    store = VersionedTable(spark, str(tmp_path / "t"), "date string, n long", part_col="date")
+    store.commit(0, spark.createDataFrame([("d1", 1), ("d2", 2)], "date string, n long"))
+    store.commit(1, spark.createDataFrame([("d1", 3)], "date string, n long"), ["d1", "d2"])
+    assert [tuple(r) for r in store.read().collect()] == [("d1", 3)]
