@@ -94,36 +94,32 @@ def build_index(vectors: DataFrame, copies: int) -> PermutationIndex | None:
             return
         block = np.stack(rows.embedding)
         orders = _orders(block, pivots)
-        by_pivot = np.argsort(orders, axis=None, kind="stable")
-        sizes = np.bincount(orders.ravel(), minlength=len(pivots))
+        # A pivot's file: the rank at which each vector sees it, or SEEN if other pivots are nearer.
+        ranks = np.full((len(pivots), len(block)), SEEN, dtype=np.uint8)
+        ranks[orders, np.arange(len(block))[:, None]] = np.arange(orders.shape[1])
         row = {
             "block": TaskContext.get().partitionId(),
             "vectors": block.tobytes(),
             "ids": np.concatenate(rows.ids.to_numpy()).astype("i8").tobytes(),
             "id_counts": rows.ids.str.len().to_numpy().astype("i4").tobytes(),
-            "posted": (by_pivot // orders.shape[1]).astype("i4").tobytes(),
-            "ranks": (by_pivot % orders.shape[1]).astype("i4").tobytes(),
-            "ends": np.cumsum(sizes).astype("i4").tobytes(),
+            "ranks": ranks.tobytes(),
         }
         yield pd.DataFrame([row])
 
-    schema = "block int, vectors binary, ids binary, id_counts binary, posted binary, ranks binary, ends binary"
+    schema = "block int, vectors binary, ids binary, id_counts binary, ranks binary"
     return PermutationIndex(pivots, stored(distinct.repartition(n_blocks).mapInPandas(pack, schema)), n_blocks, copies)
 
 
 def _search_block(block: pd.Series, queries: np.ndarray, pivots: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query its number, and the best vectors of the block (positions and exact inner products)."""
     vectors = np.frombuffer(block.vectors).reshape(-1, pivots.shape[1])
-    posted, ranks = np.frombuffer(block.posted, "i4"), np.frombuffer(block.ranks, "i4")
-    ends = np.frombuffer(block.ends, "i4")
-    begins = np.concatenate([[0], ends[:-1]])
+    ranks = np.frombuffer(block.ranks, np.uint8).reshape(len(pivots), -1)
     wanted = min(len(vectors), max(20 * k, int(RERANKED * len(vectors))))
     for number, (query, order) in enumerate(zip(queries, _orders(queries, pivots), strict=True)):
-        agreement = np.zeros(len(vectors), dtype=np.int32)
-        for rank, pivot in enumerate(order):
-            own = slice(begins[pivot], ends[pivot])
-            agreement[posted[own]] += SEEN - np.maximum(ranks[own], rank)
-        near = np.argpartition(-agreement, wanted - 1)[:wanted]
+        own = np.arange(len(order), dtype=np.uint8)[:, None]
+        # The less two vectors agree on a pivot, the larger the later of its two ranks; the sum orders as the footrule does.
+        distance = np.maximum(ranks[order], own).sum(axis=0, dtype=np.uint16)
+        near = np.argpartition(distance, wanted - 1)[:wanted]
         scores = vectors[near] @ query
         if len(near) > k:
             # Rounding in the matrix product may differ between equal rows; leave it a margin and sum again row by row.
