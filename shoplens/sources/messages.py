@@ -17,7 +17,8 @@ def read_message_files(spark: SparkSession, path: str, max_files_per_trigger: in
     reader = spark.readStream.schema(AD_CLICK_MESSAGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    # A stream takes a plain path for a folder; a pattern, here with the path as its only match, may also be a file.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:

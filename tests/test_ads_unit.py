@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from shoplens.operators import ads, merge
+from shoplens.sources.messages import read_message_files
 from shoplens.sources.schemas import AD_CLICK_MESSAGE
 from shoplens.sources.versioned import VersionedTable
 from shoplens.streaming.ad_stream import AdTables, start_ad_stream
@@ -152,7 +153,7 @@ def test_late_and_repeated_messages_across_batches(spark, tmp_path):
     source = str(tmp_path / "topic")
     for batch in batches:
         messages(spark, batch).repartition(2).write.mode("append").parquet(source)
-        stream = spark.readStream.schema(AD_CLICK_MESSAGE).parquet(source)
+        stream = read_message_files(spark, source)
         query = start_ad_stream(spark, stream, str(tmp_path / "out"), str(tmp_path / "ckpt"), threshold=4)
         query.awaitTermination()
         assert query.exception() is None
