@@ -30,7 +30,7 @@ SPACE = "▁"
 PIECE, WORD = 12, 24
 #: A SPACE sign that is part of the text; no piece contains it.
 LITERAL_SPACE_SIGN = 0x110000
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 700_000
 #: Probability of a character that no piece covers; it is written as bytes.
 UNKNOWN = 1e-6
 
@@ -43,6 +43,9 @@ class Vocabulary:
         self.pieces = [model.id_to_piece(i) for i in range(len(model))]
         plain = [i for i in range(len(model)) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         self.byte_ids = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
+        self.written = [p.replace(SPACE, " ").encode() for p in self.pieces]
+        for b, i in enumerate(self.byte_ids.tolist()):
+            self.written[i] = bytes([b])
         rank = {i: r for r, i in enumerate(sorted(plain, key=model.get_score, reverse=True), 2)}
         total = sum(1 / r for r in rank.values())
         self.by_length = []
@@ -57,17 +60,7 @@ class Vocabulary:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded as ``ids``."""
-        parts, raw = [], bytearray()
-        first_byte = int(self.byte_ids[0])
-        for i in ids.tolist():
-            if first_byte <= i < first_byte + 256:
-                raw.append(i - first_byte)
-            else:
-                if raw:
-                    parts.append(raw.decode())
-                    raw = bytearray()
-                parts.append(self.pieces[i].replace(SPACE, " "))
-        return ("".join(parts) + raw.decode())[1:]
+        return b"".join(map(self.written.__getitem__, ids.tolist())).decode()[1:]
 
 
 def _extend(hashes: np.ndarray, chars: np.ndarray) -> np.ndarray:
@@ -83,8 +76,8 @@ def vocabulary(model_file: str) -> Vocabulary:
 class Lattice:
     """The lattices of some words end to end. A node is a place before a character; a word's end has a node as well.
 
-    ``up_to[node, n - 1]`` is the probability of going on from a node with a piece of at most n characters, and ``ids`` has
-    the piece of n characters. Where no piece covers a character, the id is -1 - the character's code.
+    ``chance[node, n - 1]`` is the probability of going on from a node with a piece of n characters, ``up_to`` adds those of
+    shorter ones, and ``ids`` has the piece. Where no piece covers a character, the id is -1 - the character's code.
     """
 
     def __init__(self, words: list[str], vocab: Vocabulary):
@@ -124,13 +117,12 @@ class Lattice:
             for length in range(1, min(PIECE, distance) + 1):
                 chance[length - 1, nodes] *= behind[nodes + length]
             behind[nodes] = chance[:, nodes].sum(axis=0)
-        np.cumsum(chance, axis=0, out=chance)
-        self.up_to = np.minimum(chance / behind, 1.0).T.copy()
-        self.up_to[:, -1] = 1.0
-
-    def chances(self, nodes: np.ndarray) -> np.ndarray:
-        """The probability of each piece length at the given nodes."""
-        return np.diff(self.up_to[nodes], axis=-1, prepend=0.0)
+        chance /= behind
+        self.chance = chance.T.astype(np.float32)
+        self.up_to = np.cumsum(chance, axis=0, out=chance).T.astype(np.float32)
+        # Rounding must not leave a gap below 1, which would lead to a piece that isn't there.
+        self.up_to[self.up_to > 1 - 1e-6] = 2.0
+        self.up_to[self.end] = 2.0
 
 
 def _descend(lattice: Lattice, nodes: np.ndarray, words: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -173,12 +165,12 @@ def sample_segmentations(lattice: Lattice, words: np.ndarray, k: int, random: np
             nodes, numbers = lattice.start[words], np.arange(len(words))
         else:
             word, node = step
-            chances = lattice.chances(node)
+            chances = lattice.chance[node].astype(float)
             chances[list(ruled_out)] = 0
             choice = int(random.choice(PIECE, p=chances / chances.sum()))
             rest = chances.sum() - chances[choice]
-            if rest > 1e-12:
-                mass = np.log(lattice.chances(path[:, 1])[np.arange(first), path[:, 2]]).sum() + np.log(rest)
+            if rest > 1e-6:
+                mass = np.log(lattice.chance[path[:, 1], path[:, 2]], dtype=float).sum() + np.log(rest)
                 noisy = float(_noise_below(mass, value, random))
                 heapq.heappush(queue, (-noisy, entered, path, step, (*ruled_out, choice)))
                 entered += 1
@@ -187,14 +179,13 @@ def sample_segmentations(lattice: Lattice, words: np.ndarray, k: int, random: np
             numbers = np.arange(word, len(words))
         fresh = len(path)
         path = np.concatenate([path, _descend(lattice, nodes, numbers, random)])
-        upper = lattice.up_to[path[:, 1], path[:, 2]]
-        lower = np.where(path[:, 2] > 0, lattice.up_to[path[:, 1], path[:, 2] - 1], 0.0)
-        taken = np.log(upper - lower)
+        chances = lattice.chance[path[:, 1], path[:, 2]].astype(float)
+        taken = np.log(chances)
         before = np.cumsum(taken) - taken
         found.append((path, float(taken.sum()), value))
         # At each new step, all the other pieces together are one branch.
-        others = 1 - (upper - lower)[fresh:]
-        open_steps = np.flatnonzero(others > 1e-12)
+        others = 1 - chances[fresh:]
+        open_steps = np.flatnonzero(others > 1e-6)
         noisy = _noise_below(before[fresh:][open_steps] + np.log(others[open_steps]), value, random)
         wanted = k + 1 - len(found)
         best = np.argpartition(-noisy, wanted)[:wanted] if len(noisy) > wanted else np.arange(len(noisy))
