@@ -27,7 +27,7 @@ def _prefixed(changes: DataFrame, prefix: str, ops: Sequence[str]) -> DataFrame:
 
 
 def running_totals(
-    df: DataFrame, key: str, order: Sequence[str], value: str | None, out: str, partitions: int = 64
+    df: DataFrame, key: str, order: Sequence[str], value: str | None, out: str, partitions: int | None = None
 ) -> DataFrame:
     """Running sum of ``value`` (or running row count when None) per ``key`` in ``order``,
     starting from 0; a null value adds nothing.
@@ -38,6 +38,7 @@ def running_totals(
     instead of being sorted in one.
     """
     measure = F.coalesce(F.col(value).cast(EXACT), F.lit(0).cast(EXACT)) if value is not None else F.lit(1).cast(EXACT)
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = _materialised_ranges(df.repartitionByRange(partitions, key, *order))
     local_w = (
         Window.partitionBy("_range", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -123,8 +123,10 @@ def hashed_tf_idf(docs: DataFrame, num_features: int = 20, keep: tuple[str, ...]
     ``num_features`` weights reach the driver.
     """
     featured = hashed_term_frequencies(docs, num_features)
-    model = IDF(inputCol="features", outputCol="_weighted", minDocFreq=0).fit(featured)
-    weights = [float(w) for w in model.idf.toArray()]
+    weights = [0.0] * num_features  # of an empty corpus, on which no model can be fitted
+    if not featured.isEmpty():
+        model = IDF(inputCol="features", outputCol="_weighted", minDocFreq=0).fit(featured)
+        weights = [float(w) for w in model.idf.toArray()]
     idf_col = F.element_at(F.array(*[F.lit(w) for w in weights]), F.col("bucket") + 1)
     counts = explode_buckets(featured, "features", keep, "term_count")
     return counts.select(

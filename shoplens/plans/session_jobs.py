@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import reports, sessions
 from shoplens.plans.tasks import AnalysisTask, read_task, task_cohort
-from shoplens.runtime import table
-from shoplens.sources.reports import append_task_report
+from shoplens.runtime import table, work_dir
+from shoplens.sources.reports import store_task_report
 
 FLAGSHIP_TASK = 1001
 COHORT_COLUMNS = [
@@ -76,7 +76,7 @@ def session_stats(
     """
     task = read_task(spark, base_dir, task_id)
     stats = sessions.session_stats(_cohort(spark, base_dir, task), task.task_id)
-    return append_task_report(spark, stats, "session_aggr_stat", task.task_id, report_dir)
+    return store_task_report(spark, stats, "session_aggr_stat", task.task_id, report_dir)
 
 
 def visit_length_histogram(spark: SparkSession, base_dir: str, task_id: int = FLAGSHIP_TASK) -> DataFrame:
@@ -130,13 +130,21 @@ def session_random_extract(
     """A seeded random sample of the cohort, stratified by start day and hour; stored."""
     task = read_task(spark, base_dir, task_id)
     sample = reports.sample_sessions(_cohort(spark, base_dir, task), n_per_day, seed, task.task_id)
-    return append_task_report(spark, sample, "session_random_extract", task.task_id, report_dir)
+    return store_task_report(spark, sample, "session_random_extract", task.task_id, report_dir)
 
 
 def _details(spark: SparkSession, base_dir: str, task: AnalysisTask) -> DataFrame:
     return reports.session_details(_task_actions(spark, base_dir, task), _cohort(spark, base_dir, task))
 
 
+def _category_details(spark: SparkSession, base_dir: str, task: AnalysisTask) -> DataFrame:
+    """The cohort's distinct actions with just the columns that category reports use."""
+    actions = _task_actions(spark, base_dir, task).select(
+        "session_id", "action_id", "click_product_id", "click_category_id", "order_category_ids", "pay_category_ids"
+    )
+    return reports.session_details(actions, _cohort(spark, base_dir, task))
+
+
 def session_detail_export(
     spark: SparkSession, base_dir: str, task_id: int = FLAGSHIP_TASK, report_dir: str | None = None
 ) -> DataFrame:
@@ -145,13 +153,13 @@ def session_detail_export(
     rows = _details(spark, base_dir, task).select(
         F.lit(task.task_id).cast("bigint").alias("task_id"), *reports.DETAIL_COLUMNS
     )
-    return append_task_report(spark, rows, "session_detail", task.task_id, report_dir)
+    return store_task_report(spark, rows, "session_detail", task.task_id, report_dir)
 
 
 def category_counts(spark: SparkSession, base_dir: str, task_id: int = FLAGSHIP_TASK) -> DataFrame:
     """Click, order and pay counts per category over the cohort's actions."""
     task = read_task(spark, base_dir, task_id)
-    return reports.category_counts(_details(spark, base_dir, task))
+    return reports.category_counts(_category_details(spark, base_dir, task))
 
 
 def top_categories(
@@ -159,8 +167,8 @@ def top_categories(
 ) -> DataFrame:
     """The cohort's ten most popular categories by clicks, orders, pays; stored."""
     task = read_task(spark, base_dir, task_id)
-    top = reports.top_categories(reports.category_counts(_details(spark, base_dir, task)), task.task_id)
-    return append_task_report(spark, top, "top10_category", task.task_id, report_dir)
+    top = reports.top_categories(reports.category_counts(_category_details(spark, base_dir, task)), task.task_id)
+    return store_task_report(spark, top, "top10_category", task.task_id, report_dir)
 
 
 def top_category_sessions(
@@ -168,10 +176,13 @@ def top_category_sessions(
 ) -> DataFrame:
     """For each top-ten category, the ten cohort sessions that clicked it most; stored."""
     task = read_task(spark, base_dir, task_id)
-    details = _details(spark, base_dir, task)
+    # Both steps read the details, so they are computed once.
+    folder = work_dir(spark, "category_details")
+    _category_details(spark, base_dir, task).write.parquet(folder)
+    details = spark.read.parquet(folder)
     top = reports.top_categories(reports.category_counts(details), task.task_id)
     rows = reports.top_sessions(details, top, task.task_id)
-    return append_task_report(spark, rows, "top10_session", task.task_id, report_dir)
+    return store_task_report(spark, rows, "top10_session", task.task_id, report_dir)
 
 
 def page_split_convert_rate(
@@ -181,7 +192,7 @@ def page_split_convert_rate(
     task = read_task(spark, base_dir, task_id)
     flow = task.page_flow or ()
     rates = reports.page_conversion(spark, _task_actions(spark, base_dir, task), flow, task.task_id)
-    return append_task_report(spark, rates, "page_split_convert_rate", task.task_id, report_dir)
+    return store_task_report(spark, rates, "page_split_convert_rate", task.task_id, report_dir)
 
 
 def area_top_products(
@@ -195,7 +206,7 @@ def area_top_products(
         table(spark, base_dir, "product_info"),
         task.task_id,
     )
-    return append_task_report(spark, rows, "area_top3_product", task.task_id, report_dir)
+    return store_task_report(spark, rows, "area_top3_product", task.task_id, report_dir)
 
 
 def task_report_bundle(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import reduce
 
@@ -30,7 +31,13 @@ class AnalysisTask:
     sexes: tuple[str, ...] | None = None
     keywords: tuple[str, ...] | None = None
     category_ids: tuple[int, ...] | None = None
-    page_flow: tuple[int, ...] | None = None
+    page_flow_text: str | None = None
+
+    @property
+    def page_flow(self) -> tuple[int, ...] | None:
+        """The target page flow. Only jobs that use it fail if it isn't a list of integers."""
+        pieces = _split(self.page_flow_text)
+        return None if pieces is None else tuple(_int_or_fail(self.task_id, "targetPageFlow", p) for p in pieces)
 
 
 def _split(text: str | None) -> tuple[str, ...] | None:
@@ -46,11 +53,10 @@ def _int_or_fail(task_id: int, name: str, text: str | None) -> int | None:
         raise TaskError(f"task {task_id}: {name} is not an integer: {text!r}") from None
 
 
-def _ints(task_id: int, name: str, text: str | None) -> tuple[int, ...] | None:
+def _category_ids(text: str | None) -> tuple[int, ...] | None:
+    """The ids of a comma-joined list. What isn't an id matches no category, as does the id -1 that stands for it."""
     pieces = _split(text)
-    if pieces is None:
-        return None
-    return tuple(_int_or_fail(task_id, name, p) for p in pieces)
+    return None if pieces is None else tuple(int(p) if re.fullmatch(r"\s*[0-9]{1,18}\s*", p) else -1 for p in pieces)
 
 
 def parse_task(row: dict) -> AnalysisTask:
@@ -70,8 +76,8 @@ def parse_task(row: dict) -> AnalysisTask:
         cities=_split(row["cities"]),
         sexes=_split(row["sex"]),
         keywords=_split(row["keywords"]),
-        category_ids=_ints(task_id, "categoryIds", row["category_ids"]),
-        page_flow=_ints(task_id, "targetPageFlow", row["target_page_flow"]),
+        category_ids=_category_ids(row["category_ids"]),
+        page_flow_text=row["target_page_flow"],
     )
 
 

@@ -28,16 +28,12 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for intermediate tables: ``spark.checkpoint.dir``.
-
-    Falls back to the SparkContext checkpoint directory, then to the SQL warehouse folder,
-    both of which are shared storage on a cluster.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared folder for intermediate tables: ``spark.checkpoint.dir``, or else the
+    SparkContext's checkpoint directory. Without either there is no folder that all executors are
+    known to share, and ``ValueError`` is raised."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root.rstrip("/")
 
 

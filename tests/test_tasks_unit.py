@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from shoplens.plans import session_jobs
-from shoplens.plans.tasks import TaskError, read_task
+from shoplens.plans.tasks import TaskError, parse_task, read_task
+from shoplens.sources.reports import read_task_report, store_task_report
 
 
 def test_valid_tasks_parse(spark, sf0001):
@@ -34,3 +35,20 @@ def test_one_page_flow_has_no_steps(spark, sf0001):
     assert session_jobs.page_split_convert_rate(spark, sf0001, 1017).count() == 0
     steps = [r.step for r in session_jobs.page_split_convert_rate(spark, sf0001, 1018).orderBy("step_no").collect()]
     assert steps == ["3_3", "3_4"]
+
+
+def test_odd_ids_match_nothing_and_an_unused_flow_is_not_read():
+    row = {"task_id": 1, "params_valid": True, "start_date": "2026-03-01", "end_date": "2026-03-02"}
+    row |= dict.fromkeys(["start_age", "end_age", "professionals", "cities", "sex", "keywords"])
+    task = parse_task(row | {"category_ids": "1,2,", "target_page_flow": "1,x"})
+    assert task.category_ids == (1, 2, -1)
+    with pytest.raises(TaskError):
+        _ = task.page_flow
+
+
+def test_an_empty_report_replaces_a_full_one(spark, tmp_path):
+    schema = "task_id bigint, n bigint"
+    first = store_task_report(spark, spark.createDataFrame([(1, 5)], schema), "t", 1, str(tmp_path))
+    second = store_task_report(spark, spark.createDataFrame([], schema), "t", 1, str(tmp_path))
+    assert (first.count(), second.count()) == (1, 0)
+    assert read_task_report(spark, schema, "t", 1, str(tmp_path)).count() == 0
