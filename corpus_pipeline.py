@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import near_duplicates, packing, quality_classifier, quality_rules, repeated_passages
-from shoplens.llm.storage import read_table, small_side, stored
+from shoplens.llm.storage import numbered, read_table, small_side, stored
 
 
 def keep_sound_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,17 +29,24 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each class of exact and near copies.
 
-    Documents without a doc_id can't be compared and stay; rows that repeat a doc_id stay together.
+    Rows are compared one by one: of those that repeat a doc_id, copies go and different texts stay. Documents without a
+    doc_id can't be compared and stay.
     """
-    copies = near_duplicates.duplicate_classes(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(small_side(copies), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    compared = rows.where("doc_id is not null").select(F.col("row").alias("doc_id"), "text")
+    classes = near_duplicates.duplicate_classes(compared).withColumnRenamed("doc_id", "row")
+    members = stored(classes.join(rows.select("row", "doc_id"), "row"))
+    first = members.groupBy("class_id").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row")
+    copies = members.join(first, "row", "left_anti").select("row")
+    return rows.join(small_side(copies), "row", "left_anti").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur more than once out of the texts. A character that a cut splits goes as well."""
-    cut = repeated_passages.cut_documents(docs)
+    rows = numbered(docs)
+    cut = repeated_passages.cut_documents(rows)
     left = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    joined = docs.join(cut.select("doc_id", left.alias("text_left")), "doc_id", "left")
+    joined = rows.join(cut.select("row", left.alias("text_left")), "row", "left")
     text = F.coalesce("text_left", "text")
     return joined.withColumns({"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}).select(docs.columns)
 

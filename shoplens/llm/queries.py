@@ -17,7 +17,7 @@ from shoplens.llm import (
     toxicity,
     web_archive,
 )
-from shoplens.llm.storage import read_table
+from shoplens.llm.storage import numbered, read_table
 
 
 def _fold(doc_id: str, folds: int) -> Column:
@@ -82,9 +82,10 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document once every passage of 200 bytes or more that occurs again is removed."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    cut = repeated_passages.cut_documents(docs).withColumn("cut_sha256", F.sha2("kept", 256)).drop("kept")
-    whole = docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("sha256"))
-    return whole.join(cut, "doc_id", "left").select(
+    docs = numbered(docs)
+    cut = repeated_passages.cut_documents(docs).withColumn("cut_sha256", F.sha2("kept", 256)).drop("doc_id", "kept")
+    whole = docs.select("row", "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("sha256"))
+    return whole.join(cut, "row", "left").select(
         "doc_id",
         "n_bytes",
         F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.llm.storage import limit_batches, stored
+from shoplens.llm.storage import limit_batches, numbered, stored
 
 LENGTH = 200
 SEED = 64
@@ -68,20 +68,20 @@ def _segments(data: bytes) -> Iterator[tuple[int, bytes]]:
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (doc_id, seed, body, start, strings): the runs of each text, ``body`` being the hash of a run's whole text."""
+    """Rows (row, seed, body, start, strings): the runs of each text, ``body`` being the hash of a run's whole text."""
     for batch in batches:
         columns: list[list[np.ndarray]] = [[], [], [], [], []]
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+        for row, text in zip(batch.column("row").to_pylist(), batch.column("text"), strict=True):
             for at, data in _segments((text.as_py() or "").encode()):
                 seeds, starts, strings = seed_runs(data)
                 view, ends = memoryview(data), starts + strings + LENGTH - 1
                 bodies = [xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-                found = (np.full(len(seeds), doc_id), seeds.view(np.int64), np.array(bodies, np.uint64).view(np.int64))
+                found = (np.full(len(seeds), row), seeds.view(np.int64), np.array(bodies, np.uint64).view(np.int64))
                 for column, values in zip(columns, (*found, at + starts, strings), strict=True):
                     column.append(values)
         if columns[0]:
             arrays = [pa.array(np.concatenate(c).astype(t)) for c, t in zip(columns, ("i8", "i8", "i8", "i4", "i4"), strict=True)]
-            yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "seed", "body", "start", "strings"])
+            yield pa.RecordBatch.from_arrays(arrays, names=["row", "seed", "body", "start", "strings"])
 
 
 def tied_suffixes(text: np.ndarray, starts: np.ndarray, group: np.ndarray) -> np.ndarray:
@@ -115,7 +115,7 @@ def _strings(runs: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _compare_runs(runs: pd.DataFrame) -> pd.DataFrame:
-    """The repeated strings of whole groups of runs with a common seed, as spans (doc_id, start, strings)."""
+    """The repeated strings of whole groups of runs with a common seed, as spans (row, start, strings)."""
     text = np.frombuffer(b"".join(runs.body_text), np.uint8)
     size = runs.body_text.str.len().to_numpy()
     run, step = _strings(runs)
@@ -124,7 +124,7 @@ def _compare_runs(runs: pd.DataFrame) -> pd.DataFrame:
     run, at = run[tied], runs.start.to_numpy()[run[tied]] + step[tied]
     fresh = np.flatnonzero(np.concatenate([[True], (run[1:] != run[:-1]) | (at[1:] != at[:-1] + 1)])[: len(run)])
     strings = np.diff(np.append(fresh, len(run)))
-    return pd.DataFrame({"doc_id": runs.doc_id.to_numpy()[run[fresh]], "start": at[fresh], "strings": strings})
+    return pd.DataFrame({"row": runs.row.to_numpy()[run[fresh]], "start": at[fresh], "strings": strings})
 
 
 def _compare_sorted_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -157,7 +157,7 @@ def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     "lead": lead.view("i8"),
                     "high": prints[:, 0],
                     "low": prints[:, 1],
-                    "doc_id": runs.doc_id.to_numpy()[run],
+                    "row": runs.row.to_numpy()[run],
                     "start": runs.start.to_numpy()[run] + step,
                 }
             )
@@ -183,16 +183,16 @@ def _sorted_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
 
 
 def _repeated_in_crowds(runs: DataFrame) -> DataFrame:
-    """The repeated strings (doc_id, start, strings) of runs whose seeds are too common for one task."""
+    """The repeated strings (row, start, strings) of runs whose seeds are too common for one task."""
     key = ["lead", "high", "low"]
     tasks = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    suffixes = runs.repartition(tasks).mapInPandas(_suffixes, "lead long, high long, low long, doc_id long, start int")
-    ordered = suffixes.repartitionByRange(*key, "doc_id", "start").sortWithinPartitions(*key, "doc_id", "start")
+    suffixes = runs.repartition(tasks).mapInPandas(_suffixes, "lead long, high long, low long, row long, start int")
+    ordered = suffixes.repartitionByRange(*key, "row", "start").sortWithinPartitions(*key, "row", "start")
     found = stored(ordered.mapInPandas(_sorted_neighbours, T.StructType([*suffixes.schema, T.StructField("border", T.BooleanType())])))
     # Equal strings on both sides of a border are known by their equal border rows.
     border = found.where("border").drop("border").distinct()
     across = border.join(border.groupBy(*key).count().where("count > 1"), key, "left_semi")
-    return found.where("not border").select("doc_id", "start").union(across.select("doc_id", "start")).withColumn(
+    return found.where("not border").select("row", "start").union(across.select("row", "start")).withColumn(
         "strings", F.lit(1)
     )
 
@@ -201,18 +201,18 @@ def _bodies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """A row for each run of a document, with the run's text."""
     for batch in batches:
         rows = []
-        for doc_id, text, runs in zip(batch.doc_id, batch.text, batch.runs, strict=True):
+        for row, text, runs in zip(batch.row, batch.text, batch.runs, strict=True):
             data = text.encode() if len(runs) else b""
             for r in runs:
                 body = data[r["start"] : r["start"] + r["strings"] + LENGTH - 1]
-                rows.append((r["seed"], r["variants"], doc_id, r["start"], r["strings"], body))
-        yield pd.DataFrame(rows, columns=["seed", "variants", "doc_id", "start", "strings", "body_text"])
+                rows.append((r["seed"], r["variants"], row, r["start"], r["strings"], body))
+        yield pd.DataFrame(rows, columns=["seed", "variants", "row", "start", "strings", "body_text"])
 
 
 def _without_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for doc_id, text, spans in zip(batch.doc_id, batch.text, batch.spans, strict=True):
+        for row, doc_id, text, spans in zip(batch.row, batch.doc_id, batch.text, batch.spans, strict=True):
             data = np.frombuffer(text.encode(), np.uint8)
             change = np.zeros(len(data) + 1, dtype=np.int64)
             for span in spans:
@@ -220,26 +220,29 @@ def _without_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 change[span["start"] + span["strings"] + LENGTH - 1] -= 1
             gone = np.cumsum(change[:-1]) > 0
             n_spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-            rows.append((doc_id, data[~gone].tobytes(), int(gone.sum()), n_spans))
-        yield pd.DataFrame(rows, columns=["doc_id", "kept", "n_removed", "n_spans"])
+            rows.append((row, doc_id, data[~gone].tobytes(), int(gone.sum()), n_spans))
+        yield pd.DataFrame(rows, columns=["row", "doc_id", "kept", "n_removed", "n_spans"])
 
 
 def cut_documents(docs: DataFrame) -> DataFrame:
-    """The documents that hold repeated passages, without them: (doc_id, kept binary, n_removed, n_spans), bytes counted.
+    """The documents that hold repeated passages, without them: (row, doc_id, kept binary, n_removed, n_spans).
 
-    Every copy of a passage goes, whether the copies lie in one document or in several; strings are judged on the given
-    texts, not on what is left of them. A text that is null, empty or shorter than 200 bytes has none, and matches don't
-    cross documents. ``doc_id`` tells the documents apart: rows with a null one are passed over, and of rows that repeat
-    a doc_id all take part, but one is returned. Other columns are ignored.
+    ``n_removed`` counts bytes. Every copy of a passage goes, whether the copies lie in one document or in several; strings
+    are judged on the given texts, not on what is left of them. A text that is null, empty or shorter than 200 bytes has
+    none, and matches don't cross documents. Each row is a document of its own, also if it repeats a doc_id. To join the
+    result to ``docs``, pass them with the column ``row`` that ``storage.numbered`` adds; without it they are numbered
+    here. Rows with a null doc_id are passed over, and other columns are ignored.
     """
     limit_batches(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
-    runs = docs.mapInArrow(_runs, "doc_id long, seed long, body long, start int, strings int")
+    if "row" not in docs.columns:
+        docs = numbered(docs.select("doc_id", "text"))
+    docs = docs.select("row", F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
+    runs = docs.mapInArrow(_runs, "row long, seed long, body long, start int, strings int")
     # The sides of the joins are written first, so that Spark can split a seed with very many runs among tasks.
     common = stored(runs.groupBy("seed").count().where("count > 1").select("seed"))
     shared = stored(runs.join(common, "seed"))
 
-    place = F.struct("doc_id", "start")
+    place = F.struct("row", "start")
     bodies = stored(shared.groupBy("seed", "body").agg(F.count("*").alias("copies"), F.min(place).alias("first")))
     variants = stored(bodies.groupBy("seed").agg(F.count("*").alias("variants")))
     judged = stored(
@@ -249,21 +252,20 @@ def cut_documents(docs: DataFrame) -> DataFrame:
         .drop("body", "first")
     )
     open_run = F.when(F.col("open"), F.struct("seed", "variants", "start", "strings"))
-    touched = stored(docs.join(judged.groupBy("doc_id").agg(F.collect_list(open_run).alias("runs")), "doc_id"))
+    touched = stored(docs.join(judged.groupBy("row").agg(F.collect_list(open_run).alias("runs")), "row"))
 
-    schema = "seed long, variants long, doc_id long, start int, strings int, body_text binary"
+    schema = "seed long, variants long, row long, start int, strings int, body_text binary"
     compared = stored(touched.mapInPandas(_bodies, schema))
     alone = compared.where(F.col("variants") <= CROWDED).repartitionByRange("seed").sortWithinPartitions("seed")
     spans = (
         judged.where("copies > 1")
-        .select("doc_id", "start", "strings")
-        .union(alone.mapInPandas(_compare_sorted_runs, "doc_id long, start int, strings int"))
+        .select("row", "start", "strings")
+        .union(alone.mapInPandas(_compare_sorted_runs, "row long, start int, strings int"))
         .union(_repeated_in_crowds(compared.where(F.col("variants") > CROWDED)))
     )
-    by_document = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("spans"))
+    by_document = spans.groupBy("row").agg(F.collect_list(F.struct("start", "strings")).alias("spans"))
     return (
-        touched.select("doc_id", "text")
-        .dropDuplicates(["doc_id"])
-        .join(by_document, "doc_id")
-        .mapInPandas(_without_spans, "doc_id long, kept binary, n_removed long, n_spans long")
+        touched.select("row", "doc_id", "text")
+        .join(by_document, "row")
+        .mapInPandas(_without_spans, "row long, doc_id long, kept binary, n_removed long, n_spans long")
     )

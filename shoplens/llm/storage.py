@@ -34,6 +34,11 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df``, written with a column ``row`` that holds a different number for each row, in no particular order."""
+    return stored(df.withColumn("row", F.monotonically_increasing_id()))
+
+
 def limit_batches(spark: SparkSession) -> None:
     """Have this session hand Python functions at most 8 MB of rows at a time.
 

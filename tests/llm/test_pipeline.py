@@ -35,3 +35,31 @@ def test_stages(spark, tmp_path):
     nothing = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, nothing, str(tmp_path)).count() == 0
+
+
+def test_rows_that_repeat_a_doc_id(spark, tmp_path):
+    rng = random.Random(2)
+
+    def text(n: int) -> str:
+        return " ".join("".join(rng.choices("abcdefghijklmnoprstuvw", k=rng.randint(2, 8))) for _ in range(n))
+
+    passage, twice, edited = text(60), text(80), text(90)
+    long, short, other = text(150), text(60), text(70)
+    rows = [(0, twice), (0, twice), (1, f"{long} {passage}"), (1, f"{passage} {short}"), (2, f"{other} {passage}")]
+    rows += [(3, edited), (3, f"{edited} again"), (4, twice), (4, text(75))]
+    full = [(i, t, "en", "src0", len(t)) for i, t in rows]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame(full, schema).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.stored(stage(spark, docs, str(tmp_path)))
+    left = sorted((r.doc_id, r.text) for r in docs.collect())
+    assert [i for i, _ in left] == [0, 1, 1, 2, 3, 4]
+    texts = [t for _, t in left]
+    assert twice in texts and rows[-1][1] in texts and any(t.startswith(edited) for t in texts)
+    # A letter beside the passage goes with it where two documents happen to have the same one there.
+    assert all(any(own[5:-5] in t and len(t) < len(own) + 10 for t in texts) for own in (long, short, other))
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in packed) == [0, 1, 1, 2, 3, 4] and all(r.length > 50 for r in packed)
