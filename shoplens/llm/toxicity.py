@@ -30,12 +30,17 @@ LOOKALIKES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "*": "aeiou",
 }
 SEPARATORS = frozenset(" .-_*~'·")
-#: Log-probabilities of the channel: a letter written as a look-alike, a separator put in, a letter doubled, and another
-#: repetition of a doubled letter.
-SWAPPED, SEPARATED, DOUBLED, REPEATED = -2.0, -1.0, -4.0, -0.5
+#: Signs at the ends of words that are punctuation, and those that may be letters as well.
+PUNCTUATION = "\"'.,;:?)[]{}<>#%&"
+SIGNS = "".join(c for c in LOOKALIKES if not c.isalnum())
+ENDS = PUNCTUATION + SIGNS
+BORDERS = SEPARATORS.union(SIGNS)
+#: Log-probabilities of the channel: a letter written as a look-alike, a separator put in, a letter doubled, another
+#: repetition of a doubled letter, and a sign between words.
+SWAPPED, SEPARATED, DOUBLED, REPEATED, PUNCTUATED = -2.0, -1.0, -4.0, -0.5, -2.0
 #: Symbols of the character model: word border, a to z, and any other letter. Accents are dropped.
 SYMBOLS = 28
-TRIPLED = re.compile(r"(.)\1\1")
+RUNS = re.compile(r"(.)\1+")
 SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -72,8 +77,11 @@ def character_model(docs: DataFrame) -> np.ndarray:
     return np.log((counts + 5 * double) / (counts.sum(axis=2, keepdims=True) + 5))
 
 
-def restore(word: str, model: np.ndarray) -> str:
-    """The likeliest plain reading of a disguised word. What can't be read as a letter separates words."""
+def restore(word: str, model: np.ndarray, borders: bool = False) -> str:
+    """The likeliest plain reading of a disguised word. What can't be read as a letter separates words.
+
+    With ``borders``, separators and signs may do so as well, as in several disguised words side by side.
+    """
     # State: the last two symbols -> (log-probability, text so far as a linked list).
     states = {(0, 0): (0.0, None)}
     before, run = "", 0
@@ -84,19 +92,21 @@ def restore(word: str, model: np.ndarray) -> str:
             options.append(("", DOUBLED if run == 2 else REPEATED))
         if char in SEPARATORS:
             options.append(("", SEPARATED))
+        if borders and char in BORDERS:
+            options.append((" ", 0.0 if char in SEPARATORS else PUNCTUATED))
         options = options or [(" ", 0.0)]
         reached: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         for (a, b), (score, path) in states.items():
             for letter, cost in options:
                 if letter:
                     c = _symbol(letter)
-                    state, value, way = (b, c), score + cost + model[a, b, c], (letter, path)
+                    state, value, way = (b, c), score + cost + model.item(a, b, c), (letter, path)
                 else:
                     state, value, way = (a, b), score + cost, path
                 if state not in reached or reached[state][0] < value:
                     reached[state] = (value, way)
         states, before = reached, char
-    path = max(((score + model[a, b, 0], way) for (a, b), (score, way) in states.items()), key=lambda x: x[0])[1]
+    path = max(((score + model.item(a, b, 0), way) for (a, b), (score, way) in states.items()), key=lambda x: x[0])[1]
     letters = []
     while path:
         letter, path = path
@@ -105,12 +115,30 @@ def restore(word: str, model: np.ndarray) -> str:
 
 
 def _readings(word: str, model: np.ndarray) -> list[str]:
-    """The plain words in a lower-case token: itself if nothing is hidden, else also its restored form."""
-    plain = LETTERS.findall(word)
-    core = word.strip("\"'.,;:!?()[]{}<>|#%&*$")
-    if (core.isalpha() or len(core) < 3) and not TRIPLED.search(core):
-        return plain
-    return plain + restore(core, model).split()
+    """The plain words in a lower-case token, and its restored forms if something may be hidden.
+
+    A sign at an end may be a letter or punctuation, so the token is read with and without the signs at either end. The
+    first or last letter of a spaced word may be a word of its own, so it is also read without them.
+    """
+    found = LETTERS.findall(word)
+    core = word.strip(PUNCTUATION)
+    inner = core.strip(ENDS)
+    if not inner:
+        return found
+    forms = {core, core.lstrip(ENDS), core.rstrip(ENDS), inner}
+    if " " in core:
+        forms |= {core[2:], core[:-2]}
+    for form in forms:
+        runs = [len(run[0]) for run in RUNS.finditer(form)]
+        if runs:
+            found += LETTERS.findall(RUNS.sub(r"\1", form))
+        # A word whose only oddity is one doubled letter has no other readings than these.
+        if len(form) < 3 or (form.isalpha() and runs in ([], [2])):
+            continue
+        found += restore(form, model).split()
+        if not BORDERS.isdisjoint(form) and (not inner.isalpha() or len({c for c in form if not c.isalpha()}) > 1):
+            found += restore(form, model, borders=True).split()
+    return found
 
 
 def _features(word: str) -> list[str]:

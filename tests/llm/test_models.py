@@ -81,6 +81,20 @@ def test_language_model_counts_and_gain(corpus):
     assert language_model.score_documents(docs.limit(0), held_out).count() == 0
 
 
+def test_disguised_insults_score_as_toxic(spark):
+    """The words, insults included, are made up for the test."""
+    rng, rows = random.Random(7), []
+    for i in range(200):
+        insults = rng.choices(["snorkhead", "imblefrog"], k=3) if i % 2 else []
+        rows.append((i, " ".join([*prose(rng, 40), *insults])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.fit(docs, docs.selectExpr("doc_id", "int(doc_id % 2) as toxic"))
+    spellings = ["$norkhead", "!mblefrog", "($norkhead!)", "iimblefrog", "snorkheadd", "kalo a s n o r k h e a d", "i m b l e f r o g a"]
+    texts = spark.createDataFrame([(w, f"{w} {' '.join(prose(rng, 20))}") for w in [*spellings, "kalo"]], "word string, text string")
+    scored = {r.word: r.s for r in texts.select("word", toxicity.toxicity_score(F.col("text"), model).alias("s")).collect()}
+    assert scored.pop("kalo") < 0.5 and all(s >= 0.5 for s in scored.values()), scored
+
+
 def test_segmentations_are_distinct_and_follow_their_probabilities():
     vocab = subwords.vocabulary(subwords.model_file())
     words = subwords._words("the cat")
