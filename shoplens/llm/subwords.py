@@ -7,7 +7,8 @@ search without listing the rest. The sum of probabilities behind each node of th
 value behind a node can be drawn first and then handed down to one of its branches; the other branches draw theirs below
 it and wait in a queue.
 
-Pieces don't cross word borders, so the lattices of words are built once for each different word of a batch.
+Pieces don't go on from a word into the space after it, so lattices are built once for each different word of a batch,
+taken with the spaces before it.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import functools
 import heapq
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +28,9 @@ from pyspark.sql import functions as F
 from shoplens.llm.storage import limit_batches
 
 SPACE = "▁"
-#: Longest piece in use, and the length in characters at which longer words are cut.
-PIECE, WORD = 12, 24
+WORD = re.compile(" +[^ ]*")
+#: Words of more characters are split wherever no piece could join the parts.
+LONG = 40
 #: A SPACE sign that is part of the text; no piece contains it.
 LITERAL_SPACE_SIGN = 0x110000
 BATCH_CHARS = 700_000
@@ -49,7 +52,10 @@ class Vocabulary:
         rank = {i: r for r, i in enumerate(sorted(plain, key=model.get_score, reverse=True), 2)}
         total = sum(1 / r for r in rank.values())
         self.by_length = []
-        for length in range(1, PIECE + 1):
+        texts = [self.pieces[i].replace(SPACE, " ") for i in plain]
+        #: Neighbouring characters that some piece holds together.
+        self.joined = {p[k : k + 2] for p in texts for k in range(len(p) - 1)}
+        for length in range(1, max(map(len, texts)) + 1):
             ids = np.array([i for i in plain if len(self.pieces[i]) == length], dtype=np.int64)
             hashes = np.zeros(len(ids), dtype=np.uint64)
             for k in range(length):
@@ -87,13 +93,12 @@ class Lattice:
         n = len(chars)
         left = np.repeat(self.start + sizes - 1, sizes) - np.arange(n)  # characters up to the word's end
         self.end = left == 0
-        # A word begins with the sign of its space, if it has one; other such signs are text.
-        inner = chars == ord(SPACE)
-        inner[self.start] = False
-        chars[inner] = LITERAL_SPACE_SIGN
+        chars[chars == ord(SPACE)] = LITERAL_SPACE_SIGN
+        chars[chars == ord(" ")] = ord(SPACE)
 
-        chance = np.zeros((PIECE, n))
-        self.ids = np.zeros((n, PIECE), dtype=np.int32)
+        longest = len(vocab.by_length)
+        chance = np.zeros((n, longest))
+        self.ids = np.zeros((n, longest), dtype=np.int32)
         nodes, hashes = np.flatnonzero(~self.end), np.zeros(n - len(words), dtype=np.uint64)
         for length, (known, ids, scores) in enumerate(vocab.by_length, 1):
             longer = left[nodes] >= length
@@ -102,24 +107,29 @@ class Lattice:
             if len(known):
                 at = np.searchsorted(known, hashes).clip(max=len(known) - 1)
                 match = known[at] == hashes
-                chance[length - 1, nodes[match]] = scores[at[match]]
+                chance[nodes[match], length - 1] = scores[at[match]]
                 self.ids[nodes[match], length - 1] = ids[at[match]]
-        unknown = np.flatnonzero((chance[0] == 0) & ~self.end)
-        chance[0, unknown] = UNKNOWN
+        unknown = np.flatnonzero((chance[:, 0] == 0) & ~self.end)
+        chance[unknown, 0] = UNKNOWN
         self.ids[unknown, 0] = -1 - chars[unknown].astype(np.int64)
 
-        # The total probability behind each node, from the words' ends backwards.
-        behind = self.end.astype(float)
+        # The total probability behind each node, from the words' ends backwards. Only ratios of nearby nodes count, so
+        # before the numbers of a long word get too small, those still needed are scaled up.
+        behind = np.concatenate([self.end, np.zeros(longest)]).astype(float)
+        ahead = np.arange(longest)
         by_left = np.argsort(left, kind="stable")
         bounds = np.searchsorted(left[by_left], np.arange(left.max(initial=0) + 2))
         for distance in range(1, len(bounds) - 1):
             nodes = by_left[bounds[distance] : bounds[distance + 1]]
-            for length in range(1, min(PIECE, distance) + 1):
-                chance[length - 1, nodes] *= behind[nodes + length]
-            behind[nodes] = chance[:, nodes].sum(axis=0)
-        chance /= behind
-        self.chance = chance.T.astype(np.float32)
-        self.up_to = np.cumsum(chance, axis=0, out=chance).T.astype(np.float32)
+            ways = chance[nodes] * behind[nodes[:, None] + ahead + 1]
+            total = ways.sum(axis=1)
+            chance[nodes] = ways / total[:, None]
+            behind[nodes] = total
+            if distance >= longest and total.min() < 1e-100:
+                small = total < 1e-100
+                behind[nodes[small, None] + ahead] /= total[small, None]
+        self.chance = chance.astype(np.float32)
+        self.up_to = np.cumsum(chance, axis=1, out=chance).astype(np.float32)
         # Rounding must not leave a gap below 1, which would lead to a piece that isn't there.
         self.up_to[self.up_to > 1 - 1e-6] = 2.0
         self.up_to[self.end] = 2.0
@@ -167,7 +177,7 @@ def sample_segmentations(lattice: Lattice, words: np.ndarray, k: int, random: np
             word, node = step
             chances = lattice.chance[node].astype(float)
             chances[list(ruled_out)] = 0
-            choice = int(random.choice(PIECE, p=chances / chances.sum()))
+            choice = int(random.choice(len(chances), p=chances / chances.sum()))
             rest = chances.sum() - chances[choice]
             if rest > 1e-6:
                 mass = np.log(lattice.chance[path[:, 1], path[:, 2]], dtype=float).sum() + np.log(rest)
@@ -220,11 +230,14 @@ def _log_inclusion(x: float) -> float:
 
 
 def _words(text: str) -> list[str]:
-    """The text's words, each with the sign of the space before it, in parts of at most ``WORD`` characters."""
-    words = [SPACE + w for w in text.split(" ")]
-    if max(map(len, words)) > WORD:
-        words = [w[i : i + WORD] for w in words for i in range(0, len(w), WORD)]
-    return words
+    """The text's words, each with the spaces before it. The first one has a space more than the text."""
+    return WORD.findall(f" {text}")
+
+
+def _parts(word: str, joined: set[str]) -> list[str]:
+    """A word split between all characters that no piece holds together, which leaves its segmentations the same."""
+    cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in joined]
+    return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)], strict=True)]
 
 
 def sampled_encodings(docs: DataFrame, model_file: str, k: int = 2) -> DataFrame:
@@ -242,6 +255,9 @@ def sampled_encodings(docs: DataFrame, model_file: str, k: int = 2) -> DataFrame
             groups = (batch.text.str.len().cumsum() // BATCH_CHARS).to_numpy()
             for _, rows in batch.groupby(groups):
                 texts = [_words(text) for text in rows.text]
+                for i, words in enumerate(texts):
+                    if max(map(len, words)) > LONG:
+                        texts[i] = [p for w in words for p in (_parts(w, vocab.joined) if len(w) > LONG else [w])]
                 numbers: dict[str, int] = {}
                 coded = [np.array([numbers.setdefault(w, len(numbers)) for w in words]) for words in texts]
                 lattice, out = Lattice(list(numbers), vocab), []

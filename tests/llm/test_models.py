@@ -110,6 +110,28 @@ def test_segmentations_are_distinct_and_follow_their_probabilities():
     assert all(abs(n / 2000 - chance[k]) < 0.04 for k, n in first.items())
 
 
+@pytest.mark.parametrize(
+    "text", ["an international relationship", "a     b", "internationalrelationships/professional" * 3, "漢字" * 200 + "the" * 30]
+)
+def test_segmentations_use_all_pieces(spark, text):
+    vocab = subwords.vocabulary(subwords.model_file())
+    chance = {vocab.pieces[i]: p for _, ids, scores in vocab.by_length for i, p in zip(ids, scores, strict=True)}
+    assert max(map(len, chance)) == max(len(p) for p in vocab.pieces if not p.startswith("<"))
+    whole = "▁" + text.replace(" ", "▁")
+    behind = [0.0]  # log of the summed probability of all segmentations, from the text's end backwards
+    for i in reversed(range(len(whole))):
+        ways = [math.log(chance[whole[i:j]]) + behind[i - j] for j in range(i + 1, min(i + 16, len(whole)) + 1) if whole[i:j] in chance]
+        if whole[i] not in chance:
+            ways.append(math.log(subwords.UNKNOWN) + behind[-1])
+        behind.append(float(np.logaddexp.reduce(ways)))
+    docs = spark.createDataFrame([(5, text)], "doc_id long, text string")
+    for r in subwords.sampled_encodings(docs, subwords.model_file(), k=3).collect():
+        ids = np.frombuffer(r.ids, "<i4").tolist()
+        n_bytes = sum(i in vocab.byte_ids for i in ids)
+        known = sum(math.log(chance[vocab.pieces[i]]) for i in ids if i not in vocab.byte_ids)
+        assert r.log_prob == pytest.approx(known + n_bytes / 3 * math.log(subwords.UNKNOWN) - behind[-1], abs=1e-3)
+
+
 def test_subwords_decode_to_the_text(spark):
     texts = [None, "", " ", "two  spaces and a\nline", "Ünï▁code 😀 漢字", "x" * 300, " leading", "tab\tend "]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
