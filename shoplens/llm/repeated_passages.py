@@ -8,10 +8,11 @@ suffix for every byte of a corpus would multiply its size, so the work narrows d
    Equal strings have equal seeds, at the same distance from their start. Neighbouring strings mostly share a seed, so a
    text has a short list of runs of strings. A run whose seed occurs nowhere else has no repeated string.
 2. A run whose whole text occurs again consists of repeated strings only; one copy of it stands for all from then on.
-3. What remains are runs that differ somewhere near a common seed, at the edges of repeated passages. Their suffixes are
-   sorted: sampled splitters deal them out by their leading bytes, every task sorts its share by multikey quicksort, and
-   neighbours are compared. Seeds with very many different surroundings spread their suffixes over many tasks, which
-   then also compare the strings at their borders.
+3. What remains are runs that differ somewhere near a common seed, at the edges of repeated passages. They are dealt out by
+   seed, which keeps equal strings together, and every task sorts the suffixes of its seeds by multikey quicksort and
+   compares neighbours. Seeds with very many different surroundings have their suffixes dealt out by sampled splitters on
+   the leading bytes instead. Spark sorts those by leading bytes and a fingerprint of the whole string, and neighbours are
+   compared within tasks and across their borders.
 """
 
 from __future__ import annotations
