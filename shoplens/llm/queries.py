@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +11,16 @@ from shoplens.llm import (
     language_model,
     near_duplicates,
     packing,
+    periodic_runs,
     permutation_index,
     quality_classifier,
     quality_rules,
     repeated_passages,
     subwords,
+    token_counts,
     toxicity,
     web_archive,
+    whitening,
 )
 from shoplens.llm.storage import numbered, read_table
 
@@ -145,3 +150,51 @@ def sampled_subwords(spark: SparkSession, sf_dir: str) -> DataFrame:
         "noisy_log_prob",
         "log_inclusion",
     )
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """The periodic stretches of words of every document, the most repetitive one, and digests of all and of what is left."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    # The quotients of such small numbers are equal as doubles only if they are equal.
+    ranked = F.transform("runs", lambda r: F.struct(r["length"] / r["period"], -r["start"], -r["period"], r.alias("run")))
+    top = found.withColumn("top", F.array_max(ranked)["run"])
+    return top.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.start",
+        "top.length",
+        "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The size of every document in bytes and tokens, and whether it exceeds a context of 512 tokens."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    counted = token_counts.add_token_counts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, a row each."""
+    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors)
+    if model is None:
+        return spark.createDataFrame(
+            [], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        )
+    explained = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    parts = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return parts.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
