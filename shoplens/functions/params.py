@@ -52,3 +52,9 @@ def split_ids(col: Column) -> Column:
     """Comma-joined id list to ``array<bigint>`` without empty pieces or unreadable ids."""
     pieces = F.split(col, ",")
     return F.filter(F.transform(pieces, lambda p: p.try_cast("bigint")), lambda x: x.isNotNull())
+
+
+def whole_numbers(col: Column) -> Column:
+    """The different numbers of a comma-joined list, as ``array<bigint>``; pieces with other signs than digits are ignored."""
+    digits = F.filter(F.split(col, ","), lambda p: p.rlike("^[0-9]+$"))
+    return F.array_distinct(F.filter(F.transform(digits, lambda p: p.try_cast("bigint")), lambda x: x.isNotNull()))

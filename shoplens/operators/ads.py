@@ -8,6 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.times import parse_action_time
+from shoplens.operators.asof import newest_before
+
 CLICK_COLUMNS = [
     "kafka_partition",
     "kafka_offset",
@@ -150,6 +153,27 @@ def click_trend(clicks: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("click_count"))
 
 
+def purchases(actions: DataFrame) -> DataFrame:
+    """(action_id, user_id, purchase_time) of every action of a known user that pays for something; copies count once."""
+    paid = actions.where(F.col("user_id").isNotNull() & F.col("pay_product_ids").rlike("[^,]"))
+    made = paid.select("action_id", "user_id", parse_action_time("action_time").alias("purchase_time"))
+    return made.where(F.col("purchase_time").isNotNull()).distinct()
+
+
+def attribute_purchases(made: DataFrame, clicks: DataFrame, window_hours: int = 24) -> DataFrame:
+    """Credit each purchase to the ad that its buyer clicked last, at most ``window_hours`` before.
+
+    Both ends of that time count. Of clicks at the same time, the one with the higher partition and offset is the last.
+    A purchase without such a click has no ad.
+    """
+    last = clicks.select("user_id", "event_time", *MESSAGE_ID, "ad_id")
+    recent = F.unix_millis("purchase_time") - F.unix_millis("fact.event_time") <= window_hours * 3_600_000
+    credited = newest_before(made, last, "user_id", "purchase_time", "event_time", MESSAGE_ID, recent)
+    return credited.select(
+        "action_id", "user_id", "purchase_time", F.col("fact.ad_id").alias("ad_id"), F.col("fact.event_time").alias("click_time")
+    )
+
+
 def reach(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct users per (date, ad) with a HyperLogLog++ sketch (relative error ~rsd)."""
     return clicks.groupBy("date", "ad_id").agg(

@@ -79,3 +79,8 @@ def sort_with_lookup(ids: DataFrame, attrs: DataFrame, key: str, fields: Sequenc
     looked = ids.join(attrs.select(key, *fields), key, "left")
     w = Window.orderBy(F.col(key).asc_nulls_last())
     return looked.select(F.row_number().over(w).cast("int").alias(position), key, *fields)
+
+
+def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
+    """Every row of ``df`` with the columns of ``totals``, an aggregate of a single row."""
+    return df.withColumn("_one", F.lit(1)).join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one").drop("_one")

@@ -8,10 +8,9 @@ inverse document frequency use Spark ML's ``HashingTF`` and ``IDF``.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WHITESPACE = r"\s+"
@@ -138,59 +137,52 @@ def hashed_tf_idf(docs: DataFrame, num_features: int = 20, keep: tuple[str, ...]
     )
 
 
-def han_segmenter(words: frozenset, max_len: int):
-    """Build the per-batch segmenter of Han runs used inside the pandas UDF.
+def dictionary_pieces(runs: DataFrame, words: DataFrame) -> DataFrame:
+    """(run, tokens) for each distinct Han run: every dictionary word in it, overlaps included, and each character that no
+    such word covers.
 
-    Every dictionary word occurring as a substring is a token (overlaps included), and each
-    character covered by no such occurrence is a token alone. The function is built locally so
-    it is shipped to the executors by value, with the dictionary.
+    All pieces that are as long as some word are looked up by a join. Of the dictionary only the lengths of its words, a
+    few numbers, come to the driver.
     """
+    sizes = sorted({1} | {r.size for r in words.select(F.length("word").alias("size")).distinct().collect()})
+    # Each run becomes many rows, so the small table of runs is dealt out to all tasks by its ids.
+    tasks = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = runs.select("run").distinct().withColumn("id", F.monotonically_increasing_id()).repartition(tasks, "id")
+    # A run's text goes along with its first character only.
+    chars = numbered.select("id", "run", F.posexplode(F.split("run", "")).alias("at", "char"))
+    chars = chars.select("id", "at", "char", F.when(F.col("at") == 0, F.col("run")).alias("run"))
+    in_order = Window.partitionBy("id").orderBy("at")
+    ahead = chars.withColumn("ahead", F.collect_list("char").over(in_order.rowsBetween(0, sizes[-1] - 1)))
+    pieces = ahead.select("id", "at", "run", "ahead", F.explode(F.array(*map(F.lit, sizes))).alias("size"))
+    pieces = pieces.where(F.col("size") <= F.size("ahead")).select(
+        "id", "at", "run", "size", F.array_join(F.slice("ahead", F.lit(1), F.col("size")), "").alias("piece")
+    )
+    found = pieces.join(words.select(F.col("word").alias("piece"), F.lit(True).alias("known")), "piece", "left")
+    # A character is covered if a word that starts at or before it ends behind it.
+    end = F.max(F.when(F.col("known"), F.col("at") + F.col("size"))).over(in_order.rangeBetween(Window.unboundedPreceding, 0))
+    ends = found.where(F.col("known") | (F.col("size") == 1)).withColumn("end", end)
+    token = F.when(F.col("known") | F.col("end").isNull() | (F.col("end") <= F.col("at")), F.col("piece"))
+    return ends.groupBy("id").agg(F.max("run").alias("run"), F.collect_list(token).alias("tokens")).drop("id")
+
+
+def segment(texts: DataFrame, dictionary: DataFrame, col: str, keep: tuple[str, ...]) -> DataFrame:
+    """One row (``keep``..., token) for each token of each text that is not a stop word.
 
-    def one(run: str) -> list[str]:
-        out: list[str] = []
-        covered = [False] * len(run)
-        for i in range(len(run)):
-            for size in range(1, min(max_len, len(run) - i) + 1):
-                piece = run[i : i + size]
-                if piece in words:
-                    out.append(piece)
-                    for j in range(i, i + size):
-                        covered[j] = True
-        out.extend(ch for ch, hit in zip(run, covered) if not hit)
-        return out
-
-    def segment(runs: pd.Series) -> pd.Series:
-        return runs.map(one)
-
-    return segment
-
-
-def segment_corpus(corpus: DataFrame, dictionary: DataFrame, col: str = "sentence", max_words: int = 5_000_000) -> DataFrame:
-    """Segment every text and count tokens: occurrences and documents containing each token.
-
-    Texts are cut into Han runs and runs of other letters or digits. Han runs are segmented
-    against the dictionary (kinds ``main`` and ``ext``) by ``han_segmenter`` in an Arrow-batched
-    pandas UDF; other runs are lower-cased whole tokens. Tokens equal to a lower-cased stop word
-    (kind ``stop``) are removed. The dictionary is a bounded table: it is checked against
-    ``max_words`` before it is shipped to the executors.
+    Texts are cut into Han runs and runs of other letters or digits. Han runs are segmented by the dictionary (kinds
+    ``main`` and ``ext``), other runs are lower-cased whole tokens. Stop words (kind ``stop``) are compared in lower case.
     """
     entries = dictionary.select(F.trim(F.col("word")).alias("word"), "kind").where(F.col("word") != "")
-    words_df = entries.where(F.col("kind").isin("main", "ext")).select("word").distinct()
-    n_words = words_df.count()
-    if n_words > max_words:
-        raise ValueError(f"dictionary has {n_words} words, more than the {max_words} allowed")
-    words = frozenset(r.word for r in words_df.collect())
-    max_len = max((len(w) for w in words), default=1)
+    words = entries.where(F.col("kind").isin("main", "ext")).select("word").distinct()
     stops = entries.where(F.col("kind") == "stop").select(F.lower("word").alias("token")).distinct()
+    runs = texts.select(*keep, F.explode(F.regexp_extract_all(F.col(col), F.lit(SEGMENT_RUN), F.lit(1))).alias("run"))
+    pieces = dictionary_pieces(runs.where(F.col("run").rlike("^" + HAN_RUN + "$")), words)
+    tokens = F.coalesce(F.col("tokens"), F.array(F.lower("run")))
+    return runs.join(pieces, "run", "left").select(*keep, F.explode(tokens).alias("token")).join(stops, "token", "left_anti")
 
-    han_tokens = F.pandas_udf(han_segmenter(words, max_len), "array<string>")
 
+def segment_corpus(corpus: DataFrame, dictionary: DataFrame, col: str = "sentence") -> DataFrame:
+    """Segment every text and count tokens: occurrences and documents containing each token."""
     docs = documents(corpus, col).select(F.monotonically_increasing_id().alias("doc"), col)
-    runs = docs.select("doc", F.explode(F.regexp_extract_all(F.col(col), F.lit(SEGMENT_RUN), 1)).alias("run"))
-    is_han = F.col("run").rlike("^" + HAN_RUN + "$")
-    han = runs.where(is_han).select("doc", F.explode(han_tokens("run")).alias("token"))
-    other = runs.where(~is_han).select("doc", F.lower("run").alias("token"))
-    kept = han.unionByName(other).join(F.broadcast(stops), "token", "left_anti")
-    return kept.groupBy("token").agg(
+    return segment(docs, dictionary, col, ("doc",)).groupBy("token").agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_distinct("doc").alias("documents")
     )

@@ -91,6 +91,14 @@ def ad_click_trend(
     return _streamed(spark, base_dir, ("trend",), threshold, out_dir).trend.read()
 
 
+def ad_purchase_attribution(
+    spark: SparkSession, base_dir: str, threshold: int = DEFAULT_THRESHOLD, window_hours: int = 24
+) -> DataFrame:
+    """Each purchase with the accepted ad click that its buyer made last beforehand, at most ``window_hours`` earlier."""
+    purchases = ads.purchases(table(spark, base_dir, "user_visit_action"))
+    return ads.attribute_purchases(purchases, _accepted(spark, base_dir, threshold), window_hours)
+
+
 def ad_reach_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct users per (date, ad), within about 1% relative error."""
     return ads.reach(_clicks(spark, base_dir))

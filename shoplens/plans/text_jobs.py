@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import text
+from shoplens.operators import classify, text
 from shoplens.runtime import table, work_dir
 
 NOTE_COLUMNS = ["id", "name", "type", "introduce"]
@@ -58,3 +58,9 @@ def tf_idf(spark: SparkSession, base_dir: str) -> DataFrame:
 def corpus_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dictionary segmentation of the corpus with stop words removed: token counts."""
     return text.segment_corpus(table(spark, base_dir, "review_corpus"), table(spark, base_dir, "seg_dictionary"))
+
+
+def review_label_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each corpus document with the label that its words suggest, as learned from the whole corpus."""
+    docs = text.documents(table(spark, base_dir, "review_corpus")).select("label", "sentence")
+    return classify.predict_labels(docs)

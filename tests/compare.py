@@ -23,8 +23,8 @@ def _norm(v):
         return bool(v)
     if isinstance(v, (pd.Timestamp, datetime)):
         return pd.Timestamp(v).tz_localize(None).isoformat() if pd.Timestamp(v).tzinfo else pd.Timestamp(v).isoformat()
-    if isinstance(v, date):
-        return v.isoformat()
+    if isinstance(v, date):  # DuckDB hands dates over as their midnights
+        return pd.Timestamp(v).isoformat()
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if v is pd.NaT:
