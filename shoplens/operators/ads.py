@@ -51,9 +51,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     province, city, user id and ad id, the first, fourth and fifth integers. Adds the click
     columns and ``well_formed``.
     """
-    # The split is materialised as a column first so its regex runs once per message, not once per
-    # field that reads it.
-    split = messages.withColumn("_fields", _fields(F.col("msg_value")))
+    # Exploding an array of one element keeps the split a column of its own. Else a filter on the fields would be pushed
+    # below it and split the message again for each of its conditions.
+    split = messages.select("*", F.explode(F.array(_fields(F.col("msg_value")))).alias("_fields"))
     parts = F.col("_fields")
     typed = split.withColumns(
         {"_millis": _epoch_millis(F.get(parts, 0)), "_user": _integer(F.get(parts, 3)), "_ad": _integer(F.get(parts, 4))}
