@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.times import parse_action_time
 from shoplens.operators.asof import newest_before
+from shoplens.operators.relational import with_totals
 
 CLICK_COLUMNS = [
     "kafka_partition",
@@ -153,6 +154,16 @@ def click_trend(clicks: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("click_count"))
 
 
+def recent_trend(trend: DataFrame, horizon: int = 60) -> DataFrame:
+    """The rows of a click trend in its newest minute and the ``horizon`` - 1 minutes before it, across midnight if need be."""
+    if horizon < 1:
+        raise ValueError("the horizon must be at least a minute")
+    minute = F.to_timestamp(F.concat_ws(":", F.concat_ws(" ", "date", "hour"), "minute"), "yyyy-MM-dd HH:mm")
+    newest = trend.agg(F.max(minute).alias("_newest"))
+    recent = with_totals(trend, newest).where(minute > F.col("_newest") - F.make_interval(mins=F.lit(horizon)))
+    return recent.drop("_newest")
+
+
 def purchases(actions: DataFrame) -> DataFrame:
     """(action_id, user_id, purchase_time) of every action of a known user that pays for something; copies count once."""
     paid = actions.where(F.col("user_id").isNotNull() & F.col("pay_product_ids").rlike("[^,]"))

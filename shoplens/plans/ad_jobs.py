@@ -37,12 +37,14 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _streamed(spark: SparkSession, base_dir: str, wanted: tuple[str, ...], threshold: int, out_dir: str | None) -> AdTables:
+def _streamed(
+    spark: SparkSession, base_dir: str, wanted: tuple[str, ...], threshold: int, out_dir: str | None, horizon: int = 60
+) -> AdTables:
     """Run the ad stream over the topic, keeping the wanted tables. With the same ``out_dir`` it resumes."""
     use_utc(spark)
     root = (out_dir or work_dir(spark, "ad_stream")).rstrip("/")
     messages = read_message_files(spark, f"{base_dir.rstrip('/')}/ad_click_message.parquet")
-    _run(start_ad_stream(spark, messages, root, f"{root}/_checkpoint", threshold=threshold, wanted=wanted))
+    _run(start_ad_stream(spark, messages, root, f"{root}/_checkpoint", threshold=threshold, wanted=wanted, horizon=horizon))
     return AdTables(spark, root)
 
 
@@ -91,6 +93,13 @@ def ad_click_trend(
     return _streamed(spark, base_dir, ("trend",), threshold, out_dir).trend.read()
 
 
+def ad_trend_recent(
+    spark: SparkSession, base_dir: str, threshold: int = DEFAULT_THRESHOLD, horizon: int = 60, out_dir: str | None = None
+) -> DataFrame:
+    """Accepted clicks per ad and minute over the most recent ``horizon`` minutes of event time."""
+    return _streamed(spark, base_dir, ("recent",), threshold, out_dir, horizon).recent.read()
+
+
 def ad_purchase_attribution(
     spark: SparkSession, base_dir: str, threshold: int = DEFAULT_THRESHOLD, window_hours: int = 24
 ) -> DataFrame:
@@ -200,6 +209,7 @@ def ad_realtime_report(
         ("ad_stat", tables.stats, "click_count"),
         ("ad_province_top3", tables.top3, "click_count"),
         ("ad_click_trend", tables.trend, "click_count"),
+        ("ad_trend_recent", tables.recent, "click_count"),
     ]:
         clicks = F.sum(measure) if measure else F.count(F.lit(1))
         parts.append(

@@ -4,22 +4,23 @@ Source: the ad-click topic (Kafka, or its Parquet files offline) read with an ex
 steps in ``foreachBatch``:
 
 1. messages stored before are dropped: redelivered copies are identical, so they are looked up by partition and offset
-   among the stored messages of the same publish times, however old those are;
+   among the stored messages of the same publish days, however old those are;
 2. the rest are parsed; malformed ones go to ``quarantine``, clicks to ``clicks``;
 3. per (date, user, ad) counts are added to ``ad_user_click_count``;
-4. the listing time of every touched (date, user, ad) group is worked out anew from its stored clicks. New users enter
-   ``ad_blacklist``; a late click can move a listed user's time earlier, never later;
-5. for the dates of the batch, and those on which a newly listed or moved user clicked after the listing, ``accepted`` and
-   the reports made from it (``ad_stat``, ``ad_province_top3``, ``ad_click_trend``) are replaced.
+4. the listing time of every touched (date, user, ad) group whose count has reached the threshold is worked out anew from
+   its stored clicks. New users enter ``ad_blacklist``; a late click can move a listed user's time earlier, never later;
+5. for the dates of the batch, and those on which a newly listed or moved user clicked since the listing, ``accepted`` and
+   the reports made from it (``ad_stat``, ``ad_province_top3``, ``ad_click_trend``) are replaced;
+6. ``ad_trend_recent`` is replaced by the newest minutes of the trend.
 
 So every table is what the batch operators give for all messages so far, in whatever order they came. The tables are
-``VersionedTable``s: a batch reads the clicks up to itself and commits each table under its batch id, so a batch replayed
-after a failure or restart is applied exactly once.
+``VersionedTable``s split by date: a batch opens the dates that it touches and no others, however long the history is, and
+commits each table under its batch id, so a batch replayed after a failure or restart is applied exactly once.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,108 +36,87 @@ BLACKLIST = "user_id bigint, blacklisted_at timestamp"
 STATS = "date string, province string, city string, ad_id bigint, click_count bigint"
 TOP3 = "date string, province string, ad_id bigint, click_count bigint"
 TREND = "date string, hour string, minute string, ad_id bigint, click_count bigint"
-TREND_KEY = ["date", "hour", "minute", "ad_id"]
+SEEN = "kafka_partition int, kafka_offset bigint, published_on date"
 
 
-@dataclass
 class AdTables:
     """The job's stored tables under one folder."""
 
-    spark: SparkSession
-    root: str
+    def __init__(self, spark: SparkSession, root: str):
+        def table(name: str, schema: str, part_col: str | None = "date", layout: str = "partitions") -> VersionedTable:
+            return VersionedTable(spark, f"{root}/{name}", schema, part_col=part_col, layout=layout)
 
-    def _t(self, name: str, schema: str, part_col: str | None, layout: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{name}", schema, part_col=part_col, layout=layout)
-
-    @property
-    def quarantine(self) -> VersionedTable:
-        return self._t("quarantine", QUARANTINE, None, "append")
-
-    @property
-    def clicks(self) -> VersionedTable:
-        return self._t("clicks", AD_CLICK, None, "append")
-
-    @property
-    def user_counts(self) -> VersionedTable:
-        return self._t("ad_user_click_count", USER_COUNTS, "date", "partitions")
-
-    @property
-    def blacklist(self) -> VersionedTable:
-        return self._t("ad_blacklist", BLACKLIST, None, "partitions")
-
-    @property
-    def accepted(self) -> VersionedTable:
-        return self._t("accepted", AD_CLICK, "date", "partitions")
-
-    @property
-    def stats(self) -> VersionedTable:
-        return self._t("ad_stat", STATS, "date", "partitions")
-
-    @property
-    def top3(self) -> VersionedTable:
-        return self._t("ad_province_top3", TOP3, "date", "partitions")
-
-    @property
-    def trend(self) -> VersionedTable:
-        return self._t("ad_click_trend", TREND, "date", "partitions")
-
-
-def new_messages(tables: AdTables, batch: DataFrame, batch_id: int) -> DataFrame:
-    """The batch's messages, each once, without those that an earlier batch stored."""
-    batch = batch.distinct()
-    first, last = batch.agg(F.min("published_at"), F.max("published_at")).first()
-    if first is None:
-        return batch
-    stored = [
-        t.read(before=batch_id).where(F.col("published_at").between(first, last)).select(*ads.MESSAGE_ID)
-        for t in (tables.clicks, tables.quarantine)
-    ]
-    return batch.join(stored[0].union(stored[1]), ads.MESSAGE_ID, "left_anti")
+        self.seen = table("seen", SEEN, "published_on", "append")
+        self.quarantine = table("quarantine", QUARANTINE, None, "append")
+        self.clicks = table("clicks", AD_CLICK, layout="append")
+        self.user_counts = table("ad_user_click_count", USER_COUNTS)
+        self.blacklist = table("ad_blacklist", BLACKLIST, None)
+        self.accepted = table("accepted", AD_CLICK)
+        self.stats = table("ad_stat", STATS)
+        self.top3 = table("ad_province_top3", TOP3)
+        self.trend = table("ad_click_trend", TREND)
+        self.recent = table("ad_trend_recent", TREND, None)
 
 
 def ingest(tables: AdTables, batch: DataFrame, batch_id: int) -> None:
     """Store the batch's new clicks and malformed messages."""
-    parsed = ads.parse_messages(new_messages(tables, batch, batch_id)).persist()
+    batch = batch.distinct().withColumn("published_on", F.to_date("published_at")).persist()
+    days = [str(r.published_on) for r in batch.select("published_on").distinct().collect()]
+    stored = tables.seen.read(before=batch_id, parts=days).select(*ads.MESSAGE_ID)
+    parsed = ads.parse_messages(batch.join(stored, ads.MESSAGE_ID, "left_anti")).persist()
     try:
         # Clicks are committed last: once they are stored, the batch is complete.
+        tables.seen.commit(batch_id, parsed)
         tables.quarantine.commit(batch_id, ads.quarantine_of(parsed))
         tables.clicks.commit(batch_id, ads.clicks_of(parsed))
     finally:
         parsed.unpersist()
+        batch.unpersist()
 
 
 def update_counts(tables: AdTables, batch_id: int) -> None:
     """Add the batch's clicks per (date, user, ad) to the stored counts."""
-    if batch_id in tables.user_counts.committed():
-        return
     delta = ads.user_click_counts(tables.clicks.read_batch(batch_id))
-    before = tables.user_counts.read(before=batch_id).join(delta.select("date").distinct(), "date", "left_semi")
+    before = tables.user_counts.read(before=batch_id, parts=tables.clicks.batch_parts(batch_id))
     tables.user_counts.commit(batch_id, merge.upsert_add(before, delta, ads.USER_AD_KEY, "click_count"))
 
 
 def update_blacklist(tables: AdTables, batch_id: int, threshold: int) -> None:
     """List users whose groups reach the threshold, and move listing times earlier where late clicks ask for it."""
-    if batch_id in tables.blacklist.committed():
-        return
+    dates = tables.clicks.batch_parts(batch_id)
     touched = tables.clicks.read_batch(batch_id).select(*ads.USER_AD_KEY).distinct()
-    groups = tables.clicks.read(before=batch_id + 1).join(touched, ads.USER_AD_KEY, "left_semi")
-    listed = tables.blacklist.read(before=batch_id).unionByName(ads.blacklist(groups, threshold))
+    reached = tables.user_counts.read(before=batch_id + 1, parts=dates).where(F.col("click_count") >= threshold)
+    reached = reached.join(touched, ads.USER_AD_KEY, "left_semi")
+    clicks = tables.clicks.read(before=batch_id + 1, parts=dates).join(reached, ads.USER_AD_KEY, "left_semi")
+    listed = tables.blacklist.read(before=batch_id).unionByName(ads.blacklist(clicks, threshold))
     tables.blacklist.commit(batch_id, listed.groupBy("user_id").agg(F.min("blacklisted_at").alias("blacklisted_at")))
 
 
+def affected_dates(tables: AdTables, batch_id: int) -> list[str]:
+    """The dates whose accepted clicks a batch changes: its own, and those on which users clicked whom it listed."""
+    own = set(tables.clicks.batch_parts(batch_id))
+    listed = tables.blacklist.read(before=batch_id + 1)
+    changed = listed.join(tables.blacklist.read(before=batch_id), ["user_id", "blacklisted_at"], "left_anti")
+    changed = changed.select("user_id", F.date_format("blacklisted_at", "yyyy-MM-dd").alias("since"))
+    first = changed.agg(F.min("since").alias("since")).first().since
+    later = [d for d in tables.user_counts.parts(batch_id + 1) if first is not None and d >= first and d not in own]
+    if later:
+        counts = tables.user_counts.read(before=batch_id + 1, parts=later).join(changed, "user_id").where("date >= since")
+        own.update(r.date for r in counts.select("date").distinct().collect())
+    return sorted(own)
+
+
 def update_accepted(tables: AdTables, batch_id: int) -> list[str]:
     """Replace the accepted clicks of all dates that the batch affects; returns these dates."""
-    clicks, listed = tables.clicks.read(before=batch_id + 1), tables.blacklist.read(before=batch_id + 1)
-    changed = listed.join(tables.blacklist.read(before=batch_id), ["user_id", "blacklisted_at"], "left_anti")
-    dropped = clicks.join(changed, "user_id").where("event_time > blacklisted_at").select("date")
-    dates = [r.date for r in tables.clicks.read_batch(batch_id).select("date").union(dropped).distinct().collect()]
-    tables.accepted.commit(batch_id, ads.accepted_clicks(clicks.where(F.col("date").isin(dates)), listed), dates)
+    dates = affected_dates(tables, batch_id)
+    clicks, listed = tables.clicks.read(before=batch_id + 1, parts=dates), tables.blacklist.read(before=batch_id + 1)
+    tables.accepted.commit(batch_id, ads.accepted_clicks(clicks, listed), dates)
     return dates
 
 
-def update_reports(tables: AdTables, batch_id: int, dates: list[str], reports: tuple[str, ...]) -> None:
+def update_reports(tables: AdTables, batch_id: int, dates: list[str], reports: set[str]) -> None:
     """Replace the given reports for the given dates."""
-    accepted = tables.accepted.read(before=batch_id + 1).where(F.col("date").isin(dates))
+    accepted = tables.accepted.read(before=batch_id + 1, parts=dates)
     if "stats" in reports:
         tables.stats.commit(batch_id, ads.ad_stats(accepted), dates)
     if "top3" in reports:
@@ -145,31 +125,45 @@ def update_reports(tables: AdTables, batch_id: int, dates: list[str], reports: t
         tables.trend.commit(batch_id, ads.click_trend(accepted), dates)
 
 
+def update_recent(tables: AdTables, batch_id: int, horizon: int) -> None:
+    """Replace the recent trend by the last ``horizon`` minutes up to the newest accepted click."""
+    dates = tables.trend.parts(batch_id + 1)
+    if dates:
+        # The newest date has the newest minute; the span reaches back from there, at most from its midnight.
+        start = datetime.strptime(dates[-1], "%Y-%m-%d") - timedelta(minutes=horizon - 1)
+        dates = [d for d in dates if d >= f"{start:%Y-%m-%d}"]
+    trend = tables.trend.read(before=batch_id + 1, parts=dates)
+    tables.recent.commit(batch_id, ads.recent_trend(trend, horizon))
+
+
 #: What each table is made from, besides the clicks.
 NEEDS = {
     "clicks": (),
     "user_counts": ("user_counts",),
-    "blacklist": ("blacklist",),
-    "accepted": ("blacklist", "accepted"),
-    "stats": ("blacklist", "accepted", "stats"),
-    "top3": ("blacklist", "accepted", "top3"),
-    "trend": ("blacklist", "accepted", "trend"),
+    "blacklist": ("user_counts", "blacklist"),
+    "accepted": ("user_counts", "blacklist", "accepted"),
+    "stats": ("user_counts", "blacklist", "accepted", "stats"),
+    "top3": ("user_counts", "blacklist", "accepted", "top3"),
+    "trend": ("user_counts", "blacklist", "accepted", "trend"),
+    "recent": ("user_counts", "blacklist", "accepted", "trend", "recent"),
 }
 
 
 def process_batch(
-    tables: AdTables, batch: DataFrame, batch_id: int, threshold: int, wanted: tuple[str, ...] = tuple(NEEDS)
+    tables: AdTables, batch: DataFrame, batch_id: int, threshold: int, wanted: tuple[str, ...] = tuple(NEEDS), horizon: int = 60
 ) -> None:
     """Apply one micro-batch to the wanted tables and those they are made from, each at most once per batch id."""
     steps = {step for name in wanted for step in NEEDS[name]}
     if batch_id not in tables.clicks.committed():
         ingest(tables, batch, batch_id)
-    if "user_counts" in steps:
+    if "user_counts" in steps and batch_id not in tables.user_counts.committed():
         update_counts(tables, batch_id)
-    if "blacklist" in steps:
+    if "blacklist" in steps and batch_id not in tables.blacklist.committed():
         update_blacklist(tables, batch_id, threshold)
     if "accepted" in steps:
-        update_reports(tables, batch_id, update_accepted(tables, batch_id), tuple(steps))
+        update_reports(tables, batch_id, update_accepted(tables, batch_id), steps)
+    if "recent" in steps and batch_id not in tables.recent.committed():
+        update_recent(tables, batch_id, horizon)
 
 
 def start_ad_stream(
@@ -180,17 +174,18 @@ def start_ad_stream(
     threshold: int = 100,
     processing_time: str | None = None,
     wanted: tuple[str, ...] = tuple(NEEDS),
+    horizon: int = 60,
 ) -> StreamingQuery:
     """Start the job on a streaming DataFrame of topic messages.
 
     With ``processing_time`` (e.g. ``"2 seconds"``) it runs continuously in micro-batches;
     without, it processes what is available and stops. Restarting with the same
     ``checkpoint_dir`` resumes after the last committed batch. ``wanted`` names the tables to keep
-    (keys of ``NEEDS``), by default all.
+    (keys of ``NEEDS``), by default all, and ``horizon`` the minutes that the recent trend spans.
     """
     tables = AdTables(spark, out_dir.rstrip("/"))
     writer = (
-        messages.writeStream.foreachBatch(lambda df, batch_id: process_batch(tables, df, batch_id, threshold, wanted))
+        messages.writeStream.foreachBatch(lambda df, batch_id: process_batch(tables, df, batch_id, threshold, wanted, horizon))
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
     )

@@ -180,3 +180,38 @@ def test_emptied_partition_and_split_partition(spark, tmp_path):
     store.commit(0, spark.createDataFrame([("d1", 1), ("d2", 2)], "date string, n long"))
     store.commit(1, spark.createDataFrame([("d1", 3)], "date string, n long"), ["d1", "d2"])
     assert [tuple(r) for r in store.read().collect()] == [("d1", 3)]
+
+
+def test_recent_trend_spans_midnight_and_takes_late_clicks(spark, tmp_path):
+    midnight = datetime(2026, 3, 2)
+    minutes = [-31, -30, -29, -29, -1, 0, 0]
+    rows = [(0, i, click(i, 3, midnight + timedelta(minutes=m, seconds=5)), i) for i, m in enumerate(minutes)]
+    source = str(tmp_path / "topic")
+    for batch in ([*rows[:2], rows[-1]], rows[2:6]):  # the newest minute comes first, the rest is late
+        messages(spark, batch).write.mode("append").parquet(source)
+        query = start_ad_stream(
+            spark, read_message_files(spark, source), str(tmp_path / "out"), str(tmp_path / "ckpt"), wanted=("recent",), horizon=30
+        )
+        query.awaitTermination()
+        assert query.exception() is None
+    stored = {tuple(r) for r in AdTables(spark, str(tmp_path / "out")).recent.read().collect()}
+    assert stored == {("2026-03-01", "23", "31", 3, 2), ("2026-03-01", "23", "59", 3, 1), ("2026-03-02", "00", "00", 3, 2)}
+    assert ads.recent_trend(ads.click_trend(ads.ingest_clicks(messages(spark, [])))).count() == 0
+
+
+def test_a_batch_opens_only_the_dates_that_it_touches(spark, tmp_path, monkeypatch):
+    source, opened = str(tmp_path / "topic"), set()
+    read = VersionedTable._read
+
+    def noted(table, versions):
+        opened.update(part for _, part in versions)
+        return read(table, versions)
+
+    for day in range(4):
+        batch = [(0, 10 * day + i, click(7, 3, T0 + timedelta(days=day, seconds=i)), 86_400 * day) for i in range(3)]
+        messages(spark, batch).write.mode("append").parquet(source)
+        if day == 3:
+            monkeypatch.setattr(VersionedTable, "_read", noted)
+        start_ad_stream(spark, read_message_files(spark, source), str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
+    # The recent trend may reach back into the day before; tables that aren't split by date are small.
+    assert opened == {"2026-03-03", "2026-03-04", "__all__"}
