@@ -23,8 +23,12 @@ _PARAM_SCHEMA = ", ".join(f"`{k}` array<string>" for k in TASK_PARAM_KEYS)
 
 
 def is_json_object(col: Column) -> Column:
-    """True when the text is a well-formed JSON object."""
-    return F.coalesce(F.json_object_keys(col).isNotNull(), F.lit(False))
+    """True when the whole text is a well-formed JSON object.
+
+    JSON functions stop reading where an object ends, whatever follows. So the text also has to be one element of a list.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), col, F.lit(",0]"))) == 2
+    return F.coalesce(F.json_object_keys(col).isNotNull() & alone, F.lit(False))
 
 
 def extract_task_params(df: DataFrame, col: str = "task_param") -> DataFrame:
@@ -45,7 +49,7 @@ def extract_task_params(df: DataFrame, col: str = "task_param") -> DataFrame:
 def product_status(col: Column) -> Column:
     """``product_status`` of a JSON extension text as int 0 or 1; null for anything else."""
     raw = F.get_json_object(col, "$.product_status")
-    return F.when(raw.isin("0", "1"), raw.cast("int"))
+    return F.when(raw.isin("0", "1") & is_json_object(col), raw.cast("int"))
 
 
 def split_ids(col: Column) -> Column:

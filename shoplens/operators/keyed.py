@@ -12,14 +12,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.runtime import ensure_checkpoint_dir
 
 
-# Decimal type for exact sums of logged values.
-EXACT = "decimal(38,12)"
+#: Logged values are added up as decimals, so that a sum doesn't depend on its order. No decimal type holds both 1e-13 and
+#: 1e27, so each value goes into the sum of its magnitude: (from, below, type). Beyond the last one, doubles are added.
+MAGNITUDES = [(0.0, 1.0, "decimal(38,26)"), (1.0, 1e15, "decimal(38,14)"), (1e15, 1e30, "decimal(38,0)"), (1e30, None, "double")]
+
+
+def _by_magnitude(value: Column) -> list[Column]:
+    """``value`` as one column for each magnitude, all but its own 0; a null value is 0 in all."""
+    size, parts = F.abs(value), []
+    for low, high, kind in MAGNITUDES:
+        inside = (size >= low) if high is None else (size >= low) & (size < high)
+        parts.append(F.when(inside, value).otherwise(0.0).cast(kind))
+    return parts
+
+
+def _whole(parts: Sequence[Column]) -> Column:
+    """The double that the sums of all magnitudes make, where a missing sum is 0."""
+    total = F.lit(0.0)
+    for part in reversed(parts):
+        total = total + F.coalesce(part.cast("double"), F.lit(0.0))
+    return total
 
 
 def _prefixed(changes: DataFrame, prefix: str, ops: Sequence[str]) -> DataFrame:
@@ -37,20 +55,21 @@ def running_totals(
     row per range and key) are added as an offset. A hot key is therefore spread over many tasks
     instead of being sorted in one.
     """
-    measure = F.coalesce(F.col(value).cast(EXACT), F.lit(0).cast(EXACT)) if value is not None else F.lit(1).cast(EXACT)
+    measures = [F.lit(1).cast("bigint")] if value is None else _by_magnitude(F.col(value))
+    names = [f"_m{i}" for i in range(len(measures))]
     partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = _materialised_ranges(df.repartitionByRange(partitions, key, *order))
     local_w = (
         Window.partitionBy("_range", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = ranged.withColumn("_local", F.sum(measure).over(local_w))
-    totals = ranged.groupBy("_range", key).agg(F.sum(measure).alias("_total"))
+    local = ranged.withColumns({n: F.sum(m).over(local_w) for n, m in zip(names, measures)})
+    totals = ranged.groupBy("_range", key).agg(*[F.sum(m).alias(n) for n, m in zip(names, measures)])
     before = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_range", key, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    offsets = totals.select("_range", key, *[F.coalesce(F.sum(n).over(before), F.lit(0)).alias(f"{n}_before") for n in names])
     joined = local.join(offsets, ["_range", key])
-    result = F.col("_local") + F.col("_offset")
-    result = result.cast("double") if value is not None else result.cast("bigint")
-    return joined.withColumn(out, result).drop("_range", "_local", "_offset")
+    sums = [F.col(n) + F.col(f"{n}_before") for n in names]
+    result = sums[0] if value is None else _whole(sums)
+    return joined.withColumn(out, result).drop("_range", *names, *[f"{n}_before" for n in names])
 
 
 def latest_state(changes: DataFrame) -> DataFrame:
@@ -249,7 +268,7 @@ def sorted_set_scores(changes: DataFrame) -> DataFrame:
     resets = rows.groupBy("key", "member").agg(
         F.max(F.when(is_reset, F.struct(F.col("seq"), F.col("op"), F.col("value")))).alias("_reset"),
     )
-    incr = rows.where(F.col("op") == "zincr").select("key", "member", "seq", F.col("value").cast(EXACT).alias("_v"))
+    incr = rows.where(F.col("op") == "zincr").select("key", "member", "seq", "value")
     reset_seq = resets.select(F.col("key").alias("_k"), F.col("member").alias("_m"), F.col("_reset.seq").alias("_reset_seq"))
     after = incr.join(reset_seq, _same_member(incr, "_k", "_m")).drop("_k", "_m")
     # Increments after the reset, summed as exact decimals so the score (and the rank order)
@@ -257,13 +276,14 @@ def sorted_set_scores(changes: DataFrame) -> DataFrame:
     added = (
         after.where(F.col("_reset_seq").isNull() | (F.col("seq") > F.col("_reset_seq")))
         .groupBy("key", "member")
-        .agg(F.sum("_v").alias("_added"))
+        .agg(F.struct(*[F.sum(part) for part in _by_magnitude(F.col("value"))]).alias("_added"))
     )
-    base = F.when(F.col("_reset.op") == "zadd", F.col("_reset.value").cast(EXACT)).otherwise(F.lit(0).cast(EXACT))
     present = (F.col("_reset.op") == "zadd") | F.col("_added").isNotNull()
     added = added.select(F.col("key").alias("_k"), F.col("member").alias("_m"), "_added")
     scored = resets.join(added, _same_member(resets, "_k", "_m"), "left").drop("_k", "_m").where(present)
-    return scored.select("key", "member", (base + F.coalesce(F.col("_added"), F.lit(0).cast(EXACT))).cast("double").alias("score"))
+    base = _by_magnitude(F.when(F.col("_reset.op") == "zadd", F.col("_reset.value")))
+    added = [F.coalesce(F.col(f"_added.col{i + 1}"), F.lit(0)) for i in range(len(base))]
+    return scored.select("key", "member", _whole([b + a for b, a in zip(base, added)]).alias("score"))
 
 
 def leaderboard(scores: DataFrame) -> DataFrame:

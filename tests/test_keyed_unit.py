@@ -140,3 +140,14 @@ def test_recent_items_every_slice_matches_python(spark):
         expected = [(p, newest[p]) for p in range(lo, hi + 1)]
         got = [(r.position, r.member) for r in keyed.recent_items(changes, start, stop).where("key = 'recent:k'").orderBy("position").collect()]
         assert got == expected, (start, stop)
+
+
+def test_sums_of_tiny_and_huge_values_are_exact(spark):
+    deltas = [1e-13, 1e-13, 1e27, 1.5, -1e27, 3e40]
+    counters = log(spark, [("views:a", "incr", None, d, i, None) for i, d in enumerate(deltas)])
+    balances = [r.balance for r in keyed.running_counters(counters).orderBy("seq").collect()]
+    assert balances == [1e-13, 2e-13, 1e27, 1e27, 1.5 + 2e-13, 3e40]
+    changes = [("rank:a", "zadd", "x", 1e27, 0, None)] + [("rank:a", "zincr", "x", d, i, None) for i, d in enumerate([0.1, 0.2, -1e27])]
+    changes += [("rank:a", "zincr", "y", 1e-13, 9, None)] * 2
+    scores = {r.member: r.score for r in keyed.sorted_set_scores(log(spark, changes)).collect()}
+    assert scores == {"x": 0.3, "y": 2e-13}

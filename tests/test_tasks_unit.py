@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from shoplens.functions.params import extract_task_params, product_status
 from shoplens.plans import session_jobs
 from shoplens.plans.tasks import TaskError, parse_task, read_task
 from shoplens.sources.reports import read_task_report, store_task_report
@@ -52,3 +55,11 @@ def test_an_empty_report_replaces_a_full_one(spark, tmp_path):
     second = store_task_report(spark, spark.createDataFrame([], schema), "t", 1, str(tmp_path))
     assert (first.count(), second.count()) == (1, 0)
     assert read_task_report(spark, schema, "t", 1, str(tmp_path)).count() == 0
+
+
+def test_text_around_an_object_makes_it_malformed(spark):
+    # Deliberately malformed parameters, made up for the test.
+    texts = ['{"product_status":1}', ' {"product_status": "0", "x": [1]} ', '{"product_status":1} x', '{"product_status":1}]', '{"product_status":1},{}', "[1]", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "task_param string")
+    assert [r[0] for r in rows.select(product_status(F.col("task_param"))).collect()] == [1, 0] + [None] * 6
+    assert [r.params_valid for r in extract_task_params(rows).collect()] == [True, True] + [False] * 6
