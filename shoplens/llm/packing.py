@@ -15,8 +15,9 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from shoplens.llm.storage import limit_batches, stored
 
@@ -39,23 +41,46 @@ def _encoding(rank_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+#: White space so long that tiktoken's way of splitting runs out of stack somewhere beyond it.
+LONG_GAP = re.compile(r"\s{10000}")
+
+
+def _encoder(rank_file: str) -> Callable[[str], list[int]]:
+    """The token ids of a text as the tokenizers library gives them.
+
+    tiktoken makes the same ids several times faster, but knows no special tokens and fails on very long white space.
+    Texts that have any of these go to the tokenizers library itself.
+    """
+    encoding = _encoding(rank_file)
+    tokenizer = Tokenizer.from_file(os.path.splitext(rank_file)[0] + ".json")
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+    def encode(text: str) -> list[int]:
+        if any(token in text for token in special) or LONG_GAP.search(text):
+            return tokenizer.encode(text, add_special_tokens=False).ids
+        return encoding.encode_ordinary(text)
+
+    return encode
+
+
 def token_pieces(docs: DataFrame, rank_file: str, capacity: int = 2048, end_token: int = 0) -> DataFrame:
     """The token ids of every document and an end token, in pieces of at most ``capacity`` ids.
 
     Returns (doc_id, piece int, start long, length int, tokens binary): ``tokens`` holds the ids as little-endian unsigned
     32-bit numbers. Longer documents are cut into full pieces after a first one that may be shorter. A null text is an
     empty one, which has just the end token; repeated rows give repeated pieces. ``rank_file`` is a tiktoken rank file
-    that every executor can open. Strings that look like special tokens are ordinary text.
+    that every executor can open, with the same vocabulary for the tokenizers library beside it in a .json file. Special
+    tokens that a text spells out are read as such.
     """
 
     limit_batches(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(rank_file)
+        encode = _encoder(rank_file)
         for batch in batches:
             ids, out = batch.column("doc_id").to_pylist(), defaultdict(list)
             for doc_id, text in zip(ids, batch.column("text"), strict=True):
-                tokens = np.array([*encoding.encode_ordinary(text.as_py() or ""), end_token], dtype="<u4")
+                tokens = np.array([*encode(text.as_py() or ""), end_token], dtype="<u4")
                 start = 0
                 while start < len(tokens):
                     length = min(capacity, (len(tokens) - start - 1) % capacity + 1)

@@ -133,7 +133,9 @@ def write_archive(pages: DataFrame) -> Archive:
     pages = pages.select(F.col("page_id").cast("long"), "url", html.alias("html"), F.sha2(html, 256).alias("digest"))
     pages = pages.where("page_id is not null")
     same = pages.where(F.octet_length("html") >= REVISIT_BYTES).groupBy("digest")
-    first = stored(same.agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    # As text, since pandas turns whole numbers beside nulls into floats, which can't hold all of them.
+    first = same.agg(F.min("page_id").cast("string").alias("first"), F.count("*").alias("n"))
+    first = stored(first.where("n > 1").drop("n"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         name, file, offset = None, None, 0
@@ -144,7 +146,7 @@ def write_archive(pages: DataFrame) -> Archive:
                     if file is not None:
                         file.close()
                     (name, file), offset = _open_new(folder, "archive"), 0
-                refers_to = None if pd.isna(page.first) or page.first == page.page_id else int(page.first)
+                refers_to = None if pd.isna(page.first) or int(page.first) == page.page_id else int(page.first)
                 data = record(page.page_id, page.url, page.html.encode(), page.digest, refers_to, date)
                 file.write(data)
                 captures.append((url_key(page.url), page.page_id, name, offset, len(data)))
@@ -216,7 +218,8 @@ def read_archive(spark: SparkSession, archive: Archive) -> DataFrame:
                 for name, captures in batch.iloc[at : at + 1000].groupby("file", sort=False):
                     with _reader(folder, name) as file:
                         records += [parse_record(file.read_at(c.length, c.offset)) for c in captures.itertuples()]
-                yield pd.DataFrame(records).astype({"refers_to": "Int64"})
+                refers_to = pd.array([r.pop("refers_to") for r in records], dtype="Int64")
+                yield pd.DataFrame(records).assign(refers_to=refers_to)
 
     captures = archive.directory.mapInPandas(
         list_captures, "key string, page_id long, file string, offset long, length long"

@@ -170,3 +170,13 @@ def test_digest_of_kept_text_is_reproducible(docs):
         for d in (docs, docs.repartition(5))
     ]
     assert digests[0] == digests[1]
+
+
+def test_odd_texts_have_the_tokenizers_ids(spark):
+    texts = ["a <|endoftext|>b", " " * 1_000_000 + "x", "\n" * 9_999 + " y", "x" * 300_000, "!" * 300_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = packing.token_pieces(docs, packing.rank_file(), capacity=2_000_000).collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for p in pieces:
+        assert np.frombuffer(p.tokens, "<u4").tolist() == [*tokenizer.encode(texts[p.doc_id], add_special_tokens=False).ids, 0]
+    assert len(pieces) == len(texts)

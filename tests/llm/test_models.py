@@ -177,3 +177,14 @@ def test_nearest_vectors_with_copies_and_unusable_rows(spark):
         hits += len(set(best) & set(own.vec_id))
     assert hits >= 0.9 * 200 and set(found.query_id) == set(range(0, 400, 20))
     assert permutation_index.build_index(table.where("vec_id > 899 and vec_id < 904"), copies=11) is None
+
+
+def test_archive_keeps_payloads_of_very_large_ids(spark):
+    low = 2**53
+    same = "<p>same page</p>" * 20
+    rows = [(low + 1, "a.org/1", same), (low + 3, "a.org/2", same), (low + 5, "a.org/3", "alone " * 30), (low + 7, "a.org/4", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    records = {r.page_id: r for r in web_archive.read_archive(spark, web_archive.write_archive(pages)).collect()}
+    assert {i: r.refers_to for i, r in records.items()} == {low + 1: None, low + 3: low + 1, low + 5: None, low + 7: None}
+    payloads = {i: r.payload and bytes(r.payload).decode() for i, r in records.items()}
+    assert payloads[low + 1] == same and payloads[low + 3] is None and payloads[low + 5] == "alone " * 30
