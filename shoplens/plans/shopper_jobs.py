@@ -35,3 +35,13 @@ def search_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many of the users first seen on each day come back on each later day."""
     return behaviour.user_retention(table(spark, base_dir, "user_visit_action"))
+
+
+def customer_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How recently, how often and how much every buyer bought, scored from 1 to 5."""
+    return behaviour.customer_value(table(spark, base_dir, "user_visit_action"))
+
+
+def unpaid_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The products that each user ordered but didn't pay for afterwards."""
+    return behaviour.unpaid_orders(table(spark, base_dir, "user_visit_action"), table(spark, base_dir, "product_info"))

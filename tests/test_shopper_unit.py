@@ -171,3 +171,24 @@ def test_nothing_seen_or_typed(spark):
     assert recommend.recommend(recommend.interactions(log)).count() == 0
     assert baskets.frequent_pairs(baskets.baskets(log)).count() == 0
     assert behaviour.search_conversion(log).count() == behaviour.user_retention(log).count() == 0
+
+
+def test_buyers_are_scored_against_each_other(spark):
+    days = [("a", 0, {"user_id": u, "pay_product_ids": ids}) for u, ids in [(1, "1"), (1, "2,2"), (2, "1,2,3"), (3, "x"), (None, "1")]]
+    days += [("b", 15, {"user_id": 4, "pay_product_ids": "9"}), ("b", 15, {"user_id": 4, "pay_product_ids": "9", "action_id": 5})]
+    found = {r.user_id: tuple(r)[2:] for r in behaviour.customer_value(actions(spark, days)).collect()}
+    assert found == {1: (2, 2, 1, 4, 2), 2: (1, 3, 1, 1, 4), 4: (1, 1, 4, 1, 1)}
+
+
+def test_orders_stay_open_until_paid(spark):
+    rows = [
+        ("a", 0, {"order_product_ids": "1,2"}),
+        ("b", 5, {"pay_product_ids": "1"}),  # in another session
+        ("b", 5, {"order_product_ids": "1"}),  # the same second, but later by its id
+        ("b", 6, {"order_product_ids": "3", "pay_product_ids": "3"}),
+        ("c", 7, {"order_product_ids": "2,,x"}),
+        ("c", 8, {"order_product_ids": "2", "user_id": None}),
+    ]
+    products = spark.createDataFrame([(2, "Lamp")], "product_id long, product_name string")
+    found = {tuple(r) for r in behaviour.unpaid_orders(actions(spark, rows), products).collect()}
+    assert found == {(1, 1, None, 1, T0 + timedelta(minutes=5)), (1, 2, "Lamp", 2, T0 + timedelta(minutes=7))}
