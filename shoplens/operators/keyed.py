@@ -187,13 +187,14 @@ def _materialised_ranges(ranged: DataFrame) -> DataFrame:
     return ranged.withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
 
 
-def next_key_pairs(members: DataFrame, partitions: int = 64) -> DataFrame:
+def next_key_pairs(members: DataFrame, partitions: int | None = None) -> DataFrame:
     """Pairs each set key with the next one in key order: a default comparison list.
 
     The distinct keys are range-partitioned and sorted, so each task pairs the keys of its own
     range; the last key of a range is paired with the first key of the next non-empty range,
     found from one row per range. No task sees all keys.
     """
+    partitions = partitions or int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = _materialised_ranges(members.select("key").distinct().repartitionByRange(partitions, "key"))
     local = keys.withColumn("right_key", F.lead("key").over(Window.partitionBy("_range").orderBy("key")))
     firsts = keys.groupBy("_range").agg(F.min("key").alias("_first"))

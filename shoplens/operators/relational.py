@@ -74,9 +74,11 @@ def paginate(df: DataFrame, order: Sequence[Column | str], page: int = 1, size:
 def sort_with_lookup(ids: DataFrame, attrs: DataFrame, key: str, fields: Sequence[str], position: str = "position") -> DataFrame:
     """Sort a list of ids numerically and fetch fields of their records (null when unknown).
 
-    ``ids`` may repeat values; each element gives one row, numbered 1..n in ascending order.
+    ``ids`` may repeat values; each element gives one row, numbered 1..n in ascending order. It is a short list, so it is
+    sent to the records, which are not shuffled for it.
     """
-    looked = ids.join(attrs.select(key, *fields), key, "left")
+    wanted = attrs.select(key, *fields).join(F.broadcast(ids.select(key).distinct()), key, "left_semi")
+    looked = ids.join(wanted, key, "left")
     w = Window.orderBy(F.col(key).asc_nulls_last())
     return looked.select(F.row_number().over(w).cast("int").alias(position), key, *fields)
 
