@@ -1,125 +1,254 @@
 """A character n-gram language model with deleted interpolation, and a word-frequency baseline.
 
 Texts are taken as words in lower case (A to Z only), a space after each, and an end. The model gives each byte a
-probability after the five before it. For every context length from none to five there is a maximum-likelihood estimate,
+probability after the six before it. For every context length from none to six there is a maximum-likelihood estimate,
 and each is mixed with the mixture of the shorter ones. How far a context is trusted depends on how often it was seen:
 contexts fall into buckets by the logarithm of their frequency, and each bucket's weight is learned by expectation
-maximisation on documents that were left out of the counts.
+maximisation on documents that were left out of the counts. Afterwards these are counted as well.
 
-Neither the n-grams nor the words of a corpus fit one machine. The texts are therefore packed into chunks, every chunk asks
-for the entries that it holds, and is joined with the answers. Counting and answering are plain aggregations, so frequent
-entries cost no more than rare ones.
+Neither the n-grams nor the words of a corpus fit one machine, and as table rows they would take many times the space of
+the texts. Texts are packed into chunks, and a chunk's distinct n-grams and words are dealt out to shards, as one compressed
+list for each shard. A shard adds up the counts of its lists and answers each with a list of the same length. An n-gram's
+shard follows from the three bytes before its last, so all longer contexts are complete there; the counts of shorter
+contexts are one small table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.storage import limit_batches, stored
 
-#: Bytes in the longest n-gram.
-ORDER = 7
-#: Bytes of text in a chunk; a longer document is a chunk of its own.
+#: Bytes in the longest context.
+CONTEXT = 6
+#: Context bytes that choose an n-gram's shard.
+SHARD_CONTEXT = 3
+#: Shards of the n-grams; the words have as many, numbered after them.
+SHARDS = 256
+#: Bytes of text in a chunk. Longer documents are cut between words.
 CHUNK_BYTES = 6_000_000
+#: Chunks whose lists a shard takes in at once.
+BLOCK_CHUNKS = 4096
+#: Blocks whose sums are added up at once.
+FAN_IN = 64
 BUCKETS = 40
 EM_STEPS = 8
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 HELD_OUT, COUNTED, DELETED = 0, 1, 2
 
 
+def _squeeze(numbers: np.ndarray) -> bytes:
+    """Numbers as compressed bytes: all first bytes, then all second bytes, and so on."""
+    planes = numbers.view(np.uint8).reshape(len(numbers), -1).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def _expand(data: bytes, dtype: str = "i8") -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel()
+
+
+def _squeeze_sorted(keys: np.ndarray) -> bytes:
+    return _squeeze(np.diff(keys, prepend=0))
+
+
+def _expand_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(_expand(data))
+
+
+def _pieces(text: str) -> Iterator[bytes]:
+    """The normal form of a text, in pieces of at most CHUNK_BYTES if its words allow, each after the CONTEXT bytes before it."""
+    words = text.encode().translate(LOWER).split()  # bytes are split at ASCII white space only
+    form = b"\n" * CONTEXT + b"".join(w + b" " for w in words) + b"\n"
+    start = CONTEXT
+    while len(form) - start > CHUNK_BYTES:
+        end = form.rfind(b" ", start, start + CHUNK_BYTES) + 1 or form.find(b" ", start + CHUNK_BYTES) + 1
+        if not end:
+            break
+        yield form[start - CONTEXT : end]
+        start = end
+    yield form[start - CONTEXT :]
+
+
 def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows (chunk, doc_ids, parts, sizes, text): normal forms of many documents end to end, each after ORDER - 1 ends."""
-    task, n, held, size = TaskContext.get().partitionId(), 0, [], 0
+    """Rows (chunk, rows, doc_ids, parts, sizes, text): the pieces of many documents end to end. ``rows`` numbers the documents."""
+    first = TaskContext.get().partitionId() << 32
+    row, chunk, held, size = first, first, [], 0
 
     def packed() -> pd.DataFrame:
-        ids, parts, texts = zip(*held, strict=True)
-        row = {
-            "chunk": (task << 32) + n,
+        rows, ids, parts, texts = zip(*held, strict=True)
+        fields = {
+            "chunk": chunk,
+            "rows": np.array(rows, "i8").tobytes(),
             "doc_ids": np.array(ids, "i8").tobytes(),
             "parts": np.array(parts, "i1").tobytes(),
             "sizes": np.array([len(t) for t in texts], "i8").tobytes(),
             "text": b"".join(texts),
         }
-        return pd.DataFrame([row])
+        return pd.DataFrame([fields])
 
     for batch in batches:
         for doc_id, text, part in zip(batch.doc_id, batch.text, batch.part, strict=True):
-            words = text.encode().translate(LOWER).split()  # bytes are split at ASCII white space only
-            held.append((doc_id, part, b"\n" * (ORDER - 1) + b"".join(w + b" " for w in words) + b"\n"))
-            size += len(held[-1][2])
-            if size > CHUNK_BYTES:
-                yield packed()
-                n, held, size = n + 1, [], 0
+            for piece in _pieces(text):
+                if held and size + len(piece) > CHUNK_BYTES:
+                    yield packed()
+                    chunk, held, size = chunk + 1, [], 0
+                held.append((row, doc_id, part, piece))
+                size += len(piece)
+            row += 1
     if held:
         yield packed()
 
 
 class _Chunk:
-    """The n-grams and words of a packed chunk, as numbers in the order of the text."""
+    """The n-grams and words of a packed chunk, as numbers in the order of the text.
+
+    An n-gram's highest byte is the one before its last, then come those further back; its last byte is the lowest. Words are
+    hashes of 61 bits.
+    """
 
     def __init__(self, row):
-        self.doc_ids, self.parts = np.frombuffer(row.doc_ids, "i8"), np.frombuffer(row.parts, "i1")
+        self.rows, self.doc_ids = np.frombuffer(row.rows, "i8"), np.frombuffer(row.doc_ids, "i8")
+        self.parts = np.frombuffer(row.parts, "i1")
         sizes = np.frombuffer(row.sizes, "i8")
         text = np.frombuffer(row.text, np.uint8)
-        grams = np.zeros(len(text) - ORDER + 1, np.int64)
-        for k in range(ORDER):
+        n = len(text) - CONTEXT
+        grams = np.zeros(n, np.int64)
+        for back in [*range(1, CONTEXT + 1), 0]:
             grams <<= 8
-            grams |= text[k : k + len(grams)]
-        # A document's first n-gram ends at its first own byte; those that reach into the next document are left out.
+            grams |= text[CONTEXT - back : CONTEXT - back + n]
+        # A piece's first n-gram ends at its first own byte; those that reach into the next piece are left out.
         starts = np.cumsum(sizes) - sizes
-        inside = np.ones(len(grams), dtype=bool)
-        for k in range(1, ORDER):
+        inside = np.ones(n, dtype=bool)
+        for k in range(1, CONTEXT + 1):
             inside[starts[1:] - k] = False
         self.grams = grams[inside]
-        self.gram_doc = np.repeat(np.arange(len(sizes)), sizes - (ORDER - 1))
+        self.gram_doc = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes - CONTEXT)
 
-        own = text[ORDER - 1 :][inside]
+        own = text[CONTEXT:][inside]
         last = (own == 32) | (own == 10)  # a word ends with its space, and the end is a token of its own
         begins = np.flatnonzero(np.concatenate([[True], last[:-1]]))
         place = np.arange(len(own)) - np.repeat(begins, np.diff(np.append(begins, len(own))))
         mixed = (own.astype(np.uint64) + np.uint64(1) + (place.astype(np.uint64) << np.uint64(8))) * np.uint64(0x9E3779B97F4A7C15)
         mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-        self.words = np.add.reduceat(mixed ^ (mixed >> np.uint64(32)), begins).view("i8")
+        self.words = (np.add.reduceat(mixed ^ (mixed >> np.uint64(32)), begins) >> np.uint64(3)).view("i8")
         self.word_doc = self.gram_doc[begins]
 
 
-def _entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """What each chunk holds: rows (chunk, is_word, entry, counted, deleted)."""
+def _shards(keys: np.ndarray, is_word: bool) -> np.ndarray:
+    if is_word:
+        return (SHARDS + keys % SHARDS).astype(np.uint16)
+    context = keys >> 8 * (CONTEXT + 1 - SHARD_CONTEXT)
+    return ((context * 0x9E3779B1 >> 20) % SHARDS).astype(np.uint16)
+
+
+def _lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """What each chunk holds: for each shard a row with its distinct keys in ascending order and how often each occurs."""
     for batch in batches:
         for row in batch.itertuples():
-            chunk = _Chunk(row)
+            chunk, found = _Chunk(row), []
             for is_word, values, docs in ((False, chunk.grams, chunk.gram_doc), (True, chunk.words, chunk.word_doc)):
-                part = chunk.parts[docs]
-                entry, at = np.unique(values, return_inverse=True)
-                counts = [np.bincount(at[part == p], minlength=len(entry)) for p in (COUNTED, DELETED)]
-                yield pd.DataFrame(
-                    {"chunk": row.chunk, "is_word": is_word, "entry": entry, "counted": counts[0], "deleted": counts[1]}
-                )
-
-
-def _with_contexts(grams: DataFrame) -> DataFrame:
-    """Add for each context length k the counts n<k> of the n-gram's last k + 1 bytes and d<k> of their context."""
-    for k in range(ORDER):
-        shorter = F.col("entry").bitwiseAND((1 << (8 * (k + 1))) - 1)
-        counts = grams.groupBy(shorter.alias(f"key{k}")).agg(F.sum("counted").alias(f"n{k}"))
-        context = Window.partitionBy(F.shiftright(f"key{k}", 8))  # at most 256 bytes follow a context
-        counts = stored(counts.withColumn(f"d{k}", F.sum(f"n{k}").over(context)))
-        grams = grams.withColumn(f"key{k}", shorter).join(counts, f"key{k}").drop(f"key{k}")
-    return grams
-
-
-def _mixture(rows: pd.DataFrame, weights: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray], list[np.ndarray]]:
+                marked = np.sort(values << 2 | chunk.parts[docs])
+                keys, part = marked >> 2, marked & 3
+                first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+                counted, deleted = (np.add.reduceat((part == p).astype("i8"), first) for p in (COUNTED, DELETED))
+                keys = keys[first]
+                shards = _shards(keys, is_word)
+                order = np.argsort(shards, kind="stable")
+                shard, begins = np.unique(shards[order], return_index=True)
+                for s, own in zip(shard, np.split(order, begins[1:]), strict=True):
+                    found.append((row.chunk, s, _squeeze_sorted(keys[own]), _squeeze(counted[own]), _squeeze(deleted[own])))
+            yield pd.DataFrame(found, columns=["chunk", "shard", "keys", "counted", "deleted"])
+
+
+def _add_up(lists: pd.DataFrame) -> pd.DataFrame:
+    """One list with the summed counts of all. Lists are taken in a few at a time, so memory follows the distinct keys."""
+    waiting, size, total = [], 0, 0
+
+    def merged() -> tuple[np.ndarray, ...]:
+        keys, *counts = (np.concatenate(column) for column in zip(*waiting, strict=True))
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        return keys[first], *(np.add.reduceat(c[order], first) for c in counts)
+
+    for row in lists.itertuples():
+        waiting.append((_expand_sorted(row.keys), _expand(row.counted), _expand(row.deleted)))
+        size += len(waiting[-1][0])
+        if size > 2 * total + 2_000_000:
+            waiting = [merged()]
+            size = total = len(waiting[0][0])
+    keys, counted, deleted = merged()
+    fields = {"shard": lists.shard.iloc[0], "block": lists.block.iloc[0], "keys": _squeeze_sorted(keys)}
+    return pd.DataFrame([{**fields, "counted": _squeeze(counted), "deleted": _squeeze(deleted)}])
+
+
+def _shard_tables(lists: DataFrame, blocks: int) -> DataFrame:
+    """All counts of each shard in one row (shard, keys, counted, deleted), added up over blocks of lists, then blocks of blocks."""
+    while True:
+        sums = lists.groupBy("shard", "block").applyInPandas(
+            _add_up, "shard int, block long, keys binary, counted binary, deleted binary"
+        )
+        lists = stored(sums)
+        if blocks == 1:
+            return lists.drop("block")
+        blocks = -(-blocks // FAN_IN)
+        lists = lists.withColumn("block", F.col("block") % blocks)
+
+
+def _totals(groups: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """For each element the sum of ``n`` over its group."""
+    _, at = np.unique(groups, return_inverse=True)
+    return np.bincount(at, weights=n)[at]
+
+
+def _levels(keys: np.ndarray, n: np.ndarray, width: int, lengths: range) -> np.ndarray:
+    """For each context length the counts of every n-gram's end and of the context alone, from keys with ``width`` context bytes."""
+    counts = []
+    for k in lengths:
+        context = keys >> 8 * (width - k + 1)
+        counts.append((_totals(context << 8 | keys & 255, n), _totals(context, n)))
+    return np.array(counts)
+
+
+def _short(keys: np.ndarray) -> np.ndarray:
+    """The n-grams that shards can't count alone: the last byte after one context byte less than chooses the shard."""
+    return keys >> 8 * (CONTEXT + 2 - SHARD_CONTEXT) << 8 | keys & 255
+
+
+def _short_counts(tables: DataFrame) -> pd.DataFrame:
+    """Counts of the short n-grams. There are at most 2 ** 24, and some ten thousand in ordinary text."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                short, at = np.unique(_short(_expand_sorted(row.keys)), return_inverse=True)
+                sums = {name: np.bincount(at, _expand(getattr(row, name))).astype("i8") for name in ("counted", "deleted")}
+                yield pd.DataFrame({"short": short, **sums})
+
+    found = tables.mapInPandas(count, "short long, counted long, deleted long")
+    sums = found.groupBy("short").agg(F.sum("counted").alias("counted"), F.sum("deleted").alias("deleted"))
+    return sums.toPandas().sort_values("short")
+
+
+def _all_levels(keys: np.ndarray, n: np.ndarray, short: np.ndarray, short_n: np.ndarray) -> np.ndarray:
+    """Counts (context length, n-gram or context, key) of a shard's keys for all context lengths."""
+    below = _levels(short, short_n, SHARD_CONTEXT - 1, range(SHARD_CONTEXT))
+    own = _levels(keys, n, CONTEXT, range(SHARD_CONTEXT, CONTEXT + 1))
+    return np.concatenate([below[:, :, np.searchsorted(short, _short(keys))], own])
+
+
+def _mixture(counts: np.ndarray, weights: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray], list[np.ndarray]]:
     """For each context length the bucket, the maximum-likelihood estimate and the mixture up to it."""
-    buckets, estimates, mixed = [], [], [np.full(len(rows), 1 / 256)]
-    for k in range(ORDER):
-        n, d = rows[f"n{k}"].to_numpy(float), rows[f"d{k}"].to_numpy(float)
+    buckets, estimates, mixed = [], [], [np.full(counts.shape[2], 1 / 256)]
+    for k, (n, d) in enumerate(counts):
         buckets.append(np.where(d > 0, 1 + np.log2(np.maximum(d, 1)).astype(int), 0).clip(max=BUCKETS - 1))
         estimates.append(n / np.maximum(d, 1))
         weight = weights[k, buckets[k]]
@@ -127,23 +256,33 @@ def _mixture(rows: pd.DataFrame, weights: np.ndarray) -> tuple[list[np.ndarray],
     return buckets, estimates, mixed
 
 
-def learn_weights(grams: DataFrame) -> np.ndarray:
+def learn_weights(tables: DataFrame, short: pd.DataFrame) -> np.ndarray:
     """The weight of each context length and frequency bucket, from the n-grams of the deleted documents."""
-    weights = np.full((ORDER, BUCKETS), 0.5)
+    weights = np.full((CONTEXT + 1, BUCKETS), 0.5)
     weights[:, 0] = 0  # a context that was never seen
-    deleted = stored(grams.where("deleted > 0"))
+    short_keys, short_n = short.short.to_numpy(), short.counted.to_numpy()
+
+    def seen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                deleted = _expand(row.deleted)
+                counts = _all_levels(_expand_sorted(row.keys), _expand(row.counted), short_keys, short_n)[:, :, deleted > 0]
+                yield pd.DataFrame({"mass": [_squeeze(deleted[deleted > 0])], "counts": [_squeeze(counts.astype("i8").ravel())]})
+
+    deleted = stored(tables.mapInPandas(seen, "mass binary, counts binary"))
     for _ in range(EM_STEPS):
 
         def expect(batches: Iterator[pd.DataFrame], weights=weights) -> Iterator[pd.DataFrame]:
-            taken, reached = np.zeros((ORDER, BUCKETS)), np.zeros((ORDER, BUCKETS))
-            for rows in batches:
-                buckets, estimates, mixed = _mixture(rows, weights)
-                mass = rows.deleted.to_numpy(float)
-                for k in reversed(range(ORDER)):
-                    share = weights[k, buckets[k]] * estimates[k] / mixed[k + 1]
-                    np.add.at(reached[k], buckets[k], mass)
-                    np.add.at(taken[k], buckets[k], mass * share)
-                    mass = mass * (1 - share)
+            taken, reached = np.zeros(weights.shape), np.zeros(weights.shape)
+            for batch in batches:
+                for row in batch.itertuples():
+                    mass = _expand(row.mass).astype(float)
+                    buckets, estimates, mixed = _mixture(_expand(row.counts).reshape(CONTEXT + 1, 2, -1), weights)
+                    for k in reversed(range(CONTEXT + 1)):
+                        share = weights[k, buckets[k]] * estimates[k] / mixed[k + 1]
+                        reached[k] += np.bincount(buckets[k], mass, BUCKETS)
+                        taken[k] += np.bincount(buckets[k], mass * share, BUCKETS)
+                        mass = mass * (1 - share)
             k, bucket = np.nonzero(reached)
             yield pd.DataFrame({"k": k, "bucket": bucket, "taken": taken[k, bucket], "reached": reached[k, bucket]})
 
@@ -154,75 +293,100 @@ def learn_weights(grams: DataFrame) -> np.ndarray:
     return weights
 
 
+def _answer(lists: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
+    """For each list of keys the list of their values, in the same order."""
+    keys, dtype = _expand_sorted(table["keys"].iloc[0]), "f4" if table["shard"].iloc[0] < SHARDS else "i8"
+    values = _expand(table["value"].iloc[0], dtype)
+    found = [_squeeze(values[np.searchsorted(keys, _expand_sorted(wanted))]) for wanted in lists["keys"]]
+    return pd.DataFrame({"chunk": lists.chunk, "shard": lists.shard, "value": found})
+
+
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     """Score all texts by what the documents outside ``held_out`` teach.
 
     Returns doc_id, held_out, n_tokens (words and the end), n_known (tokens that the training texts have), train_tokens,
     base_score (add-one word frequencies) and score (the model), both as log10 of the text's probability. Null texts
     count as empty. Rows that repeat a doc_id are scored each; a null doc_id is passed over. One in twenty training
-    documents is left out of the n-gram counts to learn the mixture.
+    documents is kept out of the n-gram counts until the mixture is learned.
     """
     limit_batches(docs.sparkSession)
     deleted = F.xxhash64("doc_id") % 20 == 0
     part = F.when(held_out, HELD_OUT).when(deleted, DELETED).otherwise(COUNTED)
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), part.alias("part"))
-    schema = "chunk long, doc_ids binary, parts binary, sizes binary, text binary"
+    schema = "chunk long, rows binary, doc_ids binary, parts binary, sizes binary, text binary"
     chunks = stored(texts.where("doc_id is not null").mapInPandas(_pack, schema))
+    blocks = max(1, -(-chunks.count() // BLOCK_CHUNKS))
 
-    schema = "chunk long, is_word boolean, entry long, counted long, deleted long"
-    sums = [F.sum(name).alias(name) for name in ("counted", "deleted")]
-    entries = stored(
-        chunks.mapInPandas(_entries, schema).groupBy("is_word", "entry").agg(*sums, F.collect_list("chunk").alias("chunks"))
-    )
-    words = entries.where("is_word").withColumn("n", F.col("counted") + F.col("deleted"))
-    n_train, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    schema = "chunk long, shard int, keys binary, counted binary, deleted binary"
+    lists = stored(chunks.mapInPandas(_lists, schema)).withColumn("block", F.pmod(F.xxhash64("chunk"), F.lit(blocks)))
+    tables = _shard_tables(lists.drop("chunk"), blocks)
+    grams, words = tables.where(F.col("shard") < SHARDS), tables.where(F.col("shard") >= SHARDS)
+
+    def sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            counts = [_expand(row.counted) + _expand(row.deleted) for row in batch.itertuples()]
+            yield pd.DataFrame({"tokens": [c.sum() for c in counts], "words": [np.count_nonzero(c) for c in counts]})
+
+    sums = [F.coalesce(F.sum(name), F.lit(0)) for name in ("tokens", "words")]
+    n_train, n_words = words.mapInPandas(sizes, "tokens long, words long").agg(*sums).first()
 
-    grams = stored(_with_contexts(entries.where("not is_word").select("entry", "counted", "deleted")))
-    weights = learn_weights(grams)
+    short = _short_counts(grams)
+    weights = learn_weights(grams, short)
+    short_keys, short_n = short.short.to_numpy(), (short.counted + short.deleted).to_numpy()
 
     def estimate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            yield pd.DataFrame({"entry": rows.entry, "value": np.log10(_mixture(rows, weights)[2][-1])})
-
-    valued = grams.mapInPandas(estimate, "entry long, value double")
-    answers = reduce(
-        DataFrame.union,
-        [
-            words.select(F.explode("chunks").alias("chunk"), "is_word", "entry", F.col("n").cast("double").alias("value")),
-            entries.where("not is_word")
-            .join(valued, "entry")
-            .select(F.explode("chunks").alias("chunk"), "is_word", "entry", "value"),
-        ],
+        for batch in batches:
+            for row in batch.itertuples():
+                value = _expand(row.counted) + _expand(row.deleted)
+                if row.shard < SHARDS:
+                    counts = _all_levels(_expand_sorted(row.keys), value, short_keys, short_n)
+                    value = np.log10(_mixture(counts, weights)[2][-1]).astype("f4")
+                yield pd.DataFrame({"shard": [row.shard], "keys": [row.keys], "value": [_squeeze(value)]})
+
+    valued = tables.mapInPandas(estimate, "shard int, keys binary, value binary")
+    everywhere = valued.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))))
+    answers = (
+        lists.select("chunk", "shard", "keys", "block")
+        .groupBy("shard", "block")
+        .cogroup(everywhere.groupBy("shard", "block"))
+        .applyInPandas(_answer, "chunk long, shard int, value binary")
     )
 
     def score(packed: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        chunk, n_docs = _Chunk(packed.iloc[0]), len(packed.doc_ids.iloc[0]) // 8
+        chunk = _Chunk(packed.iloc[0])
+        n_docs, answers = len(chunk.rows), answers.sort_values("shard")
 
         def look_up(is_word: bool, wanted: np.ndarray) -> np.ndarray:
-            own = answers[answers.is_word == is_word].sort_values("entry")
-            return own.value.to_numpy()[np.searchsorted(own.entry.to_numpy(), wanted)]
+            own = answers.value[(answers.shard >= SHARDS) == is_word]
+            keys = np.unique(wanted)
+            values = np.empty(len(keys))
+            values[np.argsort(_shards(keys, is_word), kind="stable")] = np.concatenate(
+                [_expand(value, "i8" if is_word else "f4") for value in own]
+            )
+            return values[np.searchsorted(keys, wanted)]
 
         count = look_up(True, chunk.words)
         n_tokens = np.bincount(chunk.word_doc, minlength=n_docs)
-        known = np.bincount(chunk.word_doc, weights=count > 0, minlength=n_docs)
-        base = np.bincount(chunk.word_doc, weights=np.log10(count + 1), minlength=n_docs)
         return pd.DataFrame(
             {
+                "row": chunk.rows,
                 "doc_id": chunk.doc_ids,
                 "held_out": chunk.parts == HELD_OUT,
                 "n_tokens": n_tokens,
-                "n_known": known.astype("i8"),
-                "train_tokens": n_train,
-                "base_score": base - n_tokens * np.log10(n_train + n_words + 1),
-                "score": np.bincount(chunk.gram_doc, weights=look_up(False, chunk.grams), minlength=n_docs),
+                "n_known": np.bincount(chunk.word_doc, count > 0, n_docs).astype("i8"),
+                "base_score": np.bincount(chunk.word_doc, np.log10(count + 1), n_docs)
+                - n_tokens * np.log10(n_train + n_words + 1),
+                "score": np.bincount(chunk.gram_doc, look_up(False, chunk.grams), n_docs),
             }
         )
 
+    schema = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+    pieces = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(score, schema)
+    sums = {name: F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")}
     return (
-        chunks.groupBy("chunk")
-        .cogroup(answers.groupBy("chunk"))
-        .applyInPandas(
-            score,
-            "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
+        pieces.groupBy("row", "doc_id", "held_out")
+        .agg(*sums.values())
+        .select(
+            "doc_id", "held_out", "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"), "base_score", "score"
         )
     )
