@@ -8,8 +8,8 @@ maximisation on documents that were left out of the counts. Afterwards these are
 
 Neither the n-grams nor the words of a corpus fit one machine, and as table rows they would take many times the space of
 the texts. Texts are packed into chunks, and a chunk's distinct n-grams and words are dealt out to shards, as one compressed
-list for each shard. A shard adds up the counts of its lists and answers each with a list of the same length. An n-gram's
-shard follows from the three bytes before its last, so all longer contexts are complete there; the counts of shorter
+list for each shard. A shard adds up the counts of its lists, notes where each list's entries stand in the sum, and answers
+each with a list of the same length. An n-gram's shard follows from the three bytes before its last, so all longer contexts are complete there; the counts of shorter
 contexts are one small table.
 """
 
@@ -38,6 +38,8 @@ CHUNK_BYTES = 6_000_000
 BLOCK_CHUNKS = 4096
 #: Blocks whose sums are added up at once.
 FAN_IN = 64
+#: Parts of a unit to which an n-gram's log10 probability is rounded on its way back to the texts.
+PRECISION = 4096
 BUCKETS = 40
 EM_STEPS = 8
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -46,13 +48,12 @@ HELD_OUT, COUNTED, DELETED = 0, 1, 2
 
 def _squeeze(numbers: np.ndarray) -> bytes:
     """Numbers as compressed bytes: all first bytes, then all second bytes, and so on."""
-    planes = numbers.view(np.uint8).reshape(len(numbers), -1).T
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
-def _expand(data: bytes, dtype: str = "i8") -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
-    return np.ascontiguousarray(planes.reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel()
+def _expand(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view("i8").ravel()
 
 
 def _squeeze_sorted(keys: np.ndarray) -> bytes:
@@ -90,7 +91,7 @@ def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "doc_ids": np.array(ids, "i8").tobytes(),
             "parts": np.array(parts, "i1").tobytes(),
             "sizes": np.array([len(t) for t in texts], "i8").tobytes(),
-            "text": b"".join(texts),
+            "text": zstandard.compress(b"".join(texts), 3),
         }
         return pd.DataFrame([fields])
 
@@ -118,7 +119,7 @@ class _Chunk:
         self.rows, self.doc_ids = np.frombuffer(row.rows, "i8"), np.frombuffer(row.doc_ids, "i8")
         self.parts = np.frombuffer(row.parts, "i1")
         sizes = np.frombuffer(row.sizes, "i8")
-        text = np.frombuffer(row.text, np.uint8)
+        text = np.frombuffer(zstandard.decompress(row.text), np.uint8)
         n = len(text) - CONTEXT
         grams = np.zeros(n, np.int64)
         for back in [*range(1, CONTEXT + 1), 0]:
@@ -168,8 +169,8 @@ def _lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(found, columns=["chunk", "shard", "keys", "counted", "deleted"])
 
 
-def _add_up(lists: pd.DataFrame) -> pd.DataFrame:
-    """One list with the summed counts of all. Lists are taken in a few at a time, so memory follows the distinct keys."""
+def _sums(lists: pd.DataFrame) -> tuple[np.ndarray, ...]:
+    """Distinct keys and summed counts of all lists. They are taken in a few at a time, so memory follows the distinct keys."""
     waiting, size, total = [], 0, 0
 
     def merged() -> tuple[np.ndarray, ...]:
@@ -185,22 +186,28 @@ def _add_up(lists: pd.DataFrame) -> pd.DataFrame:
         if size > 2 * total + 2_000_000:
             waiting = [merged()]
             size = total = len(waiting[0][0])
-    keys, counted, deleted = merged()
+    return merged()
+
+
+def _add_up(lists: pd.DataFrame) -> pd.DataFrame:
+    """The sum of a block's lists in one row, with the chunks that they came from and the places of their keys in the sum."""
+    keys, counted, deleted = _sums(lists)
     fields = {"shard": lists.shard.iloc[0], "block": lists.block.iloc[0], "keys": _squeeze_sorted(keys)}
-    return pd.DataFrame([{**fields, "counted": _squeeze(counted), "deleted": _squeeze(deleted)}])
+    fields |= {"counted": _squeeze(counted), "deleted": _squeeze(deleted)}
+    if "chunk" in lists:
+        places = [_squeeze_sorted(np.searchsorted(keys, _expand_sorted(own))) for own in lists["keys"]]
+        fields |= {"chunks": lists.chunk.tolist(), "places": places}
+    return pd.DataFrame([fields])
 
 
-def _shard_tables(lists: DataFrame, blocks: int) -> DataFrame:
-    """All counts of each shard in one row (shard, keys, counted, deleted), added up over blocks of lists, then blocks of blocks."""
-    while True:
-        sums = lists.groupBy("shard", "block").applyInPandas(
-            _add_up, "shard int, block long, keys binary, counted binary, deleted binary"
-        )
-        lists = stored(sums)
-        if blocks == 1:
-            return lists.drop("block")
-        blocks = -(-blocks // FAN_IN)
-        lists = lists.withColumn("block", F.col("block") % blocks)
+def _shard_tables(blocks: DataFrame, n: int) -> DataFrame:
+    """All counts of each shard in one row (shard, keys, counted, deleted): the sums of ``n`` blocks, then of blocks of blocks."""
+    tables = blocks.drop("chunks", "places")
+    while n > 1:
+        n = -(-n // FAN_IN)
+        tables = tables.withColumn("block", F.col("block") % n).groupBy("shard", "block")
+        tables = stored(tables.applyInPandas(_add_up, "shard int, block long, keys binary, counted binary, deleted binary"))
+    return tables.drop("block")
 
 
 def _totals(groups: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -293,12 +300,10 @@ def learn_weights(tables: DataFrame, short: pd.DataFrame) -> np.ndarray:
     return weights
 
 
-def _answer(lists: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
-    """For each list of keys the list of their values, in the same order."""
-    keys, dtype = _expand_sorted(table["keys"].iloc[0]), "f4" if table["shard"].iloc[0] < SHARDS else "i8"
-    values = _expand(table["value"].iloc[0], dtype)
-    found = [_squeeze(values[np.searchsorted(keys, _expand_sorted(wanted))]) for wanted in lists["keys"]]
-    return pd.DataFrame({"chunk": lists.chunk, "shard": lists.shard, "value": found})
+def _answers(block, values: np.ndarray) -> pd.DataFrame:
+    """For each list of a block the values of its keys, in the same order."""
+    found = [_squeeze(values[_expand_sorted(places)]) for places in block.places]
+    return pd.DataFrame({"chunk": block.chunks, "shard": block.shard, "value": found})
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -315,11 +320,13 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), part.alias("part"))
     schema = "chunk long, rows binary, doc_ids binary, parts binary, sizes binary, text binary"
     chunks = stored(texts.where("doc_id is not null").mapInPandas(_pack, schema))
-    blocks = max(1, -(-chunks.count() // BLOCK_CHUNKS))
+    n_blocks = max(1, -(-chunks.count() // BLOCK_CHUNKS))
 
     schema = "chunk long, shard int, keys binary, counted binary, deleted binary"
-    lists = stored(chunks.mapInPandas(_lists, schema)).withColumn("block", F.pmod(F.xxhash64("chunk"), F.lit(blocks)))
-    tables = _shard_tables(lists.drop("chunk"), blocks)
+    lists = chunks.mapInPandas(_lists, schema).withColumn("block", F.pmod(F.xxhash64("chunk"), F.lit(n_blocks)))
+    schema = "shard int, block long, keys binary, counted binary, deleted binary, chunks array<long>, places array<binary>"
+    blocks = stored(lists.groupBy("shard", "block").applyInPandas(_add_up, schema))
+    tables = _shard_tables(blocks, n_blocks)
     grams, words = tables.where(F.col("shard") < SHARDS), tables.where(F.col("shard") >= SHARDS)
 
     def sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -334,36 +341,47 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     weights = learn_weights(grams, short)
     short_keys, short_n = short.short.to_numpy(), (short.counted + short.deleted).to_numpy()
 
+    def values(row) -> np.ndarray:
+        """The counts of a shard's words, or the rounded negative log10 probabilities of its n-grams."""
+        n = _expand(row.counted) + _expand(row.deleted)
+        if row.shard >= SHARDS:
+            return n
+        counts = _all_levels(_expand_sorted(row.keys), n, short_keys, short_n)
+        return np.rint(-PRECISION * np.log10(_mixture(counts, weights)[2][-1])).astype("i8")
+
+    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                yield _answers(row, values(row))
+
     def estimate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                value = _expand(row.counted) + _expand(row.deleted)
-                if row.shard < SHARDS:
-                    counts = _all_levels(_expand_sorted(row.keys), value, short_keys, short_n)
-                    value = np.log10(_mixture(counts, weights)[2][-1]).astype("f4")
-                yield pd.DataFrame({"shard": [row.shard], "keys": [row.keys], "value": [_squeeze(value)]})
-
-    valued = tables.mapInPandas(estimate, "shard int, keys binary, value binary")
-    everywhere = valued.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))))
-    answers = (
-        lists.select("chunk", "shard", "keys", "block")
-        .groupBy("shard", "block")
-        .cogroup(everywhere.groupBy("shard", "block"))
-        .applyInPandas(_answer, "chunk long, shard int, value binary")
-    )
+                yield pd.DataFrame({"shard": [row.shard], "all_keys": [row.keys], "all_values": [_squeeze(values(row))]})
+
+    def hand_on(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                at = np.searchsorted(_expand_sorted(row.all_keys), _expand_sorted(row.keys))
+                yield _answers(row, _expand(row.all_values)[at])
+
+    schema = "chunk long, shard int, value binary"
+    if n_blocks == 1:  # the block's sums are those of the whole corpus
+        answers = blocks.mapInPandas(answer, schema)
+    else:
+        valued = stored(tables.mapInPandas(estimate, "shard int, all_keys binary, all_values binary"))
+        answers = blocks.drop("counted", "deleted").join(valued, "shard").mapInPandas(hand_on, schema)
 
     def score(packed: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         chunk = _Chunk(packed.iloc[0])
         n_docs, answers = len(chunk.rows), answers.sort_values("shard")
 
         def look_up(is_word: bool, wanted: np.ndarray) -> np.ndarray:
-            own = answers.value[(answers.shard >= SHARDS) == is_word]
-            keys = np.unique(wanted)
+            at, keys = pd.factorize(wanted)
+            order = np.lexsort((keys, _shards(keys, is_word)))
             values = np.empty(len(keys))
-            values[np.argsort(_shards(keys, is_word), kind="stable")] = np.concatenate(
-                [_expand(value, "i8" if is_word else "f4") for value in own]
-            )
-            return values[np.searchsorted(keys, wanted)]
+            values[order] = np.concatenate([_expand(v) for v in answers.value[(answers.shard >= SHARDS) == is_word]])
+            return values[at]
 
         count = look_up(True, chunk.words)
         n_tokens = np.bincount(chunk.word_doc, minlength=n_docs)
@@ -376,7 +394,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
                 "n_known": np.bincount(chunk.word_doc, count > 0, n_docs).astype("i8"),
                 "base_score": np.bincount(chunk.word_doc, np.log10(count + 1), n_docs)
                 - n_tokens * np.log10(n_train + n_words + 1),
-                "score": np.bincount(chunk.gram_doc, look_up(False, chunk.grams), n_docs),
+                "score": np.bincount(chunk.gram_doc, look_up(False, chunk.grams), n_docs) / -PRECISION,
             }
         )
 

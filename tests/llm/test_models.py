@@ -81,6 +81,45 @@ def test_language_model_counts_and_gain(corpus):
     assert language_model.score_documents(docs.limit(0), held_out).count() == 0
 
 
+@pytest.mark.parametrize("chunks_in_a_block", [4096, 1])
+def test_language_model_equals_a_plain_one(corpus, spark, monkeypatch, chunks_in_a_block):
+    """The same scores from dictionaries of all counts, with the learned weights."""
+    learned = []
+    learn = language_model.learn_weights
+    monkeypatch.setattr(language_model, "learn_weights", lambda *tables: learned.append(learn(*tables)) or learned[-1])
+    monkeypatch.setattr(language_model, "BLOCK_CHUNKS", chunks_in_a_block)
+    docs = corpus[0]
+    found = {r.doc_id: r.score for r in language_model.score_documents(docs, F.col("doc_id") % 7 == 2).collect()}
+
+    forms = {r.doc_id: "\n" * 6 + "".join(f"{w} " for w in (r.text or "").lower().split()) + "\n" for r in docs.collect()}
+    grams, contexts = Counter(), Counter()
+    for i, form in forms.items():
+        for at in range(6, len(form)) if i % 7 != 2 else ():
+            for k in range(7):
+                grams[form[at - k : at + 1]] += 1
+                contexts[form[at - k : at]] += 1
+    weights = learned[0]
+    assert ((weights >= 0) & (weights <= 1)).all() and weights[1:].max() > 0.5
+    for i, form in forms.items():
+        score = 0
+        for at in range(6, len(form)):
+            p = 1 / 256
+            for k in range(7):
+                seen = contexts[form[at - k : at]]
+                weight = weights[k, seen.bit_length()]
+                p = weight * grams[form[at - k : at + 1]] / max(seen, 1) + (1 - weight) * p
+            score += math.log10(p)
+        assert found[i] == pytest.approx(score, rel=1e-4, abs=1e-3)
+
+
+def test_long_texts_are_cut_between_words(monkeypatch):
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 10)
+    pieces = list(language_model._pieces("One two three " + "x" * 25 + " four"))
+    assert b"".join(piece[6:] for piece in pieces) == b"one two three " + b"x" * 25 + b" four \n"
+    assert all(piece.endswith((b" ", b"\n")) for piece in pieces)
+    assert all(after[:6] == before[-6:] for before, after in zip(pieces, pieces[1:], strict=False))
+
+
 def test_disguised_insults_score_as_toxic(spark):
     """The words, insults included, are made up for the test."""
     rng, rows = random.Random(7), []
