@@ -63,11 +63,13 @@ def _encoder(rank_file: str) -> Callable[[str], list[int]]:
     return encode
 
 
-def token_pieces(docs: DataFrame, rank_file: str, capacity: int = 2048, end_token: int = 0) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, rank_file: str, capacity: int = 2048, end_token: int = 0, token_bytes: int = 4
+) -> DataFrame:
     """The token ids of every document and an end token, in pieces of at most ``capacity`` ids.
 
     Returns (doc_id, piece int, start long, length int, tokens binary): ``tokens`` holds the ids as little-endian unsigned
-    32-bit numbers. Longer documents are cut into full pieces after a first one that may be shorter. A null text is an
+    numbers of ``token_bytes`` bytes each; two are enough for vocabularies of up to 65,536 tokens. Longer documents are cut into full pieces after a first one that may be shorter. A null text is an
     empty one, which has just the end token; repeated rows give repeated pieces. ``rank_file`` is a tiktoken rank file
     that every executor can open, with the same vocabulary for the tokenizers library beside it in a .json file. Special
     tokens that a text spells out are read as such.
@@ -80,7 +82,7 @@ def token_pieces(docs: DataFrame, rank_file: str, capacity: int = 2048, end_toke
         for batch in batches:
             ids, out = batch.column("doc_id").to_pylist(), defaultdict(list)
             for doc_id, text in zip(ids, batch.column("text"), strict=True):
-                tokens = np.array([*encode(text.as_py() or ""), end_token], dtype="<u4")
+                tokens = np.array([*encode(text.as_py() or ""), end_token], dtype=f"<u{token_bytes}")
                 start = 0
                 while start < len(tokens):
                     length = min(capacity, (len(tokens) - start - 1) % capacity + 1)
