@@ -7,6 +7,8 @@ import random
 from collections import Counter
 from datetime import date, datetime, timedelta
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -166,6 +168,25 @@ def test_recommendations_follow_tastes_and_leave_out_what_was_bought(spark):
     assert hits[0] > 1.2 * hits[1]
 
 
+def test_favourites_are_the_best_of_all_products_not_bought():
+    rng = np.random.default_rng(3)
+    tastes = rng.normal(size=(50, 4)).astype(np.float32)
+    features = (rng.normal(size=(3000, 4)) * rng.exponential(size=(3000, 1)) ** 3).astype(np.float32)
+    scores = tastes @ features.T
+    # The first user bought everything but 5 products, the others what they would like best.
+    bought = [np.arange(5, 3000), *np.argsort(-scores[1:], axis=1)[:, :20]]
+    users = pd.DataFrame({"id": np.arange(50) + 7, "features": list(tastes), "bought": bought})
+    found = recommend._Favourites(next(next(recommend._user_blocks(iter([users]))).itertuples()), 10)
+    for part in np.array_split(rng.permutation(3000), 2):
+        part = part[np.argsort(-np.linalg.norm(features[part], axis=1))]
+        found.add(part.astype(np.int32), features[part])
+    for user, own in enumerate(bought):
+        scores[user, own] = -np.inf
+    expected = {(u + 7, int(p)) for u in range(50) for p in np.argsort(-scores[u])[:10] if scores[u, p] > -np.inf}
+    assert set(zip(found.rows().user, found.rows().item, strict=True)) == expected
+    assert len(expected) == 5 + 49 * 10
+
+
 def test_nothing_seen_or_typed(spark):
     log = actions(spark, [("a", 0, {})]).where(F.lit(False))
     assert recommend.recommend(recommend.interactions(log)).count() == 0
