@@ -17,6 +17,7 @@ import functools
 import heapq
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,7 +40,10 @@ UNKNOWN = 1e-6
 
 
 class Vocabulary:
-    """The pieces of a model by length. The model ranks its pieces; their probabilities follow Zipf's law in that rank."""
+    """The pieces of a model and their beginnings by length.
+
+    The model ranks its pieces; their probabilities follow Zipf's law in that rank.
+    """
 
     def __init__(self, model_file: str):
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
@@ -55,14 +59,17 @@ class Vocabulary:
         texts = [self.pieces[i].replace(SPACE, " ") for i in plain]
         #: Neighbouring characters that some piece holds together.
         self.joined = {p[k : k + 2] for p in texts for k in range(len(p) - 1)}
-        for length in range(1, max(map(len, texts)) + 1):
-            ids = np.array([i for i in plain if len(self.pieces[i]) == length], dtype=np.int64)
-            hashes = np.zeros(len(ids), dtype=np.uint64)
+        begun: dict[str, int] = {}
+        for length in range(max(map(len, texts)), 0, -1):
+            # Beginnings of longer pieces are listed as well, with a score of 0 if they aren't pieces themselves.
+            begun = {p[:length]: -1 for p in begun} | {self.pieces[i]: i for i in plain if len(self.pieces[i]) == length}
+            hashes = np.zeros(len(begun), dtype=np.uint64)
             for k in range(length):
-                hashes = _extend(hashes, np.array([ord(self.pieces[i][k]) for i in ids], dtype=np.uint64))
+                hashes = _extend(hashes, np.array([ord(p[k]) for p in begun], dtype=np.uint64))
             order = np.argsort(hashes)
-            scores = np.array([1 / (rank[i] * total) for i in ids])
-            self.by_length.append((hashes[order], ids[order], scores[order]))
+            ids = np.array(list(begun.values()), dtype=np.int64)
+            scores = np.array([1 / (rank[i] * total) if i >= 0 else 0.0 for i in begun.values()])
+            self.by_length.insert(0, (hashes[order], ids[order], scores[order]))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded as ``ids``."""
@@ -88,7 +95,7 @@ class Lattice:
 
     def __init__(self, words: list[str], vocab: Vocabulary):
         chars = np.frombuffer("".join(f"{w}\n" for w in words).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        sizes = np.array([len(w) for w in words]) + 1
+        sizes = np.array([len(w) for w in words], dtype=np.int64) + 1
         self.start = np.cumsum(sizes) - sizes
         n = len(chars)
         left = np.repeat(self.start + sizes - 1, sizes) - np.arange(n)  # characters up to the word's end
@@ -104,11 +111,11 @@ class Lattice:
             longer = left[nodes] >= length
             nodes = nodes[longer]
             hashes = _extend(hashes[longer], chars[nodes + length - 1])
-            if len(known):
-                at = np.searchsorted(known, hashes).clip(max=len(known) - 1)
-                match = known[at] == hashes
-                chance[nodes[match], length - 1] = scores[at[match]]
-                self.ids[nodes[match], length - 1] = ids[at[match]]
+            at = np.searchsorted(known, hashes).clip(max=len(known) - 1)
+            match = known[at] == hashes
+            nodes, hashes, at = nodes[match], hashes[match], at[match]
+            chance[nodes, length - 1] = scores[at]
+            self.ids[nodes, length - 1] = ids[at]
         unknown = np.flatnonzero((chance[:, 0] == 0) & ~self.end)
         chance[unknown, 0] = UNKNOWN
         self.ids[unknown, 0] = -1 - chars[unknown].astype(np.int64)
@@ -116,24 +123,30 @@ class Lattice:
         # The total probability behind each node, from the words' ends backwards. Only ratios of nearby nodes count, so
         # before the numbers of a long word get too small, those still needed are scaled up.
         behind = np.concatenate([self.end, np.zeros(longest)]).astype(float)
-        ahead = np.arange(longest)
+        ahead = np.arange(longest + 1)
         by_left = np.argsort(left, kind="stable")
         bounds = np.searchsorted(left[by_left], np.arange(left.max(initial=0) + 2))
         for distance in range(1, len(bounds) - 1):
             nodes = by_left[bounds[distance] : bounds[distance + 1]]
-            ways = chance[nodes] * behind[nodes[:, None] + ahead + 1]
+            # No piece is longer than what is left of the word.
+            width = min(distance, longest)
+            ways = chance[nodes, :width] * behind.take(nodes[:, None] + ahead[1 : width + 1])
             total = ways.sum(axis=1)
-            chance[nodes] = ways / total[:, None]
+            chance[nodes, :width] = ways / total[:, None]
             behind[nodes] = total
             if distance >= longest and total.min() < 1e-100:
                 small = total < 1e-100
-                behind[nodes[small, None] + ahead] /= total[small, None]
+                behind[nodes[small, None] + ahead[:-1]] /= total[small, None]
         self.chance = chance.astype(np.float32)
         self.up_to = np.cumsum(chance, axis=1, out=chance).astype(np.float32)
         # Rounding must not leave a gap below 1, which would lead to a piece that isn't there.
         self.up_to[self.up_to > 1 - 1e-6] = 2.0
         self.up_to[self.end] = 2.0
 
+    def along(self, table: np.ndarray, path: np.ndarray) -> np.ndarray:
+        """What ``chance`` or ``ids`` has for each step of a path."""
+        return table.ravel().take(path[:, 1] * table.shape[1] + path[:, 2])
+
 
 def _descend(lattice: Lattice, nodes: np.ndarray, words: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """A random way through the words behind the given nodes: rows (word, node, choice) in order of the text."""
@@ -141,15 +154,17 @@ def _descend(lattice: Lattice, nodes: np.ndarray, words: np.ndarray, random: np.
     going = ~lattice.end[nodes]
     nodes, words = nodes[going], words[going]
     while len(nodes):
-        choice = (lattice.up_to[nodes] <= random.random(len(nodes))[:, None]).sum(axis=1)
+        choice = (lattice.up_to.take(nodes, axis=0) > random.random(len(nodes)).astype(np.float32)[:, None]).argmax(axis=1)
         steps.append((words, nodes, choice))
         nodes = nodes + choice + 1
-        going = ~lattice.end[nodes]
-        nodes, words = nodes[going], words[going]
+        going = np.flatnonzero(~lattice.end.take(nodes))
+        nodes, words = nodes.take(going), words.take(going)
     if not steps:
         return np.zeros((0, 3), dtype=np.int64)
     path = np.stack([np.concatenate(column) for column in zip(*steps, strict=True)], axis=1)
-    return path[np.argsort(path[:, 0], kind="stable")]
+    # Short numbers are sorted faster.
+    order = path[:, 0].astype(np.uint16) if path[:, 0].max() < 2**16 else path[:, 0]
+    return path.take(np.argsort(order, kind="stable"), axis=0)
 
 
 def _noise_below(log_mass: np.ndarray, limit: float, random: np.random.Generator) -> np.ndarray:
@@ -180,7 +195,7 @@ def sample_segmentations(lattice: Lattice, words: np.ndarray, k: int, random: np
             choice = int(random.choice(len(chances), p=chances / chances.sum()))
             rest = chances.sum() - chances[choice]
             if rest > 1e-6:
-                mass = np.log(lattice.chance[path[:, 1], path[:, 2]], dtype=float).sum() + np.log(rest)
+                mass = np.log(lattice.along(lattice.chance, path), dtype=float).sum() + np.log(rest)
                 noisy = float(_noise_below(mass, value, random))
                 heapq.heappush(queue, (-noisy, entered, path, step, (*ruled_out, choice)))
                 entered += 1
@@ -189,7 +204,7 @@ def sample_segmentations(lattice: Lattice, words: np.ndarray, k: int, random: np
             numbers = np.arange(word, len(words))
         fresh = len(path)
         path = np.concatenate([path, _descend(lattice, nodes, numbers, random)])
-        chances = lattice.chance[path[:, 1], path[:, 2]].astype(float)
+        chances = lattice.along(lattice.chance, path).astype(float)
         taken = np.log(chances)
         before = np.cumsum(taken) - taken
         found.append((path, float(taken.sum()), value))
@@ -210,7 +225,7 @@ def sample_segmentations(lattice: Lattice, words: np.ndarray, k: int, random: np
 
 def piece_ids(lattice: Lattice, path: np.ndarray, vocab: Vocabulary) -> np.ndarray:
     """The ids along a path, with the bytes of characters that have no piece."""
-    ids = lattice.ids[path[:, 1], path[:, 2]]
+    ids = lattice.along(lattice.ids, path)
     unknown = np.flatnonzero(ids < 0)
     if not len(unknown):
         return ids
@@ -254,12 +269,14 @@ def sampled_encodings(docs: DataFrame, model_file: str, k: int = 2) -> DataFrame
         for batch in batches:
             groups = (batch.text.str.len().cumsum() // BATCH_CHARS).to_numpy()
             for _, rows in batch.groupby(groups):
-                texts = [_words(text) for text in rows.text]
-                for i, words in enumerate(texts):
+                numbers: defaultdict[str, int] = defaultdict()
+                numbers.default_factory = numbers.__len__
+                coded = []
+                for text in rows.text:
+                    words = _words(text)
                     if max(map(len, words)) > LONG:
-                        texts[i] = [p for w in words for p in (_parts(w, vocab.joined) if len(w) > LONG else [w])]
-                numbers: dict[str, int] = {}
-                coded = [np.array([numbers.setdefault(w, len(numbers)) for w in words]) for words in texts]
+                        words = [p for w in words for p in (_parts(w, vocab.joined) if len(w) > LONG else [w])]
+                    coded.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
                 lattice, out = Lattice(list(numbers), vocab), []
                 for doc_id, words in zip(rows.doc_id, coded, strict=True):
                     random = np.random.default_rng(doc_id % 2**64)

@@ -171,6 +171,19 @@ def test_segmentations_use_all_pieces(spark, text):
         assert r.log_prob == pytest.approx(known + n_bytes / 3 * math.log(subwords.UNKNOWN) - behind[-1], abs=1e-3)
 
 
+def test_every_beginning_of_a_piece_is_listed():
+    vocab = subwords.vocabulary(subwords.model_file())
+    longest = len(vocab.by_length)
+    piece = next(p for p in vocab.pieces if len(p) == longest and not p.startswith("<"))
+    hashed = np.zeros(1, dtype=np.uint64)
+    for char, (known, ids, scores) in zip(piece, vocab.by_length, strict=True):
+        hashed = subwords._extend(hashed, np.array([ord(char)], dtype=np.uint64))
+        at = np.flatnonzero(known == hashed)
+        assert len(at) == 1
+        assert (ids[at[0]] >= 0) == (scores[at[0]] > 0)
+    assert vocab.pieces[ids[at[0]]] == piece
+
+
 def test_subwords_decode_to_the_text(spark):
     texts = [None, "", " ", "two  spaces and a\nline", "Ünï▁code 😀 漢字", "x" * 300, " leading", "tab\tend "]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
