@@ -184,6 +184,27 @@ def test_every_beginning_of_a_piece_is_listed():
     assert vocab.pieces[ids[at[0]]] == piece
 
 
+def test_lattices_hold_only_the_pieces_that_fit():
+    vocab = subwords.vocabulary(subwords.model_file())
+    pieces = {vocab.pieces[i] for _, ids, _ in vocab.by_length for i in ids if i >= 0}
+    words = [" international", " the", " 漢x"]
+    spelled = [w.replace(" ", "▁") for w in words]
+    fitting = sum(w[i:j] in pieces or j == i + 1 for w in spelled for i in range(len(w)) for j in range(i + 1, len(w) + 1))
+    lattice = subwords.Lattice(words, vocab)
+    assert lattice.chance.size == lattice.ids.size == fitting
+
+
+def test_texts_sampled_together_get_the_samples_they_get_alone():
+    vocab = subwords.vocabulary(subwords.model_file())
+    words = subwords._words("an international relationship of the professional kind")
+    lattice = subwords.Lattice(words, vocab)
+    texts = [np.arange(len(words)), np.array([0]), np.array([3, 1, 3, 2])]
+    together = subwords.sample_texts(lattice, texts, 4, [np.random.default_rng(i) for i in range(3)])
+    for i, samples in enumerate(together):
+        alone = subwords.sample_segmentations(lattice, texts[i], 4, np.random.default_rng(i))
+        assert [(path.tolist(), *scores) for path, *scores in samples] == [(path.tolist(), *scores) for path, *scores in alone]
+
+
 def test_subwords_decode_to_the_text(spark):
     texts = [None, "", " ", "two  spaces and a\nline", "Ünï▁code 😀 漢字", "x" * 300, " leading", "tab\tend "]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
