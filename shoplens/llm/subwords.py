@@ -114,11 +114,12 @@ class Lattice:
     Nodes are numbered by their distance to the word's end, so the ends come first. Each piece that begins at a node is a
     way on from there. A node's ways stand together, from ``first[node]`` on, by the length of the piece. ``target`` is the
     node that a way leads to, ``chance`` the probability of taking it, ``up_to`` adds those of the node's shorter pieces, and
-    ``ids`` has the piece. Where no piece covers a character, the id is -1 - the character's code.
+    ``ids`` has the piece. Where no piece covers a character, the id is that of its byte, or -1 - the character's code if it
+    has several bytes.
     """
 
     def __init__(self, words: list[str], vocab: Vocabulary):
-        sizes = np.array([len(w) for w in words], dtype=np.int64)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
         rank = np.empty_like(sizes)
         rank[np.argsort(-sizes, kind="stable")] = np.arange(len(words))
         # How many words have a node at each distance, and the first of those nodes.
@@ -158,7 +159,8 @@ class Lattice:
         self.ids = np.empty(self.first[-1], dtype=np.int32)
         chance = np.empty(self.first[-1])
         self.target[single] = following[self.n_ends :]
-        self.ids[single] = -1 - chars[self.n_ends :].astype(np.int64)
+        codes = chars[self.n_ends :].astype(np.int64)
+        self.ids[single] = np.where(codes < 128, vocab.byte_ids.take(codes, mode="clip"), -1 - codes)
         chance[single] = UNKNOWN
         for sources, turn, targets, ids, scores in found:
             ways = self.first.take(sources) + turn
@@ -213,7 +215,7 @@ def _descend(lattice: Lattice, starts: list[np.ndarray], randoms: list[np.random
             ways[beyond] += 1
             beyond = beyond[lattice.up_to.take(ways.take(beyond)) <= drawn.take(beyond)]
         steps.append((words, ways))
-        sizes[words] += 1
+        sizes[words] = len(steps)
         nodes = lattice.target.take(ways)
         going = np.flatnonzero(nodes >= lattice.n_ends)
         nodes, words = nodes.take(going), words.take(going)
