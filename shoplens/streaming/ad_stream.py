Blacklist step: clicks are read once, and only for dates with new listings

Symptom: ad_accepted_clicks read the stored clicks twice to find the listed users, and shuffled them both times.
Evidence: The join with the groups at the threshold was planned before Spark knew that there were 90 of them, so 900,000 clicks and 810,000 distinct keys were shuffled for it.
Fix: Groups that a batch took to the threshold are those whose count is new. They are found in the stored counts first, and clicks are then read only for their dates.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 898 -> 651 s, shuffle 2.44 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 4.50 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2845 -> 2114 s, shuffle 15.06 -> 9.37 GB, spill 0.00 -> 0.00 GB, read 31.73 -> 27.52 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 841 -> 688 s, shuffle 2.45 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 4.47 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -83,13 +83,19 @@ def update_counts(tables: AdTables, batch_id: int) -> None:
 
 def update_blacklist(tables: AdTables, batch_id: int, threshold: int) -> None:
     """List users whose groups reach the threshold, and move listing times earlier where late clicks ask for it."""
-    dates = tables.clicks.batch_parts(batch_id)
-    touched = tables.clicks.read_batch(batch_id).select(*ads.USER_AD_KEY).distinct()
-    reached = tables.user_counts.read(before=batch_id + 1, parts=dates).where(F.col("click_count") >= threshold)
-    reached = reached.join(touched, ads.USER_AD_KEY, "left_semi")
-    clicks = tables.clicks.read(before=batch_id + 1, parts=dates).join(reached, ads.USER_AD_KEY, "left_semi")
-    listed = tables.blacklist.read(before=batch_id).unionByName(ads.blacklist(clicks, threshold))
-    tables.blacklist.commit(batch_id, listed.groupBy("user_id").agg(F.min("blacklisted_at").alias("blacklisted_at")))
+    dates, enough = tables.clicks.batch_parts(batch_id), F.col("click_count") >= threshold
+    counts = tables.user_counts.read(before=batch_id + 1, parts=dates).where(enough)
+    earlier = tables.user_counts.read(before=batch_id, parts=dates).where(enough)
+    # Each click raises its group's count, so the groups of the batch are those whose count is new. They are worked out
+    # first: Spark then knows how few they are and need not shuffle the clicks to join them.
+    reached = counts.join(earlier, [*ads.USER_AD_KEY, "click_count"], "left_anti").persist()
+    try:
+        dates = [r.date for r in reached.select("date").distinct().collect()]
+        clicks = tables.clicks.read(before=batch_id + 1, parts=dates).join(reached, ads.USER_AD_KEY, "left_semi")
+        listed = tables.blacklist.read(before=batch_id).unionByName(ads.blacklist(clicks, threshold))
+        tables.blacklist.commit(batch_id, listed.groupBy("user_id").agg(F.min("blacklisted_at").alias("blacklisted_at")))
+    finally:
+        reached.unpersist()
 
 
 def affected_dates(tables: AdTables, batch_id: int) -> list[str]:

@@ -12,7 +12,7 @@ from shoplens.operators import ads, merge
 from shoplens.sources.messages import read_message_files
 from shoplens.sources.schemas import AD_CLICK_MESSAGE
 from shoplens.sources.versioned import VersionedTable
-from shoplens.streaming.ad_stream import AdTables, start_ad_stream
+from shoplens.streaming.ad_stream import AdTables, process_batch, start_ad_stream, update_blacklist
 
 T0 = datetime(2026, 3, 1, 10, 0, 0)
 
@@ -215,3 +215,31 @@ def test_a_batch_opens_only_the_dates_that_it_touches(spark, tmp_path, monkeypat
         start_ad_stream(spark, read_message_files(spark, source), str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
     # The recent trend may reach back into the day before; tables that aren't split by date are small.
     assert opened == {"2026-03-03", "2026-03-04", "__all__"}
+
+
+def test_listing_opens_only_dates_on_which_the_batch_takes_a_group_to_the_threshold(spark, tmp_path, monkeypatch):
+    tables, opened = AdTables(spark, str(tmp_path / "out")), []
+    read = VersionedTable._read
+
+    def noted(table, versions):
+        if table is tables.clicks:
+            opened.extend(part for _, part in versions)
+        return read(table, versions)
+
+    # Made-up messages: user 7 is listed by the first batch. The second has one click of user 8 on that day, and takes
+    # user 9 to the threshold on the next. The third does neither.
+    next_day = T0 + timedelta(days=1)
+    batches = [
+        [(0, i, click(7, 3, T0 + timedelta(seconds=i)), i) for i in range(3)],
+        [(0, 10, click(8, 3, T0), 10)] + [(0, 11 + i, click(9, 3, next_day + timedelta(seconds=i)), 11) for i in range(3)],
+        [(0, 20, click(8, 3, next_day), 20)],
+    ]
+    for batch_id, (batch, dates) in enumerate(zip(batches, [{"2026-03-01"}, {"2026-03-02"}, set()], strict=True)):
+        process_batch(tables, messages(spark, batch), batch_id, 3, ("user_counts",))
+        opened.clear()
+        with monkeypatch.context() as patched:
+            patched.setattr(VersionedTable, "_read", noted)
+            update_blacklist(tables, batch_id, 3)
+        assert set(opened) == dates
+    listed = {r.user_id: r.blacklisted_at for r in tables.blacklist.read().collect()}
+    assert listed == {7: T0 + timedelta(seconds=2), 9: next_day + timedelta(seconds=2)}
