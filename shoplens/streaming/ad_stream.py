Ad stream: redelivered messages are dropped without shuffling the batch

Symptom: ad_province_top3 shuffled every message a second time to look for redelivered ones, even with nothing stored yet.
Evidence: Right after the first shuffle, the anti join with the stored message ids was a sort-merge join that wrote 900,000 messages, 44 MB, and was the slowest stage of the run.
Fix: Days without stored messages are not joined at all. For others the few ids that come again are found first, so that Spark can broadcast them and leave the messages where they are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 864 -> 722 s, shuffle 2.46 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 4.30 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2848 -> 2151 s, shuffle 15.09 -> 9.39 GB, spill 0.00 -> 0.00 GB, read 30.41 -> 26.26 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 809 -> 724 s, shuffle 2.46 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 4.27 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -61,17 +61,25 @@ class AdTables:
 def ingest(tables: AdTables, batch: DataFrame, batch_id: int) -> None:
     """Store the batch's new clicks and malformed messages."""
     batch = batch.distinct().withColumn("published_on", F.to_date("published_at")).persist()
-    days = [str(r.published_on) for r in batch.select("published_on").distinct().collect()]
-    stored = tables.seen.read(before=batch_id, parts=days).select(*ads.MESSAGE_ID)
-    parsed = ads.parse_messages(batch.join(stored, ads.MESSAGE_ID, "left_anti")).persist()
+    new, kept = batch, [batch]
     try:
+        days = [str(r.published_on) for r in batch.select("published_on").distinct().collect()]
+        if set(days) & set(tables.seen.parts(batch_id)):
+            # Few messages come again. Once Spark has counted their ids, it drops them without shuffling all the others.
+            stored = tables.seen.read(before=batch_id, parts=days)
+            again = stored.join(batch, ads.MESSAGE_ID, "left_semi").select(*ads.MESSAGE_ID).persist()
+            kept.append(again)
+            again.count()
+            new = batch.join(again, ads.MESSAGE_ID, "left_anti")
+        parsed = ads.parse_messages(new).persist()
+        kept.append(parsed)
         # Clicks are committed last: once they are stored, the batch is complete.
         tables.seen.commit(batch_id, parsed)
         tables.quarantine.commit(batch_id, ads.quarantine_of(parsed))
         tables.clicks.commit(batch_id, ads.clicks_of(parsed))
     finally:
-        parsed.unpersist()
-        batch.unpersist()
+        for rows in kept:
+            rows.unpersist()
 
 
 def update_counts(tables: AdTables, batch_id: int) -> None:

@@ -243,3 +243,22 @@ def test_listing_opens_only_dates_on_which_the_batch_takes_a_group_to_the_thresh
         assert set(opened) == dates
     listed = {r.user_id: r.blacklisted_at for r in tables.blacklist.read().collect()}
     assert listed == {7: T0 + timedelta(seconds=2), 9: next_day + timedelta(seconds=2)}
+
+
+def test_messages_are_not_shuffled_to_drop_redelivered_ones(spark, tmp_path, monkeypatch):
+    tables, plans = AdTables(spark, str(tmp_path / "out")), []
+    commit = VersionedTable.commit
+
+    def noted(table, batch_id, rows, *replaced):
+        if table is tables.clicks:
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return commit(table, batch_id, rows, *replaced)
+
+    monkeypatch.setattr(VersionedTable, "commit", noted)
+    # Made-up messages: the second batch brings one of the first again, and one new message twice.
+    first = [(0, i, click(7, 3, T0), i) for i in range(3)]
+    second = [first[1], (0, 5, click(8, 3, T0), 5), (0, 5, click(8, 3, T0), 5)]
+    for batch_id, batch in enumerate([first, second]):
+        process_batch(tables, messages(spark, batch), batch_id, 3, ("clicks",))
+    assert sorted(r.kafka_offset for r in tables.clicks.read().collect()) == [0, 1, 2, 5]
+    assert len(plans) == 2 and "SortMergeJoin" not in plans[0] + plans[1]
