@@ -3,9 +3,9 @@
 Source: the ad-click topic (Kafka, or its Parquet files offline) read with an explicit schema. Each micro-batch runs these
 steps in ``foreachBatch``:
 
-1. messages stored before are dropped: redelivered copies are identical, so they are looked up by partition and offset
-   among the stored messages of the same publish days, however old those are;
-2. the rest are parsed; malformed ones go to ``quarantine``, clicks to ``clicks``;
+1. messages are parsed, and those stored before are dropped: redelivered copies are identical, so they are looked up by
+   partition and offset among the stored messages of the same publish days, however old those are;
+2. malformed ones of the rest go to ``quarantine``, clicks to ``clicks``;
 3. per (date, user, ad) counts are added to ``ad_user_click_count``;
 4. the listing time of every touched (date, user, ad) group whose count has reached the threshold is worked out anew from
    its stored clicks. New users enter ``ad_blacklist``; a late click can move a listed user's time earlier, never later;
@@ -60,23 +60,21 @@ class AdTables:
 
 def ingest(tables: AdTables, batch: DataFrame, batch_id: int) -> None:
     """Store the batch's new clicks and malformed messages."""
-    batch = batch.distinct().withColumn("published_on", F.to_date("published_at")).persist()
-    new, kept = batch, [batch]
+    parsed = ads.parse_messages(batch.distinct()).withColumn("published_on", F.to_date("published_at")).persist()
+    new, kept = parsed, [parsed]
     try:
-        days = [str(r.published_on) for r in batch.select("published_on").distinct().collect()]
+        days = [str(r.published_on) for r in parsed.select("published_on").distinct().collect()]
         if set(days) & set(tables.seen.parts(batch_id)):
             # Few messages come again. Once Spark has counted their ids, it drops them without shuffling all the others.
             stored = tables.seen.read(before=batch_id, parts=days)
-            again = stored.join(batch, ads.MESSAGE_ID, "left_semi").select(*ads.MESSAGE_ID).persist()
+            again = stored.join(parsed, ads.MESSAGE_ID, "left_semi").select(*ads.MESSAGE_ID).persist()
             kept.append(again)
             again.count()
-            new = batch.join(again, ads.MESSAGE_ID, "left_anti")
-        parsed = ads.parse_messages(new).persist()
-        kept.append(parsed)
+            new = parsed.join(again, ads.MESSAGE_ID, "left_anti")
         # Clicks are committed last: once they are stored, the batch is complete.
-        tables.seen.commit(batch_id, parsed)
-        tables.quarantine.commit(batch_id, ads.quarantine_of(parsed))
-        tables.clicks.commit(batch_id, ads.clicks_of(parsed))
+        tables.seen.commit(batch_id, new)
+        tables.quarantine.commit(batch_id, ads.quarantine_of(new))
+        tables.clicks.commit(batch_id, ads.clicks_of(new))
     finally:
         for rows in kept:
             rows.unpersist()

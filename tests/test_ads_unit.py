@@ -245,9 +245,9 @@ def test_listing_opens_only_dates_on_which_the_batch_takes_a_group_to_the_thresh
     assert listed == {7: T0 + timedelta(seconds=2), 9: next_day + timedelta(seconds=2)}
 
 
-def test_messages_are_not_shuffled_to_drop_redelivered_ones(spark, tmp_path, monkeypatch):
-    tables, plans = AdTables(spark, str(tmp_path / "out")), []
-    commit = VersionedTable.commit
+def plans_of_clicks(tables, monkeypatch):
+    """A list that gets the plan of each batch of clicks stored from now on."""
+    plans, commit = [], VersionedTable.commit
 
     def noted(table, batch_id, rows, *replaced):
         if table is tables.clicks:
@@ -255,6 +255,12 @@ def test_messages_are_not_shuffled_to_drop_redelivered_ones(spark, tmp_path, mon
         return commit(table, batch_id, rows, *replaced)
 
     monkeypatch.setattr(VersionedTable, "commit", noted)
+    return plans
+
+
+def test_messages_are_not_shuffled_to_drop_redelivered_ones(spark, tmp_path, monkeypatch):
+    tables = AdTables(spark, str(tmp_path / "out"))
+    plans = plans_of_clicks(tables, monkeypatch)
     # Made-up messages: the second batch brings one of the first again, and one new message twice.
     first = [(0, i, click(7, 3, T0), i) for i in range(3)]
     second = [first[1], (0, 5, click(8, 3, T0), 5), (0, 5, click(8, 3, T0), 5)]
@@ -262,3 +268,14 @@ def test_messages_are_not_shuffled_to_drop_redelivered_ones(spark, tmp_path, mon
         process_batch(tables, messages(spark, batch), batch_id, 3, ("clicks",))
     assert sorted(r.kafka_offset for r in tables.clicks.read().collect()) == [0, 1, 2, 5]
     assert len(plans) == 2 and "SortMergeJoin" not in plans[0] + plans[1]
+
+
+def test_a_batch_is_cached_once(spark, tmp_path, monkeypatch):
+    tables = AdTables(spark, str(tmp_path / "out"))
+    plans = plans_of_clicks(tables, monkeypatch)
+    # Made-up messages, one of them twice and one malformed.
+    batch = [(0, 1, click(7, 3, T0), 1), (0, 1, click(7, 3, T0), 1), (0, 2, "broken", 2)]
+    process_batch(tables, messages(spark, batch), 0, 3, ("user_counts",))
+    assert [tuple(r) for r in tables.user_counts.read().collect()] == [("2026-03-01", 7, 3, 1)]
+    assert [r.kafka_offset for r in tables.quarantine.read().collect()] == [2]
+    assert [plan.count("InMemoryRelation") for plan in plans] == [1]
